@@ -25,12 +25,14 @@ def _bucket_edges(df: DataFrame, keys: list[str], order_col: str, buckets: int)
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, sum_cols: Sequence[str],
-                 buckets: int = DEFAULT_BUCKETS, descending: bool = False) -> DataFrame:
+                 buckets: int = DEFAULT_BUCKETS, descending: bool = False,
+                 tie_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<c>`` (sum of ``c`` over rows ordered strictly before) and
     ``tot_<c>`` (group total) for every column of ``sum_cols``.
 
-    ``df`` must hold one row per (keys, order_col); collapse ties first.
-    With ``descending`` the order runs from the largest value down.
+    ``df`` must hold one row per (keys, order_col, tie_cols...); collapse
+    ties first.  With ``descending`` the order runs from the largest value
+    down (tie columns stay ascending).
     """
     keys = list(keys)
     order = F.col(order_col).cast("double")
@@ -51,7 +53,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, sum_cols: S
                             *[F.sum(f"_b_{c}").over(wall).alias(f"tot_{c}") for c in sum_cols])
     x = x.join(offsets, keys + ["_bucket"])
     ordered = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    wi = Window.partitionBy(*keys, "_bucket").orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)
+    wi = (Window.partitionBy(*keys, "_bucket").orderBy(ordered, *[F.col(c).asc() for c in tie_cols])
+          .rowsBetween(Window.unboundedPreceding, -1))
     out = x.select("*", *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(wi), F.lit(0))).alias(f"cum_{c}")
                           for c in sum_cols])
     return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
@@ -94,3 +97,16 @@ def quantile_columns(values: DataFrame, keys: Sequence[str], value_col: str,
     q = exact_quantiles(values, keys, value_col, list(named.values()), buckets)
     return q.groupBy(*keys).agg(*[F.max(F.when(F.abs(F.col("p") - p) < 1e-12, F.col("q"))).alias(name)
                                   for name, p in named.items()])
+
+
+def positions(df: DataFrame, keys: Sequence[str], order_col: str, tie_cols: Sequence[str] = (),
+              buckets: int = DEFAULT_BUCKETS, descending: bool = False) -> DataFrame:
+    """Add ``pos`` (0-based place in the order within keys) and ``group_size``.
+
+    Equivalent to ``row_number() - 1`` over a window partitioned by keys,
+    without sending a whole group to one task.
+    """
+    x = df.withColumn("_one", F.lit(1))
+    rs = running_sums(x, keys, order_col, ["_one"], buckets, descending, tie_cols)
+    return (rs.withColumnRenamed("cum__one", "pos").withColumnRenamed("tot__one", "group_size")
+            .drop("_one"))
