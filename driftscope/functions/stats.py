@@ -114,11 +114,61 @@ def chi2_sf_values(stat: np.ndarray, dof: np.ndarray) -> np.ndarray:
 
 
 @pandas_udf(T.DoubleType())
-def chi2_sf(stat: pd.Series, dof: pd.Series) -> pd.Series:
-    """Chi-square upper tail P(X > stat) with ``dof`` degrees of freedom."""
+def chi2_sf_udf(stat: pd.Series, dof: pd.Series) -> pd.Series:
+    """Chi-square upper tail evaluated with NumPy (reference implementation)."""
     return pd.Series(chi2_sf_values(stat.to_numpy(dtype=float), dof.to_numpy(dtype=float)))
 
 
+# Lanczos approximation of log-gamma, g = 7, nine coefficients.
+LANCZOS_G = 7.0
+LANCZOS_COEFFICIENTS = (0.99999999999980993, 676.5203681218851, -1259.1392167224028, 771.32342877765313,
+                        -176.61502916214059, 12.507343278686905, -0.13857109526572012, 9.9843695780195716e-6,
+                        1.5056327351493116e-7)
+
+
+def log_gamma(z: Column) -> Column:
+    """ln Gamma(z) for z >= 0.5 as a column expression (Lanczos)."""
+    zm = z - 1.0
+    x = F.lit(LANCZOS_COEFFICIENTS[0])
+    for i, c in enumerate(LANCZOS_COEFFICIENTS[1:], start=1):
+        x = x + c / (zm + i)
+    t = zm + LANCZOS_G + 0.5
+    return 0.5 * math.log(2 * math.pi) + (zm + 0.5) * F.log(t) - t + F.log(x)
+
+
+def upper_regularized_gamma(a: Column, x: Column, iterations: int = 400) -> Column:
+    """Q(a, x) = Gamma(a, x) / Gamma(a): series for x < a + 1, else Lentz's
+    continued fraction; fixed-length loops in the JVM."""
+    prefix = F.exp(-x + a * F.log(x) - log_gamma(a))
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(iterations)),
+        F.struct((1.0 / a).alias("d"), (1.0 / a).alias("s")),
+        lambda acc, n: F.struct((acc["d"] * x / (a + n)).alias("d"), (acc["s"] + acc["d"] * x / (a + n)).alias("s")))
+    p_lower = series["s"] * prefix
+    tiny = 1e-300
+    b0 = x + 1.0 - a
+
+    def lentz(acc, i):
+        an = -i * (i - a)
+        b = b0 + 2.0 * i
+        d = an * acc["d"] + b
+        d = F.when(F.abs(d) < tiny, F.lit(tiny)).otherwise(d)
+        c = b + an / acc["c"]
+        c = F.when(F.abs(c) < tiny, F.lit(tiny)).otherwise(c)
+        d = 1.0 / d
+        return F.struct(d.alias("d"), c.alias("c"), (acc["h"] * d * c).alias("h"))
+
+    cf = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)),
+                     F.struct((1.0 / b0).alias("d"), F.lit(1.0 / tiny).alias("c"), (1.0 / b0).alias("h")), lentz)
+    q = F.when(x <= 0, F.lit(1.0)).when(x < a + 1.0, 1.0 - p_lower).otherwise(prefix * cf["h"])
+    return F.least(F.greatest(q, F.lit(0.0)), F.lit(1.0))
+
+
+def chi2_sf(stat: Column, dof: Column) -> Column:
+    """Chi-square upper tail P(X > stat) with ``dof`` degrees of freedom."""
+    return F.when(dof > 0, upper_regularized_gamma(dof / 2.0, stat / 2.0))
+
+
 def skewness_g1_to_G1(g1: Column, n: Column) -> Column:
     """Spark's population skewness g1 -> bias-corrected G1 (pandas)."""
     n = n.cast("double")

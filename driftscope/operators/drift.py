@@ -1,14 +1,14 @@
-"""Two-sample drift tests over a shared long sample table.
+"""Two-sample drift tests over a shared value-count table.
 
 Input ("cells"): one row per sampled value with columns ``by...``,
 ``feature_name``, ``kind`` ('numeric' or 'categorical'), ``side`` ('ref' or
-'cur'), ``vnum`` (double) and ``vstr`` (string).  A null value is a row with
-both value columns null.  ``grid`` lists the (by..., feature_name) pairs that
-must get a result row, so an empty side yields an error row, not a gap.
-
-Every test first collapses cells to counts per distinct value (partial
-aggregation before the shuffle), so a model or feature holding a large share
-of the rows costs one combined row per distinct value, not one task.
+'cur'), ``vnum`` (double) and ``vstr`` (string); a null value has both value
+columns null.  ``value_counts`` collapses cells to one row per distinct
+value with its count on each side -- partial aggregation before the
+shuffle, so a model or feature holding a large share of the rows costs one
+combined row per distinct value, not one task.  Every test reads that count
+table; ``grid`` lists the (by..., feature_name, kind) pairs that must get a
+result row, so an empty side yields an error row rather than a gap.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from driftscope.operators.ranks import exact_quantiles, running_sums
 
 PSI_FLOOR = 1e-6
 JS_EPS = 1e-10
-QUANTILE_PROBS = [i / 10 for i in range(1, 10)]
 
 REF, CUR = "ref", "cur"
 
@@ -36,10 +35,6 @@ def _keys(by: Sequence[str]) -> list[str]:
     return list(by) + ["feature_name"]
 
 
-def _is_ref() -> F.Column:
-    return F.col("side") == REF
-
-
 def _value_key() -> F.Column:
     """Exact category key: the text as sent, or the number."""
     return F.coalesce(F.col("vstr"), F.col("vnum").cast("string"))
@@ -49,10 +44,16 @@ def _has_value() -> F.Column:
     return F.col("vnum").isNotNull() | F.col("vstr").isNotNull()
 
 
-def _sizes(cells: DataFrame, keys: list[str]) -> DataFrame:
-    return (cells.where(_has_value()).groupBy(*keys)
-            .agg(F.count_if(_is_ref()).alias("reference_size"),
-                 F.count_if(~_is_ref()).alias("comparison_size")))
+def value_counts(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """(by..., feature_name, kind, vnum, vstr, n_ref, n_cur), one row per
+    distinct value including a null-value row."""
+    return (cells.groupBy(*_keys(by), "kind", "vnum", "vstr")
+            .agg(F.count_if(F.col("side") == REF).alias("n_ref"), F.count_if(F.col("side") == CUR).alias("n_cur")))
+
+
+def _sizes(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return (counts.where(_has_value()).groupBy(*keys)
+            .agg(F.sum("n_ref").alias("reference_size"), F.sum("n_cur").alias("comparison_size")))
 
 
 def _with_sizes(grid: DataFrame, sizes: DataFrame, keys: list[str]) -> DataFrame:
@@ -65,18 +66,9 @@ def _empty(sized: DataFrame) -> F.Column:
     return (F.col("reference_size") == 0) | (F.col("comparison_size") == 0)
 
 
-def value_counts(cells: DataFrame, by: Sequence[str], numeric: bool | None = None) -> DataFrame:
-    """(by..., feature_name, vnum, vstr, n_ref, n_cur) over non-null values."""
-    c = cells.where(_has_value())
-    if numeric is True:
-        c = c.where(F.col("vnum").isNotNull())
-    return (c.groupBy(*_keys(by), "vnum", "vstr")
-            .agg(F.count_if(_is_ref()).alias("n_ref"), F.count_if(~_is_ref()).alias("n_cur")))
-
-
 # ---------------------------------------------------------------- KS (D1)
 
-def ks_test(cells: DataFrame, by: Sequence[str], grid: DataFrame, threshold: float = 0.05,
+def ks_test(counts: DataFrame, by: Sequence[str], grid: DataFrame, threshold: float = 0.05,
             alternative: str = "two-sided") -> DataFrame:
     """Kolmogorov-Smirnov: largest gap between the two empirical CDFs.
 
@@ -85,22 +77,23 @@ def ks_test(cells: DataFrame, by: Sequence[str], grid: DataFrame, threshold: flo
     sample sizes, means and population stds of both sides, error.
     """
     keys = _keys(by)
-    num = cells.where(F.col("vnum").isNotNull())
-    counts = num.groupBy(*keys, "vnum").agg(F.count_if(_is_ref()).alias("n_ref"),
-                                           F.count_if(~_is_ref()).alias("n_cur"))
-    rs = running_sums(counts, keys, "vnum", ["n_ref", "n_cur"])
+    num = counts.where(F.col("vnum").isNotNull()).select(*keys, "vnum", "n_ref", "n_cur")
+    rs = running_sums(num, keys, "vnum", ["n_ref", "n_cur"])
     f_ref = (F.col("cum_n_ref") + F.col("n_ref")) / F.col("tot_n_ref")
     f_cur = (F.col("cum_n_cur") + F.col("n_cur")) / F.col("tot_n_cur")
     gap = {"two-sided": F.abs(f_ref - f_cur), "greater": f_ref - f_cur, "less": f_cur - f_ref}[alternative]
     stat = rs.groupBy(*keys).agg(F.greatest(F.max(gap), F.lit(0.0)).alias("_d"))
-    moments = num.groupBy(*keys).agg(
-        F.avg(F.when(_is_ref(), F.col("vnum"))).alias("ref_mean"),
-        F.avg(F.when(~_is_ref(), F.col("vnum"))).alias("cur_mean"),
-        F.stddev_pop(F.when(_is_ref(), F.col("vnum"))).alias("ref_std"),
-        F.stddev_pop(F.when(~_is_ref(), F.col("vnum"))).alias("cur_std"),
-        F.count_if(_is_ref()).alias("reference_size"),
-        F.count_if(~_is_ref()).alias("comparison_size"))
-    out = _with_sizes(grid, moments, keys).join(stat, keys, "left")
+    # Two-pass moments from the counts: means first, then squared deviations.
+    means = num.groupBy(*keys).agg(
+        F.sum("n_ref").alias("reference_size"), F.sum("n_cur").alias("comparison_size"),
+        (F.sum(F.col("vnum") * F.col("n_ref")) / F.sum("n_ref")).alias("ref_mean"),
+        (F.sum(F.col("vnum") * F.col("n_cur")) / F.sum("n_cur")).alias("cur_mean"))
+    dev = num.join(means, keys).groupBy(*keys).agg(
+        F.sqrt(F.sum(F.col("n_ref") * F.pow(F.col("vnum") - F.col("ref_mean"), 2)) / F.first("reference_size"))
+        .alias("ref_std"),
+        F.sqrt(F.sum(F.col("n_cur") * F.pow(F.col("vnum") - F.col("cur_mean"), 2)) / F.first("comparison_size"))
+        .alias("cur_std"))
+    out = _with_sizes(grid, means, keys).join(dev, keys, "left").join(stat, keys, "left")
     empty = _empty(out)
     d = F.when(empty, F.lit(0.0)).otherwise(F.coalesce("_d", F.lit(0.0)))
     out = out.withColumn("statistic", d)
@@ -122,8 +115,8 @@ def ks_test(cells: DataFrame, by: Sequence[str], grid: DataFrame, threshold: flo
 
 # ------------------------------------------------------ quantile PSI (D2)
 
-def _shares_psi(per_bin: DataFrame, keys: list[str]) -> DataFrame:
-    """per_bin: keys, bin, n_ref, n_cur (+ tot_ref, tot_cur) -> psi per keys."""
+def _psi_terms(per_bin: DataFrame, keys: list[str]) -> DataFrame:
+    """per_bin: keys, bin, n_ref, n_cur, tot_ref, tot_cur -> psi per keys."""
     r = F.col("n_ref") / F.col("tot_ref")
     c = F.col("n_cur") / F.col("tot_cur")
     r = F.when(r == 0, F.lit(PSI_FLOOR)).otherwise(r)
@@ -132,42 +125,59 @@ def _shares_psi(per_bin: DataFrame, keys: list[str]) -> DataFrame:
                                       F.count(F.lit(1)).alias("_bins"))
 
 
-def psi_quantile(cells: DataFrame, by: Sequence[str], grid: DataFrame, bins: int = 10,
-                 threshold: float = 0.2) -> DataFrame:
-    """Population stability index with reference-quantile bins.
+def quantile_edges(counts: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """(by..., feature_name, edges): reference quantiles at 1/bins ...
+    (bins-1)/bins, linearly interpolated, ascending."""
+    keys = _keys(by)
+    probs = [i / bins for i in range(1, bins)]
+    q = exact_quantiles(counts.where(F.col("vnum").isNotNull()), keys, "vnum", probs, weight_col="n_ref")
+    return q.groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list(F.struct("p", "q"))),
+                                            lambda s: s["q"]).alias("edges"))
+
+
+def psi_bin_plan(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins: int = 10) -> DataFrame:
+    """Per (by..., feature): whether it is binned by value, and its edges.
 
     Categorical features, and features with at most ``bins`` distinct
-    reference values, are binned per value over both sides' values.  Others
-    use the reference quantiles at 1/bins ... (bins-1)/bins as inner edges;
-    a value's bin is the number of inner edges <= it.
+    reference values, are binned per value; others by reference quantiles.
     """
     keys = _keys(by)
-    probs = [i / bins for i in range(1, bins)]
-    vals = cells.where(_has_value())
-    ref = vals.where(_is_ref())
-    mode = (ref.groupBy(*keys).agg(F.count_distinct(_value_key()).alias("_ref_distinct"),
-                                   F.max(F.col("vstr").isNotNull()).alias("_has_text")))
-    mode = mode.join(grid.select(*keys, "kind"), keys)
-    mode = mode.withColumn("_by_value", (F.col("kind") == "categorical") | F.col("_has_text")
-                           | (F.col("_ref_distinct") <= bins))
-    q = exact_quantiles(ref.where(F.col("vnum").isNotNull()), keys, "vnum", probs)
-    edges = q.groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list(F.struct("p", "q"))),
-                                             lambda s: s["q"]).alias("_edges"))
-    counts = value_counts(cells, by)
-    x = counts.join(mode.select(*keys, "_by_value"), keys, "left").join(edges, keys, "left")
-    bin_key = F.when(F.coalesce("_by_value", F.lit(True)), F.concat(F.lit("v:"), _value_key())).otherwise(
-        F.concat(F.lit("b:"), F.size(F.filter(F.coalesce("_edges", F.array().cast("array<double>")),
-                                              lambda e: e <= F.col("vnum"))).cast("string")))
-    per_bin = x.groupBy(*keys, bin_key.alias("bin"), "_by_value").agg(F.sum("n_ref").alias("n_ref"),
-                                                                      F.sum("n_cur").alias("n_cur"))
-    sizes = _sizes(cells, keys)
+    ref = counts.where(_has_value() & (F.col("n_ref") > 0))
+    mode = ref.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ref_distinct"),
+                                  F.max(F.col("vstr").isNotNull()).alias("_has_text"))
+    plan = grid.select(*keys, "kind").join(mode, keys, "left").join(quantile_edges(counts, by, bins), keys, "left")
+    by_value = ((F.col("kind") == "categorical") | F.coalesce("_has_text", F.lit(False))
+                | (F.coalesce("_ref_distinct", F.lit(0)) <= bins))
+    return plan.select(*keys, by_value.alias("by_value"), "edges")
+
+
+def psi_bin_key(by_value: F.Column, edges: F.Column, vnum: F.Column) -> F.Column:
+    """Bin of a value: 'v:<value>' when binned by value, else 'b:<number of
+    inner edges <= value>'."""
+    return F.when(by_value, F.concat(F.lit("v:"), _value_key())).otherwise(
+        F.concat(F.lit("b:"), F.size(F.filter(F.coalesce(edges, F.array().cast("array<double>")),
+                                              lambda e: e <= vnum)).cast("string")))
+
+
+def psi_quantile(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins: int = 10,
+                 threshold: float = 0.2) -> DataFrame:
+    """Population stability index with reference-quantile bins; a value's
+    bin is the number of inner edges <= it.  Per-value bins for categorical
+    and few-valued features."""
+    keys = _keys(by)
+    plan = psi_bin_plan(counts, by, grid, bins)
+    vals = counts.where(_has_value())
+    x = vals.join(plan, keys)
+    per_bin = x.groupBy(*keys, psi_bin_key(F.col("by_value"), F.col("edges"), F.col("vnum")).alias("bin")) \
+        .agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"))
+    sizes = _sizes(counts, keys)
     per_bin = per_bin.join(sizes.select(*keys, F.col("reference_size").alias("tot_ref"),
                                         F.col("comparison_size").alias("tot_cur")), keys)
-    psi = _shares_psi(per_bin, keys).join(mode.select(*keys, "_by_value"), keys, "left")
+    psi = _psi_terms(per_bin, keys).join(plan.select(*keys, "by_value"), keys, "left")
     out = _with_sizes(grid, sizes, keys).join(psi, keys, "left")
     empty = _empty(out)
     psi_v = F.when(empty, F.lit(0.0)).otherwise(F.coalesce("_psi", F.lit(0.0)))
-    nbins = F.when(F.col("_by_value"), F.col("_bins")).when(F.col("_by_value").isNull(), F.lit(0)).otherwise(F.lit(bins))
+    nbins = F.when(empty, F.lit(0)).when(F.col("by_value"), F.col("_bins")).otherwise(F.lit(bins))
     return out.select(
         *grid.columns, "reference_size", "comparison_size", nbins.cast("int").alias("bins"),
         psi_v.alias("psi"),
@@ -179,7 +189,7 @@ def psi_quantile(cells: DataFrame, by: Sequence[str], grid: DataFrame, bins: int
 
 # --------------------------------------------------- equal-width PSI (D3)
 
-def psi_equal_width(cells: DataFrame, by: Sequence[str], grid: DataFrame, bins: int = 10,
+def psi_equal_width(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins: int = 10,
                     threshold: float = 0.2) -> DataFrame:
     """PSI with equal-width bins over the reference range.
 
@@ -189,12 +199,12 @@ def psi_equal_width(cells: DataFrame, by: Sequence[str], grid: DataFrame, bins:
     range are dropped (``dropped_share``) and the rest renormalised.
     """
     keys = _keys(by)
-    ref_num = cells.where(_is_ref() & F.col("vnum").isNotNull())
+    ref_num = counts.where((F.col("n_ref") > 0) & F.col("vnum").isNotNull())
     rstats = ref_num.groupBy(*keys).agg(F.min("vnum").alias("_lo"), F.max("vnum").alias("_hi"),
                                         F.bool_and(F.col("vnum") == F.floor("vnum")).alias("_integral"))
     mode = grid.select(*keys, "kind").join(rstats, keys, "left").withColumn(
         "_cat", (F.col("kind") == "categorical") | F.coalesce("_integral", F.lit(False)))
-    x = cells.join(mode.select(*keys, "_cat", "_lo", "_hi"), keys)
+    x = counts.join(mode.select(*keys, "_cat", "_lo", "_hi"), keys)
     width = (F.col("_hi") - F.col("_lo")) / bins
     raw_bin = F.when(width > 0, F.least(F.floor((F.col("vnum") - F.col("_lo")) / width), F.lit(bins - 1))) \
         .otherwise(F.lit(0))
@@ -203,16 +213,15 @@ def psi_equal_width(cells: DataFrame, by: Sequence[str], grid: DataFrame, bins:
         .when(F.col("vnum").isNull(), F.lit(None)) \
         .when(inside, F.concat(F.lit("b:"), raw_bin.cast("string"))) \
         .otherwise(F.lit("dropped"))
-    x = x.withColumn("bin", key).where(F.col("bin").isNotNull())
-    per_bin = x.groupBy(*keys, "bin").agg(F.count_if(_is_ref()).alias("n_ref"),
-                                          F.count_if(~_is_ref()).alias("n_cur"))
-    kept = per_bin.where(F.col("bin") != "dropped")
+    per_bin = (x.withColumn("bin", key).where(F.col("bin").isNotNull())
+               .groupBy(*keys, "bin").agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur")))
+    kept_bin = F.col("bin") != "dropped"
     totals = per_bin.groupBy(*keys).agg(
-        F.sum(F.when(F.col("bin") != "dropped", F.col("n_ref"))).alias("tot_ref"),
-        F.sum(F.when(F.col("bin") != "dropped", F.col("n_cur"))).alias("tot_cur"),
+        F.sum(F.when(kept_bin, F.col("n_ref"))).alias("tot_ref"),
+        F.sum(F.when(kept_bin, F.col("n_cur"))).alias("tot_cur"),
         F.sum("n_cur").alias("_all_cur"),
-        F.sum(F.when(F.col("bin") == "dropped", F.col("n_cur"))).alias("_dropped"))
-    kept = kept.join(totals, keys)
+        F.sum(F.when(~kept_bin, F.col("n_cur"))).alias("_dropped"))
+    kept = per_bin.where(kept_bin).join(totals, keys)
     r0 = F.coalesce(F.col("n_ref") / F.nullif(F.col("tot_ref"), F.lit(0)), F.lit(0.0))
     c0 = F.coalesce(F.col("n_cur") / F.nullif(F.col("tot_cur"), F.lit(0)), F.lit(0.0))
     r = F.when(r0 == 0, F.lit(PSI_FLOOR)).otherwise(r0)
@@ -221,7 +230,7 @@ def psi_equal_width(cells: DataFrame, by: Sequence[str], grid: DataFrame, bins:
         F.sum((c - r) * F.log(c / r)).alias("_psi"),
         F.sum(F.when(r0 > 0, -r0 * F.log(r0)).otherwise(0.0)).alias("ref_entropy"),
         F.sum(F.when(c0 > 0, -c0 * F.log(c0)).otherwise(0.0)).alias("cur_entropy"),
-        F.first("tot_ref").alias("_tr"), F.first("tot_cur").alias("_tc"))
+        F.first("tot_ref").alias("_tr"))
     out = grid.join(psi, keys, "left").join(totals.select(*keys, "_all_cur", "_dropped"), keys, "left")
     empty = F.coalesce(F.col("_tr"), F.lit(0)) == 0
     psi_v = F.when(empty, F.lit(0.0)).otherwise(F.coalesce("_psi", F.lit(0.0)))
@@ -235,19 +244,19 @@ def psi_equal_width(cells: DataFrame, by: Sequence[str], grid: DataFrame, bins:
 
 # ------------------------------------------------------- chi-square (D4)
 
-def chi_square(cells: DataFrame, by: Sequence[str], grid: DataFrame, threshold: float = 0.05) -> DataFrame:
+def chi_square(counts: DataFrame, by: Sequence[str], grid: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Chi-square test of homogeneity on the 2 x k table of category counts.
 
     Yates' correction applies when k = 2.  k < 2 or an empty side gives
     statistic 0, p 1 and an error note.  Severity follows the p-value.
     """
     keys = _keys(by)
-    counts = (cells.where(_has_value()).groupBy(*keys, _value_key().alias("_cat"))
-              .agg(F.count_if(_is_ref()).alias("o_ref"), F.count_if(~_is_ref()).alias("o_cur")))
-    sizes = counts.groupBy(*keys).agg(F.sum("o_ref").alias("reference_size"),
-                                      F.sum("o_cur").alias("comparison_size"),
-                                      F.count(F.lit(1)).alias("_k"))
-    x = counts.join(sizes, keys)
+    cats = (counts.where(_has_value()).groupBy(*keys, _value_key().alias("_cat"))
+            .agg(F.sum("n_ref").alias("o_ref"), F.sum("n_cur").alias("o_cur")))
+    sizes = cats.groupBy(*keys).agg(F.sum("o_ref").alias("reference_size"),
+                                    F.sum("o_cur").alias("comparison_size"),
+                                    F.count(F.lit(1)).alias("_k"))
+    x = cats.join(sizes, keys)
     n = F.col("reference_size") + F.col("comparison_size")
     col_tot = F.col("o_ref") + F.col("o_cur")
     e_ref = F.col("reference_size") * col_tot / n
@@ -277,15 +286,14 @@ def chi_square(cells: DataFrame, by: Sequence[str], grid: DataFrame, threshold:
 
 # ---------------------------------------------------- Jensen-Shannon (D5)
 
-def jensen_shannon(cells: DataFrame, by: Sequence[str], grid: DataFrame, bins: int = 50,
+def jensen_shannon(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins: int = 50,
                    threshold: float = 0.1) -> DataFrame:
     """Jensen-Shannon distance (natural log) over equal bins of the pooled range."""
     keys = _keys(by)
-    counts = value_counts(cells, by, numeric=True)
-    rng = counts.groupBy(*keys).agg(F.min("vnum").alias("_lo"), F.max("vnum").alias("_hi"),
-                                    F.sum("n_ref").alias("reference_size"),
-                                    F.sum("n_cur").alias("comparison_size"))
-    x = counts.join(rng, keys)
+    num = counts.where(F.col("vnum").isNotNull())
+    rng = num.groupBy(*keys).agg(F.min("vnum").alias("_lo"), F.max("vnum").alias("_hi"),
+                                 F.sum("n_ref").alias("reference_size"), F.sum("n_cur").alias("comparison_size"))
+    x = num.join(rng, keys)
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width > 0, F.least(F.floor((F.col("vnum") - F.col("_lo")) / width * bins), F.lit(bins - 1))) \
         .otherwise(F.lit(0))
@@ -312,7 +320,7 @@ def jensen_shannon(cells: DataFrame, by: Sequence[str], grid: DataFrame, bins: i
 
 # ------------------------------------------------------ routing (D7, D8)
 
-def route_features(cells: DataFrame, by: Sequence[str], grid: DataFrame, continuous_min_distinct: int = 1000,
+def route_features(counts: DataFrame, by: Sequence[str], grid: DataFrame, continuous_min_distinct: int = 1000,
                    ratio: float = 0.1) -> DataFrame:
     """Send each feature to categorical or continuous tests.
 
@@ -321,8 +329,8 @@ def route_features(cells: DataFrame, by: Sequence[str], grid: DataFrame, continu
     continuous; otherwise categorical when distinct / rows < ``ratio``.
     """
     keys = _keys(by)
-    ref = cells.where(_is_ref() & _has_value())
-    st = ref.groupBy(*keys).agg(F.count_distinct(_value_key()).alias("_d"), F.count(F.lit(1)).alias("_n"))
+    ref = counts.where(_has_value() & (F.col("n_ref") > 0))
+    st = ref.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"), F.sum("n_ref").alias("_n"))
     g = grid.join(st, keys, "left")
     kind = (F.when(F.col("kind") == "categorical", F.lit("categorical"))
             .when(F.coalesce("_d", F.lit(0)) >= continuous_min_distinct, F.lit("continuous"))
@@ -332,26 +340,26 @@ def route_features(cells: DataFrame, by: Sequence[str], grid: DataFrame, continu
     return g.select(*grid.columns, kind.alias("feature_kind"))
 
 
-def routed_tests(cells: DataFrame, by: Sequence[str], grid: DataFrame) -> DataFrame:
+def routed_tests(counts: DataFrame, by: Sequence[str], grid: DataFrame) -> DataFrame:
     """Chi-square and quantile PSI for categorical features; KS, quantile
     PSI and Jensen-Shannon for continuous ones.  One row per test."""
     keys = _keys(by)
-    routed = route_features(cells, by, grid)
+    routed = route_features(counts, by, grid)
     cat_grid = routed.where(F.col("feature_kind") == "categorical")
     con_grid = routed.where(F.col("feature_kind") == "continuous")
     cols = [*keys, "feature_kind", "test_name", "statistic", "p_value", "threshold", "is_drift", "severity"]
-    chi = chi_square(cells, by, cat_grid).select(*keys, "feature_kind", F.lit("chi_square").alias("test_name"),
-                                                 "statistic", "p_value", F.lit(0.05).alias("threshold"),
-                                                 "is_drift", "severity")
-    psi = psi_quantile(cells, by, routed).select(*keys, "feature_kind", F.lit("psi").alias("test_name"),
-                                                 F.col("psi").alias("statistic"), "p_value",
-                                                 F.lit(0.2).alias("threshold"), "is_drift", "severity")
-    ks = ks_test(cells, by, con_grid).select(*keys, "feature_kind", F.lit("ks").alias("test_name"),
-                                             "statistic", "p_value", F.lit(0.05).alias("threshold"),
-                                             "is_drift", "severity")
-    js = jensen_shannon(cells, by, con_grid).select(*keys, "feature_kind", F.lit("jensen_shannon").alias("test_name"),
-                                                    F.col("distance").alias("statistic"), "p_value",
-                                                    F.lit(0.1).alias("threshold"), "is_drift", "severity")
+    chi = chi_square(counts, by, cat_grid).select(*keys, "feature_kind", F.lit("chi_square").alias("test_name"),
+                                                  "statistic", "p_value", F.lit(0.05).alias("threshold"),
+                                                  "is_drift", "severity")
+    psi = psi_quantile(counts, by, routed).select(*keys, "feature_kind", F.lit("psi").alias("test_name"),
+                                                  F.col("psi").alias("statistic"), "p_value",
+                                                  F.lit(0.2).alias("threshold"), "is_drift", "severity")
+    ks = ks_test(counts, by, con_grid).select(*keys, "feature_kind", F.lit("ks").alias("test_name"),
+                                              "statistic", "p_value", F.lit(0.05).alias("threshold"),
+                                              "is_drift", "severity")
+    js = jensen_shannon(counts, by, con_grid).select(*keys, "feature_kind", F.lit("jensen_shannon").alias("test_name"),
+                                                     F.col("distance").alias("statistic"), "p_value",
+                                                     F.lit(0.1).alias("threshold"), "is_drift", "severity")
     return chi.unionByName(psi).unionByName(ks).unionByName(js).select(*cols)
 
 
@@ -390,7 +398,7 @@ DRIFT_RESULT_SCHEMA = ("statistic double, p_value double, is_drift boolean, seve
                        "reference_size long, comparison_size long, error string")
 
 
-def custom_test(cells: DataFrame, by: Sequence[str], grid: DataFrame, test_name: str,
+def custom_test(counts: DataFrame, by: Sequence[str], grid: DataFrame, test_name: str,
                 fn: Callable[[np.ndarray, np.ndarray, np.ndarray], dict], numeric: bool = True) -> DataFrame:
     """Run a caller-supplied two-sample test per (by..., feature).
 
@@ -400,7 +408,7 @@ def custom_test(cells: DataFrame, by: Sequence[str], grid: DataFrame, test_name:
     statistic, p_value, is_drift and optionally severity.
     """
     keys = _keys(by)
-    counts = value_counts(cells, by, numeric=numeric)
+    counts = counts.where(F.col("vnum").isNotNull() if numeric else _has_value())
     val = F.col("vnum") if numeric else _value_key()
     counts = counts.select(*keys, val.alias("value"), "n_ref", "n_cur")
     key_schema = counts.select(*keys).schema

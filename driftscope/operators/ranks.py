@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Groups up to this many rows are ranked with one window per group; larger
+# ones go through range buckets.  The largest group is measured first.
+SINGLE_TASK_GROUP_ROWS = 2_000_000
 
 
 def _bucket_edges(df: DataFrame, keys: list[str], order_col: str, buckets: int) -> DataFrame:
@@ -24,17 +27,38 @@ def _bucket_edges(df: DataFrame, keys: list[str], order_col: str, buckets: int)
             .withColumn("_edges", F.array_distinct(F.array_sort("_edges"))))
 
 
+def max_group_rows(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest group (0 for an empty input); one small job."""
+    keys = list(keys)
+    g = df.groupBy(*keys).count() if keys else df.groupBy().count()
+    v = g.agg(F.max("count")).first()[0]
+    return int(v or 0)
+
+
 def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, sum_cols: Sequence[str],
                  buckets: int = DEFAULT_BUCKETS, descending: bool = False,
-                 tie_cols: Sequence[str] = ()) -> DataFrame:
+                 tie_cols: Sequence[str] = (), single_task_rows: int | None = None) -> DataFrame:
     """Add ``cum_<c>`` (sum of ``c`` over rows ordered strictly before) and
     ``tot_<c>`` (group total) for every column of ``sum_cols``.
 
     ``df`` must hold one row per (keys, order_col, tie_cols...); collapse
     ties first.  With ``descending`` the order runs from the largest value
     down (tie columns stay ascending).
+
+    When the largest group has at most ``single_task_rows`` rows (default
+    SINGLE_TASK_GROUP_ROWS) a plain window per group is used; otherwise the
+    bucketed form, so no task ever holds more than a bounded slice.
     """
+    if single_task_rows is None:
+        single_task_rows = SINGLE_TASK_GROUP_ROWS
     keys = list(keys)
+    if max_group_rows(df, keys) <= single_task_rows:
+        ordered = F.col(order_col).desc() if descending else F.col(order_col).asc()
+        w = (Window.partitionBy(*keys).orderBy(ordered, *[F.col(c).asc() for c in tie_cols])
+             .rowsBetween(Window.unboundedPreceding, -1))
+        wall = Window.partitionBy(*keys)
+        return df.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"cum_{c}") for c in sum_cols],
+                         *[F.sum(c).over(wall).alias(f"tot_{c}") for c in sum_cols])
     order = F.col(order_col).cast("double")
     edges = _bucket_edges(df, keys, order_col, buckets)
     # One row per group (groups x buckets doubles); AQE broadcasts it when
@@ -61,18 +85,21 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, sum_cols: S
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value_col: str, probs: Sequence[float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, weight_col: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Same definition as ``percentile_cont`` / pandas ``quantile``: for n
     values and probability p, h = p (n - 1), result v[floor h] +
     (h - floor h)(v[ceil h] - v[floor h]).  Nulls and NaN are ignored.
-    Returns (keys..., p, q) with one row per group that has a value.
+    Returns (keys..., p, q) with one row per group that has a value.  With
+    ``weight_col`` the input is already counted: one row per distinct value
+    with its multiplicity.
     """
     keys = list(keys)
     v = F.col(value_col).cast("double")
-    counts = (values.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    w = F.lit(1) if weight_col is None else F.col(weight_col)
+    counts = (values.select(*keys, v.alias("_v"), w.alias("_w")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+              .groupBy(*keys, "_v").agg(F.sum("_w").alias("_n")).where(F.col("_n") > 0))
     rs = running_sums(counts, keys, "_v", ["_n"], buckets)
     plist = F.array(*[F.lit(float(p)) for p in probs])
     targets = F.transform(plist, lambda p: F.struct(
@@ -92,9 +119,10 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value_col: str, prob
 
 
 def quantile_columns(values: DataFrame, keys: Sequence[str], value_col: str,
-                     named: dict[str, float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     named: dict[str, float], buckets: int = DEFAULT_BUCKETS,
+                     weight_col: str | None = None) -> DataFrame:
     """Exact quantiles pivoted to one column per name, e.g. {"q25": .25}."""
-    q = exact_quantiles(values, keys, value_col, list(named.values()), buckets)
+    q = exact_quantiles(values, keys, value_col, list(named.values()), buckets, weight_col)
     return q.groupBy(*keys).agg(*[F.max(F.when(F.abs(F.col("p") - p) < 1e-12, F.col("q"))).alias(name)
                                   for name, p in named.items()])
 

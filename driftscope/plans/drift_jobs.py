@@ -6,63 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftscope.operators import drift
-from driftscope.plans.frames import (DEFAULT_AS_OF, LOG_SPLIT, broadcast_small, drift_sample_cells, registry, ts)
+from driftscope.plans.frames import (DEFAULT_AS_OF, LOG_SPLIT, broadcast_small, drift_sample_counts, registry, ts)
 
 BY = ["model_id"]
 
 
 def ks_drift(spark: SparkSession, root: str, start: str = LOG_SPLIT) -> DataFrame:
     """Two-sample KS test per model and numeric feature."""
-    cells, grid, _ = drift_sample_cells(spark, root, start)
-    res = drift.ks_test(cells, BY, grid.where(F.col("kind") == "numeric"))
+    counts, grid, _ = drift_sample_counts(spark, root, start)
+    res = drift.ks_test(counts, BY, grid.where(F.col("kind") == "numeric"))
     return res.select("model_id", "feature_name", "reference_size", "comparison_size", "statistic", "p_value",
                       "is_drift", "severity", "ref_mean", "cur_mean", "ref_std", "cur_std", "error")
 
 
 def psi_quantile_drift(spark: SparkSession, root: str, start: str = LOG_SPLIT) -> DataFrame:
     """Quantile-binned PSI per model and feature."""
-    cells, grid, _ = drift_sample_cells(spark, root, start)
-    res = drift.psi_quantile(cells, BY, grid)
+    counts, grid, _ = drift_sample_counts(spark, root, start)
+    res = drift.psi_quantile(counts, BY, grid)
     return res.select("model_id", "feature_name", "reference_size", "comparison_size", "bins", "psi", "p_value",
                       "is_drift", "severity", "error")
 
 
 def psi_equal_width_drift(spark: SparkSession, root: str, start: str = LOG_SPLIT) -> DataFrame:
     """Equal-width PSI per model and feature."""
-    cells, grid, _ = drift_sample_cells(spark, root, start)
-    res = drift.psi_equal_width(cells, BY, grid)
+    counts, grid, _ = drift_sample_counts(spark, root, start)
+    res = drift.psi_equal_width(counts, BY, grid)
     return res.select("model_id", "feature_name", "psi", "p_value", "is_drift", "severity", "dropped_share",
                       "ref_entropy", "cur_entropy")
 
 
 def chi_square_drift(spark: SparkSession, root: str, start: str = LOG_SPLIT) -> DataFrame:
     """Chi-square homogeneity test per model and categorically routed feature."""
-    cells, grid, _ = drift_sample_cells(spark, root, start)
-    routed = drift.route_features(cells, BY, grid).where(F.col("feature_kind") == "categorical")
-    res = drift.chi_square(cells, BY, routed.drop("feature_kind"))
+    counts, grid, _ = drift_sample_counts(spark, root, start)
+    routed = drift.route_features(counts, BY, grid).where(F.col("feature_kind") == "categorical")
+    res = drift.chi_square(counts, BY, routed.drop("feature_kind"))
     return res.select("model_id", "feature_name", "categories", "dof", "statistic", "p_value", "is_drift",
                       "severity", "error")
 
 
 def jensen_shannon_drift(spark: SparkSession, root: str, start: str = LOG_SPLIT) -> DataFrame:
     """Jensen-Shannon distance per model and numeric feature."""
-    cells, grid, _ = drift_sample_cells(spark, root, start)
-    res = drift.jensen_shannon(cells, BY, grid.where(F.col("kind") == "numeric"))
+    counts, grid, _ = drift_sample_counts(spark, root, start)
+    res = drift.jensen_shannon(counts, BY, grid.where(F.col("kind") == "numeric"))
     return res.select("model_id", "feature_name", "distance", "p_value", "is_drift", "severity", "error")
 
 
 def table_drift_routed(spark: SparkSession, root: str, start: str = LOG_SPLIT) -> DataFrame:
     """All fitting tests for every feature of every model, in one job."""
-    cells, grid, _ = drift_sample_cells(spark, root, start)
-    return drift.routed_tests(cells, BY, grid)
+    counts, grid, _ = drift_sample_counts(spark, root, start)
+    return drift.routed_tests(counts, BY, grid)
 
 
 def drift_suite_ks_psi(spark: SparkSession, root: str, start: str = LOG_SPLIT) -> DataFrame:
     """Fixed suite: KS and equal-width PSI for features the comparison sends."""
-    cells, grid, _ = drift_sample_cells(spark, root, start)
+    counts, grid, _ = drift_sample_counts(spark, root, start)
     sent = _sent_features(spark, root, start)
     grid = grid.join(sent, ["model_id", "feature_name"], "left_semi")
-    ks = drift.ks_test(cells, BY, grid)
+    ks = drift.ks_test(counts, BY, grid)
     ks = ks.select("model_id", "feature_name", F.lit("ks").alias("test_name"),
                    F.when(F.col("kind") == "categorical", F.lit(0.0)).otherwise(F.col("statistic")).alias("statistic"),
                    F.when(F.col("kind") == "categorical", F.lit(1.0)).otherwise(F.col("p_value")).alias("p_value"),
@@ -70,7 +70,7 @@ def drift_suite_ks_psi(spark: SparkSession, root: str, start: str = LOG_SPLIT) -
                    F.when(F.col("kind") == "categorical", F.lit("none")).otherwise(F.col("severity")).alias("severity"),
                    F.when(F.col("kind") == "categorical", F.lit("not numeric")).otherwise(F.col("error")).alias("error"))
     ks = ks.withColumnRenamed(ks.columns[5], "is_drift")
-    psi = drift.psi_equal_width(cells, BY, grid).select(
+    psi = drift.psi_equal_width(counts, BY, grid).select(
         "model_id", "feature_name", F.lit("psi").alias("test_name"), F.col("psi").alias("statistic"), "p_value",
         "is_drift", "severity", F.lit(None).cast("string").alias("error"))
     return ks.unionByName(psi)
@@ -125,8 +125,8 @@ def custom_drift_test(spark: SparkSession, root: str, start: str = LOG_SPLIT, fn
     The default test is the Wasserstein-1 distance, graded relative to the
     reference standard deviation.
     """
-    cells, grid, _ = drift_sample_cells(spark, root, start)
-    res = drift.custom_test(cells, BY, grid.where(F.col("kind") == "numeric"), test_name, fn)
+    counts, grid, _ = drift_sample_counts(spark, root, start)
+    res = drift.custom_test(counts, BY, grid.where(F.col("kind") == "numeric"), test_name, fn)
     return res.select("model_id", "feature_name", "test_name", "statistic", "p_value", "is_drift", "severity",
                       "reference_size", "comparison_size", "error")
 
@@ -144,14 +144,12 @@ def drift_reports(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, ho
     end = F.to_timestamp(F.lit(as_of))
     start_str = spark.range(1).select(F.date_format(end - F.expr(f"INTERVAL {hours} HOURS"),
                                                     "yyyy-MM-dd HH:mm:ss")).first()[0]
-    cells, grid, chosen = drift_sample_cells(spark, root, start_str, as_of, start_inclusive=False)
-    counts = cells.groupBy("model_id").agg(
-        F.count_distinct(F.when(F.col("side") == "ref", F.col("row_id"))).alias("num_reference"),
-        F.count_distinct(F.when(F.col("side") == "cur", F.col("row_id"))).alias("num_comparison"))
-    eligible = counts.where((F.col("num_reference") >= min_rows) & (F.col("num_comparison") >= min_rows))
-    cells = cells.join(eligible.select("model_id"), "model_id", "left_semi")
+    counts, grid, chosen, rows = drift_sample_counts(spark, root, start_str, as_of, start_inclusive=False,
+                                                     with_row_counts=True)
+    eligible = rows.where((F.col("num_reference") >= min_rows) & (F.col("num_comparison") >= min_rows))
+    counts = counts.join(F.broadcast(eligible.select("model_id")), "model_id", "left_semi")
     grid = grid.join(eligible.select("model_id"), "model_id", "left_semi")
-    results = drift.routed_tests(cells, BY, grid)
+    results = drift.routed_tests(counts, BY, grid)
     per_feature = results.groupBy("model_id", "feature_name").agg(F.bool_or("is_drift").alias("_d"))
     summary = per_feature.groupBy("model_id").agg(
         F.count(F.lit(1)).cast("int").alias("features_tested"),
@@ -236,13 +234,14 @@ def daily_reports_and_alerts(spark: SparkSession, root: str, first_as_of: str, l
     ref_cells = ref_cells.join(model_days, "model_id")
     cells = ref_cells.unionByName(cur_cells).where(F.col("as_of").between(first, last))
     by = ["model_id", "as_of"]
-    counts = cells.groupBy(*by).agg(
-        F.count_distinct(F.when(F.col("side") == "ref", F.col("row_id"))).alias("num_reference"),
-        F.count_distinct(F.when(F.col("side") == "cur", F.col("row_id"))).alias("num_comparison"))
-    eligible = counts.where((F.col("num_reference") >= 10) & (F.col("num_comparison") >= 10))
-    cells = cells.join(eligible.select(*by), by, "left_semi")
+    from driftscope.session import materialize
+    rows = cells.select(*by, "side", "row_id").distinct().groupBy(*by).agg(
+        F.count_if(F.col("side") == "ref").alias("num_reference"),
+        F.count_if(F.col("side") == "cur").alias("num_comparison"))
+    eligible = materialize(rows.where((F.col("num_reference") >= 10) & (F.col("num_comparison") >= 10)))
+    counts = materialize(drift.value_counts(cells, by).join(eligible.select(*by), by, "left_semi"))
     grid = feature_grid(models).join(eligible.select(*by), "model_id")
-    results = drift.routed_tests(cells, by, grid)
+    results = drift.routed_tests(counts, by, grid)
     per_feature = results.groupBy(*by, "feature_name").agg(F.bool_or("is_drift").alias("_d"))
     rep = per_feature.groupBy(*by).agg(F.count(F.lit(1)).alias("_t"), F.count_if("_d").alias("_dr"))
     rep = rep.withColumn("score", F.col("_dr") / F.col("_t")).withColumn("drifted", F.col("_dr") > 0)

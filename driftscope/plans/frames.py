@@ -145,3 +145,24 @@ def drift_sample_cells(spark: SparkSession, root: str, start: str | None = LOG_S
     rows = ref_rows.unionByName(cur_rows)
     cells = payload_cells(rows, models, ["model_id", "side", "row_id"])
     return cells, feature_grid(models), chosen
+
+
+def drift_sample_counts(spark: SparkSession, root: str, start: str | None = LOG_SPLIT, end: str | None = None,
+                        start_inclusive: bool = True, with_row_counts: bool = False):
+    """Value counts of the drift sample pairs, materialised once.
+
+    Returns (counts, grid, chosen) -- plus per-model row counts of each side
+    with ``with_row_counts`` -- where counts has model_id, feature_name,
+    kind, vnum, vstr, n_ref, n_cur.  Every drift test reads this compact
+    table instead of re-reading and re-parsing the log.
+    """
+    from driftscope.operators.drift import value_counts
+    from driftscope.session import materialize
+    cells, grid, chosen = drift_sample_cells(spark, root, start, end, start_inclusive)
+    counts = materialize(value_counts(cells, ["model_id"]))
+    if not with_row_counts:
+        return counts, grid, chosen
+    rows = cells.select("model_id", "side", "row_id").distinct().groupBy("model_id").agg(
+        F.count_if(F.col("side") == "ref").alias("num_reference"),
+        F.count_if(F.col("side") == "cur").alias("num_comparison"))
+    return counts, grid, chosen, rows

@@ -50,3 +50,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     import uuid
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it back: later stages reuse it and their plans start there.
+    Checkpoint files sit in the cluster's shared storage, so a lost executor
+    costs no recomputation of what came before."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
