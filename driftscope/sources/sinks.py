@@ -96,3 +96,25 @@ def export_csv(df: DataFrame, path: str) -> None:
 def retain(df: DataFrame, time_col: str, cutoff: F.Column) -> DataFrame:
     """Rows that are not older than ``cutoff`` (a null time is never old)."""
     return df.where(F.col(time_col).isNull() | (F.col(time_col) >= cutoff))
+
+
+def write_text(path: str, text: str, spark: SparkSession | None = None) -> None:
+    """Write a small text document (fitted parameters) to any Hadoop path."""
+    spark = spark or SparkSession.getActiveSession()
+    fs, p, jvm = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p, jvm = _fs(spark, path)
+    stream = fs.open(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
