@@ -260,6 +260,44 @@ class PreprocessingChain:
         c = apply_scaler(c, self.by, self._table(spark, "scale"))
         return c
 
+    def row_features(self, group: str, names: Sequence[str], payload: F.Column) -> F.Column:
+        """The chain for one row of ``group`` as expressions over its parsed
+        payload (map<string, variant>): an array<double> in ``names`` order.
+        No join or shuffle, so it runs per row in batch and streaming scoring.
+        A category unseen in training is treated as missing (the fill code)."""
+        from driftscope.functions.payload import CATEGORICAL_FEATURES, variant_number, variant_text
+        if self.params is None:
+            raise RuntimeError("transform called before fit")
+        key = self.by[0]
+
+        def table(name):
+            return {r["column_name"]: r for r in self.params[name] if r[key] == group}
+
+        fills, bounds, scale = table("fills"), table("bounds"), table("scale")
+        out = []
+        for c in names:
+            v = F.try_element_at(payload, F.lit(c))
+            if c in CATEGORICAL_FEATURES:
+                codes = {r["value"]: r["code"] for r in self.params["codes"] if r[key] == group and r["column_name"] == c}
+                fill = fills.get(c, {}).get("fill_text")
+                lookup = F.create_map(*[x for kv in codes.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]) if codes \
+                    else F.create_map().cast("map<string,int>")
+                code = F.coalesce(F.try_element_at(lookup, F.coalesce(variant_text(v), F.lit(fill))),
+                                  F.try_element_at(lookup, F.lit(fill)))
+                out.append(code.cast("double"))
+            else:
+                x = F.coalesce(variant_number(v), F.lit(fills.get(c, {}).get("fill_number")).cast("double"))
+                b = bounds.get(c, {})
+                if b.get("lower") is not None:
+                    x = F.greatest(x, F.lit(float(b["lower"])))
+                if b.get("upper") is not None:
+                    x = F.least(x, F.lit(float(b["upper"])))
+                sc = scale.get(c, {})
+                if sc.get("center") is not None:
+                    x = (x - float(sc["center"])) / float(sc["scale"] or 1.0)
+                out.append(x)
+        return F.array(*out)
+
     def save(self, path: str) -> None:
         if self.params is None:
             raise RuntimeError("nothing fitted")

@@ -220,9 +220,13 @@ def kernel_svm_classifier(spark: SparkSession, root: str, folds: int = 3, compon
             g = 1.0 / (d * var) if gamma == "scale" else float(gamma)
             return data.withColumn("features", train.random_fourier_features(F.col("features"), d, g, components))
 
+        # Features per kernel width are computed once and reused by every C and fold.
+        mapped = {g: materialize(rff(df, g).withColumn("fold", F.pmod(F.col("fold"), F.lit(folds))))
+                  for g in ("scale", "0.01", "0.1")}
+
         def cv(c, gamma):
             est = train.make_estimator("linear_svc", "classification", {"regParam": 1.0 / (c * max(n_tr, 1))})
-            data = rff(tr, gamma).withColumn("fold", F.pmod(F.col("fold"), F.lit(folds)))
+            data = mapped[gamma].where(F.col("split") == "train")
             scores = train.cv_scores(est, data, "classification", folds)
             return float(np.mean([s for s in scores if not isinstance(s, Exception)]))
 
@@ -233,8 +237,9 @@ def kernel_svm_classifier(spark: SparkSession, root: str, folds: int = 3, compon
             continue
         c, gamma = grid[-best[1]]
         est = train.make_estimator("linear_svc", "classification", {"regParam": 1.0 / (c * max(n_tr, 1))})
-        model = est.fit(rff(tr, gamma))
-        rows.append((family, float(c), gamma, train.score(model, rff(te, gamma), "classification")))
+        model = est.fit(mapped[gamma].where(F.col("split") == "train"))
+        rows.append((family, float(c), gamma, train.score(model, mapped[gamma].where(F.col("split") == "test"),
+                                                            "classification")))
     return spark.createDataFrame(rows, "family string, c double, gamma string, test_score double")
 
 
@@ -503,3 +508,50 @@ def local_surrogate_weights(spark: SparkSession, root: str, samples: int = 50, t
     for q in parts[1:]:
         out = out.unionByName(q)
     return out
+
+
+# ------------------------------------------------------------------ scoring
+
+def score_rows(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Score rows (prediction_id, model_id, input_data, ...) with the best
+    model of their model's family: score, probability_1, confidence."""
+    best = best_models(spark, root)
+    chain = preprocessing_chain(spark, root)
+    fam = broadcast_small(registry(spark, root).select("model_id", "family"))
+    x = rows.join(fam, "model_id").withColumn("_m", parse_payload("input_data")).where(F.col("_m").isNotNull())
+    parts = []
+    for family, b in sorted(best.items()):
+        sub = x.where(F.col("family") == family).withColumn(
+            "features", array_to_vector(chain.row_features(family, b["features"], F.col("_m"))))
+        scored = b["model"].transform(sub)
+        if b["task"] == "classification":
+            prob = vector_to_array("probability")
+            sel = [F.col("prediction").alias("score"), prob[1].alias("probability_1"), F.array_max(prob).alias("confidence")]
+        else:
+            sel = [F.col("prediction").alias("score"), F.lit(None).cast("double").alias("probability_1"),
+                   F.lit(1.0).alias("confidence")]
+        keep = [c for c in rows.columns if c not in ("input_data",)]
+        parts.append(scored.select(*keep, "family", *sel))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def batch_scoring(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, hours: int = 24,
+                  scored_table: str | None = None, report_table: str | None = None) -> DataFrame:
+    """Score a day of logged inputs with each family's best model; optionally
+    append the scored rows and write one drift report per model for the batch."""
+    end = ts(as_of)
+    rows = distinct_predictions(spark, root, ["model_id", "prediction_time", "input_data"],
+                                (F.col("prediction_time") > end - F.make_dt_interval(hours=F.lit(hours)))
+                                & (F.col("prediction_time") <= end))
+    out = score_rows(spark, root, rows.select("prediction_id", "model_id", "input_data")).select(
+        "prediction_id", "model_id", "family", "score", "probability_1", "confidence")
+    if scored_table:
+        from driftscope.sources import sinks
+        sinks.append_new(out, scored_table, ["prediction_id"])
+    if report_table:
+        from driftscope.plans.drift_jobs import drift_reports
+        drift_reports(spark, root, as_of, hours).write.mode("append").parquet(report_table)
+    return out
