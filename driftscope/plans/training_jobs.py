@@ -555,3 +555,95 @@ def batch_scoring(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, ho
         from driftscope.plans.drift_jobs import drift_reports
         drift_reports(spark, root, as_of, hours).write.mode("append").parquet(report_table)
     return out
+
+
+# --------------------------------------------------- search and user code
+
+EVOLUTION_SPACE = {"regParam": ("log", 1e-4, 1.0), "elasticNetParam": ("float", 0.0, 1.0),
+                   "maxIter": ("int", 20, 100), "standardization": ("choice", [True, False])}
+
+
+def evolutionary_search(spark: SparkSession, root: str, population: int = 4, generations: int = 3,
+                        folds: int = 3, seed: int = 42) -> DataFrame:
+    """Genetic search of linear-model settings per family; each fitness is
+    the mean cross-validated score, and every generation is recorded."""
+    import json
+    from driftscope.operators.genetic import evolve
+    frame, names, tasks = model_frame(spark, root)
+    rows = []
+    for family in sorted(tasks):
+        task = tasks[family]
+        tr = frame.where((F.col("family") == family) & (F.col("split") == "train")).withColumn(
+            "fold", F.pmod(F.col("fold"), F.lit(folds)))
+
+        def fitness(pop):
+            def one(p):
+                scores = train.cv_scores(train.make_estimator("linear", task, dict(p)), tr, task, folds)
+                good = [s for s in scores if not isinstance(s, Exception) and s is not None]
+                return float(np.mean(good)) if good else None
+            return train.parallel([lambda p=p: one(p) for p in pop], workers=4)
+
+        best, history = evolve(lambda pop: [None if isinstance(v, Exception) else v for v in fitness(pop)],
+                               EVOLUTION_SPACE, population, generations, seed=seed)
+        for h in history:
+            rows.append((family, h["generation"], h["best"], h["worst"], h["mean"], h["diversity"],
+                         json.dumps(h["best_params"], sort_keys=True)))
+    return spark.createDataFrame(rows, "family string, generation int, best_fitness double, worst_fitness double, "
+                                       "mean_fitness double, diversity double, best_params string")
+
+
+def byo_model_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score every distinct logged input of the classification families with
+    a caller-side nearest-centroid object; its centroids are class means of
+    the labelled logged inputs, computed by Spark."""
+    from driftscope.operators.byo import NearestCentroidModel, score_with_model
+    from driftscope.plans.eval_jobs import backfill_ground_truth
+    members = broadcast_small(family_members(spark, root).where(F.col("task") == "classification"))
+    labels = backfill_ground_truth(spark, root).select("prediction_id", F.col("actual_value").alias("label"))
+    rows = distinct_predictions(spark, root, ["model_id", "input_data"]).join(members, "model_id")
+    parts = []
+    for r in members.select("family", "feature_names").dropDuplicates(["family"]).collect():
+        nums = [f for f in r["feature_names"] if f not in CATEGORICAL_FEATURES]
+        fam = rows.where(F.col("family") == r["family"]).withColumn("_m", parse_payload("input_data"))
+        from driftscope.functions.payload import variant_number
+        fam = fam.select("prediction_id", "model_id", "family",
+                         *[variant_number(F.try_element_at(F.col("_m"), F.lit(c))).alias(c) for c in nums])
+        stats = fam.agg(*[F.avg(c).alias(f"m_{c}") for c in nums], *[F.stddev_pop(c).alias(f"s_{c}") for c in nums]).first()
+        cents = fam.join(labels.where(F.col("label").isNotNull()), "prediction_id").groupBy("label").agg(
+            *[F.avg(c).alias(c) for c in nums]).orderBy("label").collect()
+        if not cents:
+            continue
+        mean = np.array([stats[f"m_{c}"] or 0.0 for c in nums])
+        scale = np.array([stats[f"s_{c}"] or 1.0 for c in nums])
+        centroids = np.array([[((row[c] if row[c] is not None else mean[i]) - mean[i]) / (scale[i] or 1.0)
+                               for i, c in enumerate(nums)] for row in cents])
+        model = NearestCentroidModel([row["label"] for row in cents], centroids, mean, scale)
+        parts.append(score_with_model(fam, model, nums, ["prediction_id", "model_id", "family"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def custom_step_composition(spark: SparkSession, root: str) -> DataFrame:
+    """A caller-defined pipeline over the scoring log: de-duplicate, tag
+    latency, branch on whether probabilities are wanted, and fan out to two
+    per-model summaries merged by a join."""
+    from driftscope.operators.pipeline import ConditionalStep, ParallelStep, Step, run_pipeline
+    log = read_log = distinct_predictions(spark, root, ["model_id", "prediction_time", "response_time_ms",
+                                                        "prediction_probability", "drift_score"])
+    steps = [
+        Step("tag_latency", lambda df, ctx: df.withColumn(
+            "slow", F.coalesce(F.col("response_time_ms") > ctx.get("slow_ms", 100.0), F.lit(False)))),
+        ConditionalStep("confidence", lambda df, ctx: df.withColumn("confidence", max_probability("prediction_probability")),
+                        condition=lambda df, ctx: ctx.get("with_confidence", True)),
+        ParallelStep("summaries", lambda df, ctx: df, branches=[
+            Step("traffic", lambda df, ctx: df.groupBy("model_id").agg(
+                F.count(F.lit(1)).alias("requests"), F.count_if("slow").alias("slow_requests"))),
+            Step("quality", lambda df, ctx: df.groupBy("model_id").agg(
+                F.avg("confidence").alias("mean_confidence"),
+                F.count_if(F.col("drift_score") > 0.05).alias("drifted")))],
+            merge="join", keys=["model_id"]),
+    ]
+    del read_log
+    return run_pipeline(log, steps, {"slow_ms": 100.0, "with_confidence": True})
