@@ -79,20 +79,20 @@ def ks_test(counts: DataFrame, by: Sequence[str], grid: DataFrame, threshold: fl
     keys = _keys(by)
     num = counts.where(F.col("vnum").isNotNull()).select(*keys, "vnum", "n_ref", "n_cur")
     rs = running_sums(num, keys, "vnum", ["n_ref", "n_cur"])
-    f_ref = (F.col("cum_n_ref") + F.col("n_ref")) / F.col("tot_n_ref")
-    f_cur = (F.col("cum_n_cur") + F.col("n_cur")) / F.col("tot_n_cur")
+    f_ref = F.try_divide(F.col("cum_n_ref") + F.col("n_ref"), F.col("tot_n_ref"))
+    f_cur = F.try_divide(F.col("cum_n_cur") + F.col("n_cur"), F.col("tot_n_cur"))
     gap = {"two-sided": F.abs(f_ref - f_cur), "greater": f_ref - f_cur, "less": f_cur - f_ref}[alternative]
     stat = rs.groupBy(*keys).agg(F.greatest(F.max(gap), F.lit(0.0)).alias("_d"))
     # Two-pass moments from the counts: means first, then squared deviations.
     means = num.groupBy(*keys).agg(
         F.sum("n_ref").alias("reference_size"), F.sum("n_cur").alias("comparison_size"),
-        (F.sum(F.col("vnum") * F.col("n_ref")) / F.sum("n_ref")).alias("ref_mean"),
-        (F.sum(F.col("vnum") * F.col("n_cur")) / F.sum("n_cur")).alias("cur_mean"))
+        F.try_divide(F.sum(F.col("vnum") * F.col("n_ref")), F.sum("n_ref")).alias("ref_mean"),
+        F.try_divide(F.sum(F.col("vnum") * F.col("n_cur")), F.sum("n_cur")).alias("cur_mean"))
     dev = num.join(means, keys).groupBy(*keys).agg(
-        F.sqrt(F.sum(F.col("n_ref") * F.pow(F.col("vnum") - F.col("ref_mean"), 2)) / F.first("reference_size"))
-        .alias("ref_std"),
-        F.sqrt(F.sum(F.col("n_cur") * F.pow(F.col("vnum") - F.col("cur_mean"), 2)) / F.first("comparison_size"))
-        .alias("cur_std"))
+        F.sqrt(F.try_divide(F.sum(F.col("n_ref") * F.pow(F.col("vnum") - F.col("ref_mean"), 2)),
+                            F.first("reference_size"))).alias("ref_std"),
+        F.sqrt(F.try_divide(F.sum(F.col("n_cur") * F.pow(F.col("vnum") - F.col("cur_mean"), 2)),
+                            F.first("comparison_size"))).alias("cur_std"))
     out = _with_sizes(grid, means, keys).join(dev, keys, "left").join(stat, keys, "left")
     empty = _empty(out)
     d = F.when(empty, F.lit(0.0)).otherwise(F.coalesce("_d", F.lit(0.0)))
@@ -117,8 +117,8 @@ def ks_test(counts: DataFrame, by: Sequence[str], grid: DataFrame, threshold: fl
 
 def _psi_terms(per_bin: DataFrame, keys: list[str]) -> DataFrame:
     """per_bin: keys, bin, n_ref, n_cur, tot_ref, tot_cur -> psi per keys."""
-    r = F.col("n_ref") / F.col("tot_ref")
-    c = F.col("n_cur") / F.col("tot_cur")
+    r = F.coalesce(F.try_divide(F.col("n_ref"), F.col("tot_ref")), F.lit(0.0))
+    c = F.coalesce(F.try_divide(F.col("n_cur"), F.col("tot_cur")), F.lit(0.0))
     r = F.when(r == 0, F.lit(PSI_FLOOR)).otherwise(r)
     c = F.when(c == 0, F.lit(PSI_FLOOR)).otherwise(c)
     return per_bin.groupBy(*keys).agg(F.sum((c - r) * F.log(c / r)).alias("_psi"),
@@ -295,14 +295,14 @@ def jensen_shannon(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins:
                                  F.sum("n_ref").alias("reference_size"), F.sum("n_cur").alias("comparison_size"))
     x = num.join(rng, keys)
     width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((F.col("vnum") - F.col("_lo")) / width * bins), F.lit(bins - 1))) \
+    b = F.when(width > 0, F.least(F.floor(F.try_divide(F.col("vnum") - F.col("_lo"), width) * bins), F.lit(bins - 1))) \
         .otherwise(F.lit(0))
     per_bin = x.groupBy(*keys, b.alias("bin")).agg(
         F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"),
         F.first("reference_size").alias("nr"), F.first("comparison_size").alias("nc"))
     z = 1.0 + bins * JS_EPS
-    p = (F.col("n_ref") / F.col("nr") + JS_EPS) / z
-    q = (F.col("n_cur") / F.col("nc") + JS_EPS) / z
+    p = (F.coalesce(F.try_divide(F.col("n_ref"), F.col("nr")), F.lit(0.0)) + JS_EPS) / z
+    q = (F.coalesce(F.try_divide(F.col("n_cur"), F.col("nc")), F.lit(0.0)) + JS_EPS) / z
     m = (p + q) / 2
     js = per_bin.groupBy(*keys).agg(F.sum(p * F.log(p / m) + q * F.log(q / m)).alias("_js"))
     out = _with_sizes(grid, rng, keys).join(js, keys, "left")
@@ -335,7 +335,7 @@ def route_features(counts: DataFrame, by: Sequence[str], grid: DataFrame, contin
     kind = (F.when(F.col("kind") == "categorical", F.lit("categorical"))
             .when(F.coalesce("_d", F.lit(0)) >= continuous_min_distinct, F.lit("continuous"))
             .when(F.coalesce("_n", F.lit(0)) == 0, F.lit("continuous"))
-            .when(F.col("_d") / F.col("_n") < ratio, F.lit("categorical"))
+            .when(F.try_divide(F.col("_d"), F.col("_n")) < ratio, F.lit("categorical"))
             .otherwise(F.lit("continuous")))
     return g.select(*grid.columns, kind.alias("feature_kind"))
 
