@@ -19,9 +19,12 @@ def confusion_counts(df: DataFrame, by: Sequence[str], label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
     """(by..., actual_class, predicted_class, n) over the union of classes,
     zero cells included."""
+    from driftscope.session import materialize
     by = list(by)
-    cells = df.groupBy(*by, F.col(label).alias("actual_class"), F.col(prediction).alias("predicted_class")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+    # Counts per (group, actual, predicted) are small; they are materialised
+    # once because every metric reads them several times.
+    cells = materialize(df.groupBy(*by, F.col(label).alias("actual_class"), F.col(prediction).alias("predicted_class"))
+                        .agg(F.count(F.lit(1)).alias("n")))
     classes = (cells.select(*by, F.col("actual_class").alias("c"))
                .unionByName(cells.select(*by, F.col("predicted_class").alias("c"))).distinct())
     grid = classes.withColumnRenamed("c", "actual_class").join(
@@ -84,9 +87,10 @@ def class_report(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
 def roc_auc_average_precision(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "score",
                               positive: float = 1.0) -> DataFrame:
     """Binary ROC-AUC (ties count half) and average precision per group."""
+    from driftscope.session import materialize
     by = list(by)
-    counts = df.groupBy(*by, F.col(score).cast("double").alias("_s")).agg(
-        F.count_if(F.col(label) == positive).alias("_pos"), F.count_if(F.col(label) != positive).alias("_neg"))
+    counts = materialize(df.groupBy(*by, F.col(score).cast("double").alias("_s")).agg(
+        F.count_if(F.col(label) == positive).alias("_pos"), F.count_if(F.col(label) != positive).alias("_neg")))
     asc = running_sums(counts, by, "_s", ["_pos", "_neg"])
     auc = asc.groupBy(*by).agg(
         F.sum(F.col("_pos") * (F.col("cum__neg") + 0.5 * F.col("_neg"))).alias("_u"),
@@ -108,6 +112,7 @@ def regression_metrics(df: DataFrame, by: Sequence[str], label: str = "label",
     """MSE, RMSE, MAE, R squared, MAPE and explained variance per group."""
     by = list(by)
     e = F.col(prediction) - F.col(label)
+    df = df.select(*by, F.col(label).alias(label), F.col(prediction).alias(prediction))
     y = F.col(label)
     agg = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),

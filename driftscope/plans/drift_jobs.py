@@ -147,6 +147,7 @@ def drift_reports(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, ho
     counts, grid, chosen, rows = drift_sample_counts(spark, root, start_str, as_of, start_inclusive=False,
                                                      with_row_counts=True)
     eligible = rows.where((F.col("num_reference") >= min_rows) & (F.col("num_comparison") >= min_rows))
+    # The row counts are one small materialised row per model: a bounded broadcast.
     counts = counts.join(F.broadcast(eligible.select("model_id")), "model_id", "left_semi")
     grid = grid.join(eligible.select("model_id"), "model_id", "left_semi")
     results = drift.routed_tests(counts, BY, grid)

@@ -177,7 +177,10 @@ def model_performance_daily(spark: SparkSession, root: str, table: str | None =
         F.count_if(F.col("label").isNotNull() & F.col("prediction").isNotNull()).alias("num_actual_values"),
         F.avg(F.when(F.col("response_time_ms") > 0, F.col("response_time_ms"))).alias("avg_response_time_ms"))
     day = day.where(F.col("num_actual_values") >= min_labelled)
-    lab = x.where(F.col("label").isNotNull() & F.col("prediction").isNotNull()).join(day.select(*by), by, "left_semi")
+    from driftscope.session import materialize
+    day = materialize(day)
+    lab = materialize(x.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+                      .join(day.select(*by), by, "left_semi"))
     cls = lab.where(F.col("task") == "classification")
     cm = ev.classification_metrics(ev.confusion_counts(cls, by), by).select(
         *by, "accuracy", F.col("weighted_precision").alias("precision"), F.col("weighted_recall").alias("recall"),

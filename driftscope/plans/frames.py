@@ -125,7 +125,8 @@ def drift_sample_cells(spark: SparkSession, root: str, start: str | None = LOG_S
     rows of the model in the time window.  Returns (cells, grid, chosen) where
     cells carry ``model_id, side, row_id, feature_name, kind, vnum, vstr``.
     """
-    chosen = broadcast_small(chosen_baselines(spark, root))
+    from driftscope.session import materialize
+    chosen = broadcast_small(materialize(chosen_baselines(spark, root)))
     models = registry(spark, root).join(chosen.select("model_id"), "model_id", "left_semi")
     ref_rows = (read_table(spark, root, "baseline_rows").select("baseline_row_id", "model_id", "baseline_id",
                                                               "input_data")
@@ -162,7 +163,7 @@ def drift_sample_counts(spark: SparkSession, root: str, start: str | None = LOG_
     counts = materialize(value_counts(cells, ["model_id"]))
     if not with_row_counts:
         return counts, grid, chosen
-    rows = cells.select("model_id", "side", "row_id").distinct().groupBy("model_id").agg(
+    rows = materialize(cells.select("model_id", "side", "row_id").distinct().groupBy("model_id").agg(
         F.count_if(F.col("side") == "ref").alias("num_reference"),
-        F.count_if(F.col("side") == "cur").alias("num_comparison"))
+        F.count_if(F.col("side") == "cur").alias("num_comparison")))
     return counts, grid, chosen, rows

@@ -139,15 +139,39 @@ def fit_preprocessing(spark: SparkSession, root: str) -> prep.PreprocessingChain
     return prep.PreprocessingChain(BY, KEY).fit(cells, row_counts(spark, root))
 
 
+def kept_columns(chain: prep.PreprocessingChain) -> dict[str, list[str]]:
+    """Columns the fitted chain keeps per family, in name order."""
+    out: dict[str, list[str]] = {}
+    for r in chain.params["kept"]:
+        out.setdefault(r["family"], []).append(r["column_name"])
+    return {f: sorted(v) for f, v in out.items()}
+
+
+def preprocessed_rows(spark: SparkSession, root: str, chain: prep.PreprocessingChain) -> DataFrame:
+    """(baseline_row_id, family, values array<double>) with the fitted chain
+    applied row by row from each payload; columns in name order."""
+    names = kept_columns(chain)
+    rows = _rows(spark, root).select(KEY, "family", parse_payload("input_data").alias("_m"))
+    expr = None
+    for family, cols in sorted(names.items()):
+        e = chain.row_features(family, cols, F.col("_m"))
+        expr = F.when(F.col("family") == family, e) if expr is None else expr.when(F.col("family") == family, e)
+    return rows.where(F.col("family").isin(*names)).select(KEY, "family", expr.alias("values"))
+
+
 def composed_preprocessing(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """The full chain fitted per family and applied to its rows; with
     ``model_path`` the fitted chain is saved there as JSON."""
     chain = fit_preprocessing(spark, root)
     if model_path:
         chain.save(model_path)
-    cells = training_cells(spark, root, all_keys=True)
-    out = chain.transform(cells)
-    return out.select(KEY, "family", "column_name", F.col("vnum").alias("value"))
+    names = kept_columns(chain)
+    name_arr = F.create_map(*[x for f, cols in names.items()
+                              for x in (F.lit(f), F.array(*[F.lit(c) for c in cols]))])
+    rows = preprocessed_rows(spark, root, chain)
+    out = rows.select(KEY, "family", F.posexplode("values").alias("_i", "value"),
+                      F.element_at(name_arr, F.col("family")).alias("_names"))
+    return out.select(KEY, "family", F.element_at("_names", F.col("_i") + 1).alias("column_name"), "value")
 
 
 def split_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -51,14 +51,9 @@ def model_frame(spark: SparkSession, root: str) -> tuple[DataFrame, dict, dict]:
     """
     def build():
         chain = prep_jobs.fit_preprocessing(spark, root)
-        cells = prep_jobs.training_cells(spark, root, all_keys=True)
-        pre = chain.transform(cells).select(KEY, "family", "column_name", F.col("vnum").alias("value"))
-        names = {}
-        for r in pre.select("family", "column_name").distinct().collect():
-            names.setdefault(r["family"], []).append(r["column_name"])
-        names = {f: sorted(v) for f, v in names.items()}
-        vecs = pre.groupBy(KEY, "family").agg(F.array_sort(F.collect_list(F.struct("column_name", "value"))).alias("_s"))
-        vecs = vecs.select(KEY, "family", array_to_vector(F.transform("_s", lambda s: s["value"])).alias("features"))
+        names = prep_jobs.kept_columns(chain)
+        vecs = prep_jobs.preprocessed_rows(spark, root, chain).select(
+            KEY, "family", array_to_vector("values").alias("features"))
         rows = prep_jobs.split_rows(spark, root)
         split = prep.stratified_split(rows, ["family", "stratum"], KEY)
         train_part = split.where(F.col("split") == "train")
