@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftscope.functions.payload import json_number, max_probability, parse_payload
+from driftscope.functions.payload import nan_to_null, json_number, max_probability, parse_payload
 from driftscope.operators import alerts, telemetry
 from driftscope.operators.telemetry import valid_value
 from driftscope.plans.frames import DEFAULT_AS_OF, broadcast_small, distinct_predictions, registry, ts
@@ -144,7 +144,7 @@ def prediction_summary(spark: SparkSession, root: str, as_of: str = SUMMARY_AS_O
         F.avg(F.when(F.col("response_time_ms") > 0, F.col("response_time_ms"))).alias("_lat"),
         F.avg(F.when(conf > 0, conf)).alias("_conf"),
         F.count_if(parse_payload("input_data").isNull()).alias("_err"),
-        F.count_if(F.col("drift_score") > 0.05).alias("_drift"))
+        F.count_if(nan_to_null(F.col("drift_score")) > 0.05).alias("_drift"))
     active = registry(spark, root).where(F.col("status") == "active").select("model_id")
     out = active.join(agg, "model_id", "left")
     n = F.coalesce("request_count", F.lit(0))
@@ -164,7 +164,7 @@ def lifetime_model_stats(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(json_number("prediction").isNotNull()).alias("total_predictions"),
         F.avg("response_time_ms").alias("mean_latency_ms"),
-        F.count_if(F.col("drift_score") > 0.05).alias("drift_count"),
+        F.count_if(nan_to_null(F.col("drift_score")) > 0.05).alias("drift_count"),
         F.min("prediction_time").alias("first_seen"), F.max("prediction_time").alias("last_seen"))
 
 
@@ -190,7 +190,7 @@ def overview_kpis(spark: SparkSession, root: str, as_of: str = OVERVIEW_AS_OF) -
         F.count(F.lit(1)).alias("predictions_total"),
         F.count_if(F.to_date("prediction_time") == F.to_date(end)).alias("predictions_today"),
         F.avg("response_time_ms").alias("mean_latency_ms"),
-        (F.count_if(F.col("drift_score") > 0.05) / F.count("drift_score")).alias("high_drift_share"),
+        (F.count_if(nan_to_null(F.col("drift_score")) > 0.05) / F.count(nan_to_null(F.col("drift_score")))).alias("high_drift_share"),
         F.count_distinct(F.when(F.col("_a"), F.col("model_id"))).alias("active_models_with_traffic"))
     open_alerts = alert_lifecycle(spark, root, as_of).where(F.col("status") == "open")
     sev = open_alerts.groupBy("severity").agg(F.count(F.lit(1)).alias("n")).agg(
@@ -285,7 +285,7 @@ def export_metrics_report(spark: SparkSession, root: str, as_of: str = DEFAULT_A
     agg = rows.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("request_count"),
         F.avg(F.when(F.col("response_time_ms") > 0, F.col("response_time_ms"))).alias("mean_latency_ms"),
-        (F.count_if(F.col("drift_score") > 0.05) / F.nullif(F.count("drift_score"), F.lit(0))).alias("drift_rate"))
+        (F.count_if(nan_to_null(F.col("drift_score")) > 0.05) / F.nullif(F.count(nan_to_null(F.col("drift_score"))), F.lit(0))).alias("drift_rate"))
     out = agg.join(names, "model_id", "left").select(
         "model_id", "model_name", "version", start.alias("window_start"), end.alias("window_end"),
         "request_count", "mean_latency_ms", "drift_rate")

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from driftscope.functions.payload import CATEGORICAL_FEATURES, json_number, max_probability, parse_payload
+from driftscope.functions.payload import nan_to_null, CATEGORICAL_FEATURES, json_number, max_probability, parse_payload
 from driftscope.operators import evaluate as ev
 from driftscope.operators import prep, train
 from driftscope.operators import vectors as vec
@@ -198,7 +198,7 @@ def tree_ensembles(spark: SparkSession, root: str, model_dir: str | None = None)
                                        "train_score double, test_score double")
 
 
-def kernel_svm_classifier(spark: SparkSession, root: str, folds: int = 3, components: int = 100) -> DataFrame:
+def kernel_svm_classifier(spark: SparkSession, root: str, folds: int = 3, components: int = 200) -> DataFrame:
     """Linear SVM on random Fourier features per classification family; C
     and gamma chosen by cross-validation on the train part."""
     frame, names, tasks = model_frame(spark, root)
@@ -213,7 +213,8 @@ def kernel_svm_classifier(spark: SparkSession, root: str, folds: int = 3, compon
 
         def rff(data, gamma):
             g = 1.0 / (d * var) if gamma == "scale" else float(gamma)
-            return data.withColumn("features", train.random_fourier_features(F.col("features"), d, g, components))
+            return data.withColumn("features", train.random_fourier_features(F.col("features"), d, g, components,
+                                                                             keep_inputs=True))
 
         # Features per kernel width are computed once and reused by every C and fold.
         mapped = {g: materialize(rff(df, g).withColumn("fold", F.pmod(F.col("fold"), F.lit(folds))))
@@ -637,7 +638,7 @@ def custom_step_composition(spark: SparkSession, root: str) -> DataFrame:
                 F.count(F.lit(1)).alias("requests"), F.count_if("slow").alias("slow_requests"))),
             Step("quality", lambda df, ctx: df.groupBy("model_id").agg(
                 F.avg("confidence").alias("mean_confidence"),
-                F.count_if(F.col("drift_score") > 0.05).alias("drifted")))],
+                F.count_if(nan_to_null(F.col("drift_score")) > 0.05).alias("drifted")))],
             merge="join", keys=["model_id"]),
     ]
     del read_log
