@@ -168,7 +168,10 @@ def f_scores(cells: DataFrame, targets: DataFrame, by: Sequence[str], row_key: s
         ok = (F.col("_k") >= 2) & (F.col("n") >= 3) & (F.col("_ssw") > 0) & (F.col("n") > F.col("_k"))
         out = s.select(*keys, F.col("n").cast("long"), F.when(ok, f).alias("f_score"))
     else:
-        s = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.corr("vnum", "target").alias("_r"))
+        s = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.covar_pop("vnum", "target").alias("_c"),
+                                 F.var_pop("vnum").alias("_vx"), F.var_pop("target").alias("_vy"))
+        # Pearson r without failing on a constant column (zero variance gives null).
+        s = s.withColumn("_r", F.try_divide(F.col("_c"), F.sqrt(F.col("_vx") * F.col("_vy"))))
         r2 = F.col("_r") * F.col("_r")
         ok = (F.col("n") >= 3) & F.col("_r").isNotNull() & ~F.isnan("_r") & (r2 < 1)
         out = s.select(*keys, F.col("n").cast("long"), F.when(ok, r2 * (F.col("n") - 2) / (1 - r2)).alias("f_score"))
