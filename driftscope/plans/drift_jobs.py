@@ -228,19 +228,23 @@ def daily_reports_and_alerts(spark: SparkSession, root: str, first_as_of: str, l
     ref_cells = payload_cells(ref.select("model_id", F.lit("ref").alias("side"),
                                          F.col("baseline_row_id").alias("row_id"), "input_data"),
                               models, ["model_id", "side", "row_id"])
-    cur_cells = payload_cells(cur, models, ["model_id", "as_of", "side", "row_id"])
-    # Reference cells pair with each (model, day) that has traffic: an equi-join
-    # on model_id whose fan-out is the number of scheduled days.
-    model_days = broadcast_small(cur.select("model_id", "as_of").distinct())
-    ref_cells = ref_cells.join(model_days, "model_id")
-    cells = ref_cells.unionByName(cur_cells).where(F.col("as_of").between(first, last))
+    cur_cells = payload_cells(cur, models, ["model_id", "as_of", "side", "row_id"]).where(
+        F.col("as_of").between(first, last))
     by = ["model_id", "as_of"]
     from driftscope.session import materialize
-    rows = cells.select(*by, "side", "row_id").distinct().groupBy(*by).agg(
-        F.count_if(F.col("side") == "ref").alias("num_reference"),
-        F.count_if(F.col("side") == "cur").alias("num_comparison"))
-    eligible = materialize(rows.where((F.col("num_reference") >= 10) & (F.col("num_comparison") >= 10)))
-    counts = materialize(drift.value_counts(cells, by).join(eligible.select(*by), by, "left_semi"))
+    # Baseline value counts are computed once per model; the compact counts
+    # (one row per distinct value) are paired with each eligible day.
+    ref_counts = materialize(drift.value_counts(ref_cells, ["model_id"]))
+    ref_rows = ref.groupBy("model_id").agg(F.count(F.lit(1)).alias("num_reference"))
+    cur_rows = cur.where(F.col("as_of").between(first, last)).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("num_comparison"))
+    eligible = materialize(cur_rows.join(ref_rows, "model_id").where(
+        (F.col("num_reference") >= 10) & (F.col("num_comparison") >= 10)))
+    pairs = F.broadcast(eligible.select(*by))
+    cur_counts = drift.value_counts(cur_cells, by).join(pairs, by, "left_semi")
+    counts = materialize(ref_counts.join(pairs, "model_id").unionByName(cur_counts)
+                         .groupBy(*by, "feature_name", "kind", "vnum", "vstr")
+                         .agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur")))
     grid = feature_grid(models).join(eligible.select(*by), "model_id")
     results = drift.routed_tests(counts, by, grid)
     per_feature = results.groupBy(*by, "feature_name").agg(F.bool_or("is_drift").alias("_d"))
