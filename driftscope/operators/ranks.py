@@ -63,7 +63,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, sum_cols: S
     edges = _bucket_edges(df, keys, order_col, buckets)
     # One row per group (groups x buckets doubles); AQE broadcasts it when
     # its measured size is small and shuffles it otherwise.
-    x = df.join(edges, keys, "left") if keys else df.crossJoin(edges)
+    x = df.join(edges, keys, "left") if keys else df.withColumn("_k", F.lit(0)).join(
+        edges.withColumn("_k", F.lit(0)), "_k").drop("_k")
     x = x.withColumn("_bucket", F.size(F.filter(F.coalesce("_edges", F.array().cast("array<double>")),
                                                  lambda e: e < order))).drop("_edges")
     if descending:

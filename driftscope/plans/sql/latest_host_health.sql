@@ -1,6 +1,6 @@
 -- Latest CPU and memory per host and its health as of the last point.
 WITH v AS (SELECT * FROM system_metrics WHERE value IS NOT NULL AND NOT isnan(value)),
-     t AS (SELECT max(ts) AS as_of FROM v),
+     t AS (SELECT max(ts) AS as_of FROM system_metrics),
      last_cpu AS (SELECT component, value FROM (SELECT component, value, row_number() OVER (PARTITION BY component
                   ORDER BY ts DESC, point_id DESC) rn FROM v WHERE metric_name = 'cpu_usage_percent') WHERE rn = 1),
      last_mem AS (SELECT component, value FROM (SELECT component, value, row_number() OVER (PARTITION BY component

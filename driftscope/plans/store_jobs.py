@@ -167,9 +167,9 @@ def feature_store_counters(spark: SparkSession, root: str, as_of: str = DEFAULT_
     unknown = (vals.select("feature_name").distinct().join(defs.select("feature_name"), "feature_name", "left_anti")
                .agg(F.count(F.lit(1)).alias("unknown_feature_names")))
     served = latest_feature_lookup(spark, root, as_of).agg(F.count(F.lit(1)).alias("values_served"))
-    out = (stored.crossJoin(bad.agg(F.count(F.lit(1)).alias("values_with_violations"))).crossJoin(by_type)
-           .crossJoin(served).crossJoin(defs.agg(F.count(F.lit(1)).alias("registered_features")))
-           .crossJoin(unknown))
+    from driftscope.plans.telemetry_jobs import one_row
+    out = one_row(stored, bad.agg(F.count(F.lit(1)).alias("values_with_violations")), by_type, served,
+                  defs.agg(F.count(F.lit(1)).alias("registered_features")), unknown)
     return out.select("values_stored", "values_with_violations",
                       F.coalesce("violations_by_type", F.create_map().cast("map<string,bigint>")).alias(
                           "violations_by_type"), "values_served", "registered_features", "unknown_feature_names")

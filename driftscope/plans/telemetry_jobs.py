@@ -39,9 +39,10 @@ def windowed_metric_aggregate(spark: SparkSession, root: str, window_seconds: in
 
 def latest_metric_health(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Latest CPU and memory per host and a health status."""
-    pts = _metrics(spark, root).where(valid_value(F.col("value")))
+    all_pts = _metrics(spark, root)
+    pts = all_pts.where(valid_value(F.col("value")))
     if as_of is None:
-        as_of_ts = pts.agg(F.max("ts")).first()[0]
+        as_of_ts = all_pts.agg(F.max("ts")).first()[0]
         as_of_col = F.lit(as_of_ts).cast("timestamp")
     else:
         as_of_col = ts(as_of)
