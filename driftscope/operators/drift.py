@@ -66,7 +66,7 @@ def _empty(sized: DataFrame) -> F.Column:
     return (F.col("reference_size") == 0) | (F.col("comparison_size") == 0)
 
 
-# ---------------------------------------------------------------- KS (D1)
+# ---------------------------------------------------------------- KS
 
 def ks_test(counts: DataFrame, by: Sequence[str], grid: DataFrame, threshold: float = 0.05,
             alternative: str = "two-sided") -> DataFrame:
@@ -113,7 +113,7 @@ def ks_test(counts: DataFrame, by: Sequence[str], grid: DataFrame, threshold: fl
         F.when(empty, F.lit("empty sample")).alias("error"))
 
 
-# ------------------------------------------------------ quantile PSI (D2)
+# ------------------------------------------------------ quantile PSI
 
 def _psi_terms(per_bin: DataFrame, keys: list[str]) -> DataFrame:
     """per_bin: keys, bin, n_ref, n_cur, tot_ref, tot_cur -> psi per keys."""
@@ -187,7 +187,7 @@ def psi_quantile(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins: in
         F.when(empty, F.lit("empty sample")).alias("error"))
 
 
-# --------------------------------------------------- equal-width PSI (D3)
+# --------------------------------------------------- equal-width PSI
 
 def psi_equal_width(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins: int = 10,
                     threshold: float = 0.2) -> DataFrame:
@@ -242,7 +242,7 @@ def psi_equal_width(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins:
         "ref_entropy", "cur_entropy")
 
 
-# ------------------------------------------------------- chi-square (D4)
+# ------------------------------------------------------- chi-square
 
 def chi_square(counts: DataFrame, by: Sequence[str], grid: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Chi-square test of homogeneity on the 2 x k table of category counts.
@@ -284,7 +284,7 @@ def chi_square(counts: DataFrame, by: Sequence[str], grid: DataFrame, threshold:
         F.when(_empty(out), F.lit("empty sample")).when(k < 2, F.lit("fewer than 2 categories")).alias("error"))
 
 
-# ---------------------------------------------------- Jensen-Shannon (D5)
+# ---------------------------------------------------- Jensen-Shannon
 
 def jensen_shannon(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins: int = 50,
                    threshold: float = 0.1) -> DataFrame:
@@ -318,7 +318,7 @@ def jensen_shannon(counts: DataFrame, by: Sequence[str], grid: DataFrame, bins:
         F.when(empty, F.lit("empty sample")).alias("error"))
 
 
-# ------------------------------------------------------ routing (D7, D8)
+# ------------------------------------------------------ routing
 
 def route_features(counts: DataFrame, by: Sequence[str], grid: DataFrame, continuous_min_distinct: int = 1000,
                    ratio: float = 0.1) -> DataFrame:
@@ -363,7 +363,7 @@ def routed_tests(counts: DataFrame, by: Sequence[str], grid: DataFrame) -> DataF
     return chi.unionByName(psi).unionByName(ks).unionByName(js).select(*cols)
 
 
-# ------------------------------------------------------------ summary (D10)
+# ------------------------------------------------------------ summary
 
 def drift_summary(results: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: drifted features, their share, features by worst severity,
@@ -392,7 +392,7 @@ def drift_summary(results: DataFrame, by: Sequence[str]) -> DataFrame:
                       .otherwise(F.lit("no_drift")).alias("overall_status"))
 
 
-# ------------------------------------------------------ custom tests (U2)
+# ------------------------------------------------------ custom tests
 
 DRIFT_RESULT_SCHEMA = ("statistic double, p_value double, is_drift boolean, severity string, "
                        "reference_size long, comparison_size long, error string")

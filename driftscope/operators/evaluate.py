@@ -127,7 +127,7 @@ def regression_metrics(df: DataFrame, by: Sequence[str], label: str = "label",
 def slice_accuracy(df: DataFrame, by: Sequence[str], attributes: Sequence[str] | None = None,
                    label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Count and accuracy per value of each attribute, with the gap to the
-    group's overall accuracy (E6).  ``df`` is long: by..., attribute, value."""
+    group's overall accuracy.  ``df`` is long: by..., attribute, value."""
     by = list(by)
     hit = (F.col(label) == F.col(prediction)).cast("double")
     overall = df.select(*by, "_rowkey", hit.alias("_hit")).dropDuplicates([*by, "_rowkey"]) \

@@ -26,7 +26,7 @@ def _null() -> F.Column:
 
 def missing_ratios(cells: DataFrame, by: Sequence[str], row_count: DataFrame, threshold: float = 0.5) -> DataFrame:
     """(by..., column_name, missing_ratio, dropped): null cells / frame rows;
-    dropped when strictly above ``threshold`` (P1).  ``row_count`` has by...
+    dropped when strictly above ``threshold``.  ``row_count`` has by...
     and ``rows``; cells absent for a row count as null."""
     by = list(by)
     present = cells.where(~_null()).groupBy(*by, "column_name").agg(F.count(F.lit(1)).alias("_present"))
@@ -37,7 +37,7 @@ def missing_ratios(cells: DataFrame, by: Sequence[str], row_count: DataFrame, th
 
 
 def fit_imputer(cells: DataFrame, by: Sequence[str], strategy: str = "median") -> DataFrame:
-    """Fill values per column (P2): median or mean for numeric columns, most
+    """Fill values per column: median or mean for numeric columns, most
     frequent value (ties by smallest) for categorical ones and for 'mode'."""
     by = list(by)
     keys = [*by, "column_name"]
@@ -70,7 +70,7 @@ def apply_imputer(cells: DataFrame, by: Sequence[str], fills: DataFrame) -> Data
 
 def fit_outlier_bounds(cells: DataFrame, by: Sequence[str], method: str = "iqr", k: float = 1.5,
                        z: float = 3.0) -> DataFrame:
-    """Bounds per numeric column (P5): IQR fences, or mean -/+ z sample std."""
+    """Bounds per numeric column: IQR fences, or mean -/+ z sample std."""
     by = list(by)
     keys = [*by, "column_name"]
     num = cells.where(F.col("kind") == "numeric")
@@ -87,7 +87,7 @@ def fit_outlier_bounds(cells: DataFrame, by: Sequence[str], method: str = "iqr",
 
 def clip_and_flag(cells: DataFrame, by: Sequence[str], bounds: DataFrame, row_key: str) -> DataFrame:
     """Clip numeric values into bounds, flag values strictly outside, and mark
-    rows the 'remove' action keeps (no value outside, no null) (P6)."""
+    rows the 'remove' action keeps (no value outside, no null)."""
     keys = [*by, "column_name"]
     num = cells.where(F.col("kind") == "numeric").join(F.broadcast(bounds.select(*keys, "lower", "upper")), keys, "left")
     v = F.col("vnum")
@@ -100,7 +100,7 @@ def clip_and_flag(cells: DataFrame, by: Sequence[str], bounds: DataFrame, row_ke
 
 
 def fit_scaler(cells: DataFrame, by: Sequence[str], method: str = "standard") -> DataFrame:
-    """(by..., column_name, method, center, scale) per numeric column (P8):
+    """(by..., column_name, method, center, scale) per numeric column:
     standard = mean and population std; minmax = min and range; robust =
     median and IQR.  A zero scale becomes 1."""
     by = list(by)
@@ -129,7 +129,7 @@ def apply_scaler(cells: DataFrame, by: Sequence[str], params: DataFrame) -> Data
 
 def fit_label_codes(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """(by..., column_name, value, code): 0-based place of each distinct
-    value in ascending code-point order (P9).  One window per column over
+    value in ascending code-point order.  One window per column over
     its distinct values only."""
     by = list(by)
     keys = [*by, "column_name"]
@@ -151,7 +151,7 @@ def apply_label_codes(cells: DataFrame, by: Sequence[str], codes: DataFrame) ->
 
 def f_scores(cells: DataFrame, targets: DataFrame, by: Sequence[str], row_key: str, classification: bool) -> DataFrame:
     """ANOVA F of each numeric column across target classes, or regression F
-    = r^2 (n - 2) / (1 - r^2) (P10).  Null when undefined."""
+    = r^2 (n - 2) / (1 - r^2).  Null when undefined."""
     by = list(by)
     keys = [*by, "column_name"]
     x = (cells.where((F.col("kind") == "numeric") & F.col("vnum").isNotNull())
@@ -185,7 +185,7 @@ def rank_f_scores(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def stratified_split(rows: DataFrame, stratum: Sequence[str], key: str, seed: int = 42,
                      test_size: float = 0.2) -> DataFrame:
-    """Seeded split (P12): in each stratum of n rows exactly ceil(test_size n)
+    """Seeded split: in each stratum of n rows exactly ceil(test_size n)
     go to test, chosen by a seeded hash of the key, so the split does not
     depend on partitioning or row order."""
     x = rows.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
@@ -196,7 +196,7 @@ def stratified_split(rows: DataFrame, stratum: Sequence[str], key: str, seed: in
 
 
 def fold_column(rows: DataFrame, stratum: Sequence[str], key: str, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Fold 0..folds-1 per row (P13): round-robin over the seeded hash order
+    """Fold 0..folds-1 per row: round-robin over the seeded hash order
     inside each stratum, so fold sizes differ by at most one."""
     x = rows.withColumn("_h", F.xxhash64(F.lit(seed + 1), F.col(key)))
     ranked = positions(x, list(stratum), "_h", [key])
@@ -205,7 +205,7 @@ def fold_column(rows: DataFrame, stratum: Sequence[str], key: str, folds: int =
 
 class PreprocessingChain:
     """Drop sparse columns, impute, clip to IQR bounds, label-encode and
-    standard-scale (P11); each stage is fitted on the previous stage's
+    standard-scale; each stage is fitted on the previous stage's
     output.  Parameters are kept as plain rows and saved as JSON."""
 
     def __init__(self, by: Sequence[str], row_key: str, threshold: float = 0.5):

@@ -45,7 +45,7 @@ def _missing() -> F.Column:
 
 
 def column_profile(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows, missing count and percent, and type class per column (Q1)."""
+    """Rows, missing count and percent, and type class per column."""
     by = list(by)
     return (cells.groupBy(*by, "column_name", "kind")
             .agg(F.count(F.lit(1)).alias("row_count"), F.count_if(_missing()).alias("missing_count"))
@@ -54,7 +54,7 @@ def column_profile(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows minus distinct rows over all columns, nulls equal (Q2).
+    """Rows minus distinct rows over all columns, nulls equal.
 
     Identical rows combine in the map-side partial aggregate, so repeats
     never travel twice.
@@ -70,7 +70,7 @@ def duplicate_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def summary_statistics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """count, mean, median, sample std, min, max, q25, q75 and bias-corrected
-    skewness and excess kurtosis of each numeric column (Q3)."""
+    skewness and excess kurtosis of each numeric column."""
     keys = list(by) + ["column_name"]
     num = cells.where(F.col("kind") == "numeric")
     vals = num.where(F.col("vnum").isNotNull())
@@ -99,7 +99,7 @@ def iqr_bounds(cells: DataFrame, by: Sequence[str] = (), k: float = 1.5) -> Data
 
 
 def outlier_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Values strictly outside the interquartile fences (Q4)."""
+    """Values strictly outside the interquartile fences."""
     keys = list(by) + ["column_name"]
     num = cells.where(F.col("kind") == "numeric")
     bounds = iqr_bounds(cells, by)
@@ -127,7 +127,7 @@ def mode_values(cells: DataFrame, keys: Sequence[str], value: F.Column) -> DataF
 def schema_violations(df: DataFrame, expected: dict[str, str]) -> DataFrame:
     """Missing columns and type mismatches of ``df`` against ``expected``
     (column -> type name).  A type matches by substring, so 'int' matches
-    'bigint' (Q5).  Extra columns pass."""
+    'bigint'.  Extra columns pass."""
     actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     rows = []
     for col, typ in expected.items():
@@ -141,7 +141,7 @@ def schema_violations(df: DataFrame, expected: dict[str, str]) -> DataFrame:
 
 def readiness_gate(cells: DataFrame, targets: DataFrame, by: Sequence[str], classification: F.Column,
                    min_classes: int = 2) -> DataFrame:
-    """Training-readiness checks (Q6): missing feature cells, constant
+    """Training-readiness checks: missing feature cells, constant
     numeric columns, missing targets, fewer than ``min_classes`` classes.
 
     ``targets`` has by..., target (double, null when missing) and the
@@ -172,7 +172,7 @@ def readiness_gate(cells: DataFrame, targets: DataFrame, by: Sequence[str], clas
 
 def infer_task(targets: DataFrame, by: Sequence[str], max_classes: int = 20) -> DataFrame:
     """Classification when every target is integral and there are at most
-    ``max_classes`` distinct values, else regression (Q9)."""
+    ``max_classes`` distinct values, else regression."""
     by = list(by)
     t = targets.where(F.col("target").isNotNull())
     out = t.groupBy(*by).agg(F.count(F.lit(1)).alias("targets"),

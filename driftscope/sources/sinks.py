@@ -60,7 +60,7 @@ def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
 
 
 def upsert(updates: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace or insert rows of ``table`` by ``keys`` (S9).
+    """Replace or insert rows of ``table`` by ``keys``.
 
     New snapshot = current rows whose key is absent from ``updates`` plus
     all ``updates``; running it twice with the same updates gives the same
@@ -85,7 +85,7 @@ def append_new(rows: DataFrame, table: str, keys: Sequence[str], partition_by: S
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """Write JSON lines files for outside tools (S7)."""
+    """Write JSON lines files for outside tools."""
     df.write.mode("overwrite").json(path)
 
 
