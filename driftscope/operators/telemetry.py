@@ -78,3 +78,52 @@ def cumulative_histogram(df: DataFrame, keys: Sequence[str], value_col: str,
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("request_count"), F.sum(v).alias("duration_sum_ms"),
         F.array(*[F.count_if(v <= b) for b in bounds], F.count(F.lit(1))).alias("bucket_counts"))
+
+
+def recent_means(points: DataFrame, key: str, kind_col: str, primary: str, ts_col: str, tie_col: str,
+                 value_col: str, sizes: Sequence[int] = (5, 10), bucket_seconds: int = 6 * 3600) -> DataFrame:
+    """For every point of kind ``primary``: the means of the last n points of
+    each kind (n in ``sizes``) at or before it, null until n points exist.
+
+    The series of each key is cut into time buckets.  Every bucket receives
+    as context the last max(sizes) earlier points of each kind, gathered from
+    the per-bucket tails (a table of keys x buckets), so the rolling frames
+    are exact while no task holds more than one bucket of one key.
+    Returns key, tie, ts and ``{kind}_{n}`` columns; other kinds are matched
+    as of the point (at equal times they count as earlier).
+    """
+    depth = max(sizes)
+    b = F.floor(F.unix_seconds(F.col(ts_col)) / bucket_seconds)
+    base = points.select(key, kind_col, ts_col, tie_col, value_col, b.alias("_b"), F.lit(True).alias("_own"))
+    wt = Window.partitionBy(key, kind_col, "_b").orderBy(F.col(ts_col).desc(), F.col(tie_col).desc())
+    tails = (base.withColumn("_r", F.row_number().over(wt)).where(F.col("_r") <= depth)
+             .groupBy(key, kind_col, "_b").agg(F.collect_list(F.struct(ts_col, tie_col, value_col)).alias("_tail")))
+    # Last ``depth`` points up to and including each bucket that has data:
+    # every such bucket holds at least one point, so ``depth`` of them suffice.
+    wdata = Window.partitionBy(key, kind_col).orderBy("_b").rowsBetween(-(depth - 1), 0)
+    upto = tails.select(key, kind_col, "_b", F.slice(F.reverse(F.array_sort(F.flatten(
+        F.collect_list("_tail").over(wdata)))), 1, depth).alias("_upto"))
+    targets = base.where(F.col(kind_col) == primary).select(key, "_b").distinct()
+    kinds = base.select(key, kind_col).distinct()
+    marks = (targets.join(kinds, key).withColumn("_q", F.lit(True))
+             .join(upto, [key, kind_col, "_b"], "full_outer"))
+    wprev = Window.partitionBy(key, kind_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ctx = marks.select(key, kind_col, "_b", "_q", F.last("_upto", ignorenulls=True).over(wprev).alias("_prev")) \
+        .where(F.col("_q") & F.col("_prev").isNotNull())
+    ctx = ctx.select(key, kind_col, "_b", F.explode("_prev").alias("_p")).select(key, kind_col, F.col(f"_p.{ts_col}").alias(ts_col),
+                                          F.col(f"_p.{tie_col}").alias(tie_col), F.col(f"_p.{value_col}").alias(value_col),
+                                          "_b", F.lit(False).alias("_own"))
+    u = base.unionByName(ctx)
+    wk = Window.partitionBy(key, "_b", kind_col).orderBy(ts_col, tie_col)
+    means = {}
+    for n in sizes:
+        w = wk.rowsBetween(-(n - 1), 0)
+        means[n] = F.when(F.count(F.lit(1)).over(w) == n, F.avg(value_col).over(w))
+    u = u.select("*", *[means[n].alias(f"_m{n}") for n in sizes])
+    is_primary = (F.col(kind_col) == primary)
+    wall = (Window.partitionBy(key, "_b").orderBy(ts_col, is_primary.cast("int"), tie_col)
+            .rowsBetween(Window.unboundedPreceding, 0))
+    other = F.when(~is_primary, F.struct(*[F.col(f"_m{n}").alias(f"m{n}") for n in sizes]))
+    u = u.withColumn("_other", F.last(other, ignorenulls=True).over(wall)).where(is_primary & F.col("_own"))
+    return u.select(key, tie_col, ts_col, *[F.col(f"_m{n}").alias(f"own_{n}") for n in sizes],
+                    *[F.col(f"_other.m{n}").alias(f"other_{n}") for n in sizes])

@@ -88,30 +88,18 @@ def resource_summary(spark: SparkSession, root: str, minutes: int = 60) -> DataF
                       (F.col("_recv") / 1048576.0).alias("network_received_mib"))
 
 
-def resource_pressure_signal(spark: SparkSession, root: str) -> DataFrame:
-    """Scale-up and scale-down signals per host from recent CPU and memory means.
-
-    A host's CPU and memory points form one ordered series per host (one
-    point a minute, so a partition is bounded by its time span).
-    """
+def resource_pressure_signal(spark: SparkSession, root: str, bucket_seconds: int = 6 * 3600) -> DataFrame:
+    """Scale-up and scale-down signals per host from recent CPU and memory
+    means, computed in time buckets with carried context (no host's whole
+    series in one task)."""
     pts = _metrics(spark, root).where(valid_value(F.col("value")) &
                                       F.col("metric_name").isin("cpu_usage_percent", "memory_usage_percent"))
-    is_cpu = F.col("metric_name") == "cpu_usage_percent"
-    x = pts.select("point_id", "component", "ts", "value", is_cpu.alias("_cpu"))
-    wk = Window.partitionBy("component", "_cpu").orderBy("ts", "point_id")
-    def mean_last(n):
-        w = wk.rowsBetween(-(n - 1), 0)
-        return F.when(F.count(F.lit(1)).over(w) == n, F.avg("value").over(w))
-    x = x.withColumn("_m5", mean_last(5)).withColumn("_m10", mean_last(10))
-    # Memory means as of each CPU point: memory rows sort before CPU rows at equal ts.
-    wall = (Window.partitionBy("component").orderBy("ts", F.col("_cpu").cast("int"), "point_id")
-            .rowsBetween(Window.unboundedPreceding, 0))
-    mem = F.when(~F.col("_cpu"), F.struct(F.col("_m5").alias("m5"), F.col("_m10").alias("m10")))
-    x = x.withColumn("_mem", F.last(mem, ignorenulls=True).over(wall)).where(F.col("_cpu"))
-    up = F.coalesce(F.col("_m5") > 80, F.lit(False)) | F.coalesce(F.col("_mem.m5") > 80, F.lit(False))
-    down = F.coalesce(F.col("_m10") < 30, F.lit(False)) & F.coalesce(F.col("_mem.m10") < 50, F.lit(False))
-    return x.select("point_id", "component", "ts", F.col("_m5").alias("cpu5"), F.col("_m10").alias("cpu10"),
-                    F.col("_mem.m5").alias("mem5"), F.col("_mem.m10").alias("mem10"),
+    x = telemetry.recent_means(pts, "component", "metric_name", "cpu_usage_percent", "ts", "point_id", "value",
+                               (5, 10), bucket_seconds)
+    up = F.coalesce(F.col("own_5") > 80, F.lit(False)) | F.coalesce(F.col("other_5") > 80, F.lit(False))
+    down = F.coalesce(F.col("own_10") < 30, F.lit(False)) & F.coalesce(F.col("other_10") < 50, F.lit(False))
+    return x.select("point_id", "component", "ts", F.col("own_5").alias("cpu5"), F.col("own_10").alias("cpu10"),
+                    F.col("other_5").alias("mem5"), F.col("other_10").alias("mem10"),
                     up.alias("scale_up"), down.alias("scale_down"))
 
 

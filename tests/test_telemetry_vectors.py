@@ -118,3 +118,29 @@ def test_compaction_rules(spark):
     assert set(got) == {3}  # 1 deleted later, 2 delete wins the tie, 4 malformed
     assert got[3]["raw_norm"] == pytest.approx(3.0) and got[3]["embedding"][1] == pytest.approx(1.0)
     assert quarantine.count() == 2
+
+
+def test_recent_means_bucketed_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    pts = []
+    for i in range(300):
+        kind = "cpu" if rng.random() < 0.6 else "mem"
+        pts.append((i, "h1" if i % 5 else "h2", kind, _t(int(rng.integers(0, 30000))), float(rng.integers(0, 100))))
+    pts.append((1000, "h1", "mem", pts[3][3], 42.0))  # same time as a CPU point: counts as earlier
+    df = spark.createDataFrame(pts, "point_id long, component string, metric_name string, ts timestamp, value double")
+    got = {r["point_id"]: r for r in telemetry.recent_means(df, "component", "metric_name", "cpu", "ts", "point_id",
+                                                             "value", (5, 10), bucket_seconds=1200).collect()}
+
+    def mean_last(rows, n):
+        return float(np.mean([r[4] for r in rows[-n:]])) if len(rows) >= n else None
+
+    for p in pts:
+        if p[2] != "cpu":
+            continue
+        same = sorted([q for q in pts if q[1] == p[1] and q[2] == "cpu" and (q[3], q[0]) <= (p[3], p[0])],
+                      key=lambda q: (q[3], q[0]))
+        mem = sorted([q for q in pts if q[1] == p[1] and q[2] == "mem" and q[3] <= p[3]], key=lambda q: (q[3], q[0]))
+        r = got[p[0]]
+        for n in (5, 10):
+            assert r[f"own_{n}"] == (pytest.approx(mean_last(same, n)) if mean_last(same, n) is not None else None)
+            assert r[f"other_{n}"] == (pytest.approx(mean_last(mem, n)) if mean_last(mem, n) is not None else None)
