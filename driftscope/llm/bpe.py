@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Entries that a task remembers before it starts afresh.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 150_000
 #: Latin letters that every rule set here takes as letters and that have no
 #: other composed form; most words are a run of them and a few marks.
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"

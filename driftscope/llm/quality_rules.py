@@ -59,45 +59,52 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
                       F.lit(0)).cast("bigint")
 
 
+def metrics(text: Column) -> Column:
+    """A struct of METRICS; a null text has no words."""
+    whole = F.coalesce(text, F.lit(""))
+    return bound(words_of(whole), lambda w: F.struct(
+        F.size(w).cast("bigint").alias("n_words"),
+        F.length(F.translate(whole, " " + SPACES, "")).cast("bigint").alias("word_chars"),
+        (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        repeated_lines(whole).alias("n_dup_lines"), repeated_words(w).alias("n_repeat_words")))
+
+
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the columns METRICS to every row; a null text has no words."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    length = F.length(whole)
-    both = F.transform(F.array(words_of(whole)), lambda w: F.struct(
-        F.size(w).cast("bigint").alias("n_words"), repeated_words(w).alias("n_repeat_words")))
-    return (docs.withColumn("_w", F.element_at(both, 1))
-            .withColumns({"n_words": F.col("_w.n_words"),
-                          "word_chars": F.length(F.translate(whole, " " + SPACES, "")).cast("bigint"),
-                          "n_symbols": (length - F.length(F.translate(whole, SYMBOLS, ""))).cast("bigint"),
-                          "n_dup_lines": repeated_lines(whole), "n_repeat_words": F.col("_w.n_repeat_words")})
-            .drop("_w"))
+    """Add the columns METRICS to every row, replacing any of these names."""
+    return docs.withColumn("_m", metrics(F.col(text))).withColumns({c: F.col("_m")[c] for c in METRICS}).drop("_m")
 
 
-def failed_base() -> Column:
-    """Too few words, or over a fifth of them repeated in windows."""
-    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+def failed_base(m=F.col) -> Column:
+    """Too few words, or over a fifth of them repeated in windows.
+
+    ``m`` gives a metric by its name: a column, or a field of a struct.
+    """
+    return (m("n_words") < 10) | (100 * m("n_repeat_words") > 20 * m("n_words"))
 
 
 def _vote(accept: Column, reject: Column) -> Column:
     return F.when(reject, -1).when(accept, 1).otherwise(0)
 
 
-def rules() -> dict[str, Column]:
+def rules(m=F.col) -> dict[str, Column]:
     """Votes by rule: 1 accepts, -1 rejects, 0 abstains."""
-    words = F.greatest("n_words", F.lit(1))
-    length, symbols = F.col("word_chars") / words, F.col("n_symbols") / words
-    repeats = F.col("n_repeat_words") / words
+    words = F.greatest(m("n_words"), F.lit(1))
+    length, symbols, repeats = m("word_chars") / words, m("n_symbols") / words, m("n_repeat_words") / words
     return {
-        "enough_words": _vote(F.col("n_words") >= 40, F.col("n_words") < 10),
+        "enough_words": _vote(m("n_words") >= 40, m("n_words") < 10),
         "word_length": _vote(length.between(3, 10), (length < 2) | (length > 20)),
         "few_symbols": _vote(symbols <= 0.02, symbols > 0.1),
-        "symbol_density": _vote(F.col("n_symbols") <= 0.01 * F.col("word_chars"),
-                                F.col("n_symbols") > 0.05 * F.col("word_chars")),
-        "new_lines": _vote(F.col("n_dup_lines") == 0, F.col("n_dup_lines") * 20 > words),
+        "symbol_density": _vote(m("n_symbols") <= 0.01 * m("word_chars"), m("n_symbols") > 0.05 * m("word_chars")),
+        "new_lines": _vote(m("n_dup_lines") == 0, m("n_dup_lines") * 20 > words),
         "new_words": _vote(repeats <= 0.02, repeats > 0.2),
     }
 
 
+def pattern(m=F.col) -> Column:
+    """All votes on a text as one string."""
+    return F.concat_ws(",", *rules(m).values())
+
+
 def estimate(patterns: dict[tuple[int, ...], int], rounds: int = ROUNDS) -> dict[tuple[int, ...], float]:
     """Posterior probability of being good for each pattern of votes.
 
@@ -126,23 +133,30 @@ def estimate(patterns: dict[tuple[int, ...], int], rounds: int = ROUNDS) -> dict
     return good
 
 
-def judge(measured: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def posterior(patterns: DataFrame) -> Column:
+    """Quality by the vote pattern in column ``votes``, estimated from all rows."""
+    counts = {tuple(map(int, r["votes"].split(","))): r["count"] for r in patterns.groupBy("votes").count().collect()}
+    pairs = [x for p, q in estimate(counts).items() for x in (F.lit(",".join(map(str, p))), F.lit(q))]
+    return F.create_map(*(pairs or [F.lit(""), F.lit(1.0)]))
+
+
+def judge(measured: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``quality`` (posterior) and ``kept``.
 
-    ``measured`` has the columns METRICS.  Reliabilities are estimated from
-    all of its rows, or from those of ``source``.  A row is kept if it passes
-    the base rules and is more likely good than bad.
+    ``measured`` has the columns METRICS.  A row is kept if it passes the base
+    rules and is more likely good than bad.
     """
-    votes = F.array(*rules().values())
-    counts = (source or measured).groupBy(votes.alias("votes")).count().collect()
-    posterior = estimate({tuple(r["votes"]): r["count"] for r in counts})
-    pairs = [x for p, q in posterior.items() for x in (F.lit(",".join(map(str, p))), F.lit(q))]
-    found = F.try_element_at(F.create_map(*pairs), F.array_join(votes.cast("array<string>"), ",")) if pairs else F.lit(1.0)
-    return (measured.withColumn("base_failed", failed_base()).withColumn("quality", found)
+    known = posterior(measured.select(pattern().alias("votes")))
+    return (measured.withColumn("base_failed", failed_base()).withColumn("quality", F.try_element_at(known, pattern()))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") > 0.5)))
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows whose text is kept, with the columns of ``docs``."""
-    plain = docs.select(F.col(text).alias("_text"), F.struct(*docs.columns).alias("_row"))
-    return judge(measure(plain, "_text"), measure(docs.select(F.col(text).alias("_text")), "_text")).where("kept").select("_row.*")
+    """The rows whose text is kept, with the columns of ``docs``.
+
+    The texts are measured twice, for the estimates and for the verdicts, and
+    never shuffled.
+    """
+    known = posterior(docs.select(bound(metrics(F.col(text)), lambda x: pattern(x.getField)).alias("votes")))
+    return docs.where(bound(metrics(F.col(text)), lambda x: ~failed_base(x.getField) & (
+        F.try_element_at(known, pattern(x.getField)) > 0.5)))
