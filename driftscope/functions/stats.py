@@ -164,9 +164,22 @@ def upper_regularized_gamma(a: Column, x: Column, iterations: int = 400) -> Colu
     return F.least(F.greatest(q, F.lit(0.0)), F.lit(1.0))
 
 
+def normal_sf(z: Column) -> Column:
+    """Upper tail of the standard normal distribution."""
+    half = upper_regularized_gamma(F.lit(0.5), z * z / 2.0) / 2.0
+    return F.when(z >= 0, half).otherwise(1.0 - half)
+
+
 def chi2_sf(stat: Column, dof: Column) -> Column:
-    """Chi-square upper tail P(X > stat) with ``dof`` degrees of freedom."""
-    return F.when(dof > 0, upper_regularized_gamma(dof / 2.0, stat / 2.0))
+    """Chi-square upper tail P(X > stat) with ``dof`` degrees of freedom.
+
+    The expansions of the gamma function need more steps the larger ``dof``
+    is; beyond 2,000 the cube root of X / dof is normal to six digits
+    (Wilson-Hilferty).
+    """
+    spread = 2.0 / (9.0 * dof)
+    near_normal = normal_sf((F.pow(F.greatest(stat, F.lit(0.0)) / dof, F.lit(1 / 3)) - (1.0 - spread)) / F.sqrt(spread))
+    return F.when(dof > 2000, near_normal).when(dof > 0, upper_regularized_gamma(dof / 2.0, stat / 2.0))
 
 
 def skewness_g1_to_G1(g1: Column, n: Column) -> Column:

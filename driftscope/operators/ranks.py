@@ -3,27 +3,26 @@
 A window partitioned by a whole group sends that group to one task.  Here a
 group is first cut into range buckets (edges from a bounded quantile sketch),
 bucket totals give each bucket's offset, and the running sum is finished by a
-window inside each bucket.  Work per task is then about 1/``buckets`` of the
-largest group, whatever its size.
+window inside each bucket.  The number of buckets follows from the measured
+size of the largest group, so a task's share is bounded whatever that size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-# Groups up to this many rows are ranked with one window per group; larger
-# ones go through range buckets.  The largest group is measured first.
-SINGLE_TASK_GROUP_ROWS = 2_000_000
+# Rows of the largest group for each of its buckets.
+BUCKET_ROWS = 1_000_000
 
 
 def _bucket_edges(df: DataFrame, keys: list[str], order_col: str, buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     return (df.groupBy(*keys)
-            .agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10000).alias("_edges"))
+            .agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(10_000, 20 * buckets)).alias("_edges"))
             .withColumn("_edges", F.array_distinct(F.array_sort("_edges"))))
 
 
@@ -35,58 +34,54 @@ def max_group_rows(df: DataFrame, keys: Sequence[str]) -> int:
     return int(v or 0)
 
 
+def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"_k_{k}"]) for k in keys], F.lit(True))
+
+
 def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, sum_cols: Sequence[str],
-                 buckets: int = DEFAULT_BUCKETS, descending: bool = False,
-                 tie_cols: Sequence[str] = (), single_task_rows: int | None = None) -> DataFrame:
+                 buckets: int | None = None, descending: bool = False, tie_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<c>`` (sum of ``c`` over rows ordered strictly before) and
     ``tot_<c>`` (group total) for every column of ``sum_cols``.
 
     ``df`` must hold one row per (keys, order_col, tie_cols...); collapse
     ties first.  With ``descending`` the order runs from the largest value
-    down (tie columns stay ascending).
-
-    When the largest group has at most ``single_task_rows`` rows (default
-    SINGLE_TASK_GROUP_ROWS) a plain window per group is used; otherwise the
-    bucketed form, so no task ever holds more than a bounded slice.
+    down (tie columns stay ascending).  Rows with a null key form a group, and
+    null values of ``order_col`` come first, or last in descending order.
+    Without ``buckets`` their number follows from the largest group; a group
+    in one bucket needs no edges and no offsets.
     """
-    if single_task_rows is None:
-        single_task_rows = SINGLE_TASK_GROUP_ROWS
     keys = list(keys)
-    if max_group_rows(df, keys) <= single_task_rows:
-        ordered = F.col(order_col).desc() if descending else F.col(order_col).asc()
-        w = (Window.partitionBy(*keys).orderBy(ordered, *[F.col(c).asc() for c in tie_cols])
-             .rowsBetween(Window.unboundedPreceding, -1))
-        wall = Window.partitionBy(*keys)
-        return df.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"cum_{c}") for c in sum_cols],
-                         *[F.sum(c).over(wall).alias(f"tot_{c}") for c in sum_cols])
-    order = F.col(order_col).cast("double")
-    edges = _bucket_edges(df, keys, order_col, buckets)
-    # One row per group (groups x buckets doubles); AQE broadcasts it when
-    # its measured size is small and shuffles it otherwise.
-    x = df.join(edges, keys, "left") if keys else df.withColumn("_k", F.lit(0)).join(
-        edges.withColumn("_k", F.lit(0)), "_k").drop("_k")
-    x = x.withColumn("_bucket", F.size(F.filter(F.coalesce("_edges", F.array().cast("array<double>")),
-                                                 lambda e: e < order))).drop("_edges")
-    if descending:
-        x = x.withColumn("_bucket", -F.col("_bucket"))
-    totals = x.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in sum_cols])
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    wall = Window.partitionBy(*keys)
-    offsets = totals.select(*keys, "_bucket",
-                            *[F.coalesce(F.sum(f"_b_{c}").over(wb), F.lit(0)).alias(f"_off_{c}")
-                              for c in sum_cols],
-                            *[F.sum(f"_b_{c}").over(wall).alias(f"tot_{c}") for c in sum_cols])
-    x = x.join(offsets, keys + ["_bucket"])
+    if buckets is None:
+        buckets = -(-max_group_rows(df, keys) // BUCKET_ROWS)
+    bucket = F.lit(0)
+    if buckets > 1:
+        edges = _bucket_edges(df, keys, order_col, buckets).withColumnsRenamed({k: f"_k_{k}" for k in keys})
+        df = df.join(edges, _same(df, edges, keys), "left").drop(*[f"_k_{k}" for k in keys])
+        order = F.col(order_col).cast("double")
+        bucket = F.when(order.isNull(), 0).otherwise(F.size(F.filter(
+            F.coalesce("_edges", F.array().cast("array<double>")), lambda e: e < order)))
+    x = df.withColumn("_bucket", -bucket if descending else bucket).drop("_edges")
     ordered = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    wi = (Window.partitionBy(*keys, "_bucket").orderBy(ordered, *[F.col(c).asc() for c in tie_cols])
-          .rowsBetween(Window.unboundedPreceding, -1))
-    out = x.select("*", *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(wi), F.lit(0))).alias(f"cum_{c}")
-                          for c in sum_cols])
-    return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
+    inside = Window.partitionBy(*keys, "_bucket")
+    before = (inside.orderBy(ordered, *[F.col(c).asc() for c in tie_cols]).rowsBetween(Window.unboundedPreceding, -1))
+    sums = {c: F.coalesce(F.sum(c).over(before), F.lit(0)) for c in sum_cols}
+    if buckets <= 1:
+        return x.select("*", *[v.alias(f"cum_{c}") for c, v in sums.items()],
+                        *[F.sum(c).over(inside).alias(f"tot_{c}") for c in sum_cols]).drop("_bucket")
+    totals = x.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in sum_cols])
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(k).alias(f"_k_{k}") for k in [*keys, "_bucket"]],
+                            *[F.coalesce(F.sum(f"_b_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+                            *[F.sum(f"_b_{c}").over(group).alias(f"tot_{c}") for c in sum_cols])
+    x = x.select("*", *[v.alias(f"_in_{c}") for c, v in sums.items()])
+    out = x.join(offsets, _same(x, offsets, [*keys, "_bucket"]))
+    return (out.withColumns({f"cum_{c}": F.col(f"_off_{c}") + F.col(f"_in_{c}") for c in sum_cols})
+            .drop("_bucket", *[f"_k_{k}" for k in [*keys, "_bucket"]], *[f"_{p}_{c}" for p in ("off", "in") for c in sum_cols]))
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value_col: str, probs: Sequence[float],
-                    buckets: int = DEFAULT_BUCKETS, weight_col: str | None = None) -> DataFrame:
+                    buckets: int | None = None, weight_col: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     Same definition as ``percentile_cont`` / pandas ``quantile``: for n
@@ -120,7 +115,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value_col: str, prob
 
 
 def quantile_columns(values: DataFrame, keys: Sequence[str], value_col: str,
-                     named: dict[str, float], buckets: int = DEFAULT_BUCKETS,
+                     named: dict[str, float], buckets: int | None = None,
                      weight_col: str | None = None) -> DataFrame:
     """Exact quantiles pivoted to one column per name, e.g. {"q25": .25}."""
     q = exact_quantiles(values, keys, value_col, list(named.values()), buckets, weight_col)
@@ -129,7 +124,7 @@ def quantile_columns(values: DataFrame, keys: Sequence[str], value_col: str,
 
 
 def positions(df: DataFrame, keys: Sequence[str], order_col: str, tie_cols: Sequence[str] = (),
-              buckets: int = DEFAULT_BUCKETS, descending: bool = False) -> DataFrame:
+              buckets: int | None = None, descending: bool = False) -> DataFrame:
     """Add ``pos`` (0-based place in the order within keys) and ``group_size``.
 
     Equivalent to ``row_number() - 1`` over a window partitioned by keys,

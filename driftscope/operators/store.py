@@ -55,7 +55,9 @@ def validate_values(values: DataFrame, definitions: DataFrame) -> DataFrame:
     Rules per definition: null_check(allow_null), range_check(min, max)
     inclusive on numbers only, type_check, pattern_check anchored at the
     start, freshness_check on written_at - event_ts > max_age_seconds.  A
-    name without a definition gets ['unknown_feature'].
+    name without a definition gets ['unknown_feature'].  uniqueness_check
+    concerns whole features, not single values, and passes here; an unknown
+    check type is an error.
     """
     defs = definitions.select(
         "feature_name", "feature_type", "max_age_seconds",
@@ -79,7 +81,8 @@ def validate_values(values: DataFrame, definitions: DataFrame) -> DataFrame:
                        & ~F.regexp_like(F.col("_str"), F.concat(F.lit("^(?:"), r["pattern"], F.lit(")"))))
                  .when(t == "freshness_check", F.col("max_age_seconds").isNotNull()
                        & (age > F.col("max_age_seconds") * 1_000_000))
-                 .otherwise(F.lit(False)))
+                 .when(t == "uniqueness_check", F.lit(False))
+                 .otherwise(F.raise_error(F.concat(F.lit("unknown validation rule: "), F.coalesce(t, F.lit("null")))).cast("boolean")))
         return F.when(fails, t)
 
     viol = F.when(F.col("feature_type").isNull(), F.array(F.lit("unknown_feature"))).otherwise(
@@ -257,10 +260,10 @@ def transform_value(d: FeatureDefinition, number: Column, text: Column,
 
 
 def fill_statistics(values: DataFrame, definitions: list[FeatureDefinition]) -> dict[str, dict[str, float]]:
-    """Mean and median over all stored numeric values of each fill_na feature."""
+    """Mean, median and mode (the smallest of several) over all stored numeric values of each fill_na feature."""
     from driftscope.operators.ranks import quantile_columns
     names = [d.name for d in definitions if (d.transformation or {}).get("type") == "fill_na"
-             and (d.transformation or {}).get("strategy") in ("mean", "median")]
+             and (d.transformation or {}).get("strategy") in ("mean", "median", "mode")]
     if not names:
         return {}
     v = F.try_parse_json("value")
@@ -268,7 +271,9 @@ def fill_statistics(values: DataFrame, definitions: list[FeatureDefinition]) ->
     nums = values.where(F.col("feature_name").isin(*names)).select(
         "feature_name", F.when(kind.isin("integer", "decimal"), F.try_variant_get(v, "$", "double")).alias("x"))
     means = nums.groupBy("feature_name").agg(F.avg("x").alias("mean"))
+    counts = nums.where("x IS NOT NULL").groupBy("feature_name", "x").count()
+    modes = counts.groupBy("feature_name").agg(F.max_by("x", F.struct("count", -F.col("x"))).alias("mode"))
     med = quantile_columns(nums, ["feature_name"], "x", {"median": 0.5})
     # One row per fill_na feature: bounded by the registry.
-    rows = means.join(med, "feature_name", "left").collect()
-    return {r["feature_name"]: {"mean": r["mean"], "median": r["median"]} for r in rows}
+    rows = means.join(med, "feature_name", "left").join(modes, "feature_name", "left").collect()
+    return {r["feature_name"]: {s: r[s] for s in ("mean", "median", "mode")} for r in rows}

@@ -21,18 +21,18 @@ def trailing_window_agg(points: DataFrame, keys: Sequence[str], ts_col: str, val
     """For every point, avg/sum/min/max/count of its series' valid values
     with ts in [ts - window, ts], both ends included; all null when none.
 
-    The series is cut into time buckets; each bucket also receives the
-    previous ``window_seconds`` of points as context, so a long or busy
+    The series is cut into time buckets; a point is also context in every
+    later bucket that ``window_seconds`` reach, so a long or busy
     series is spread over many tasks instead of one partition per series.
     """
     keys = list(keys)
     t = F.unix_micros(F.col(ts_col))
     b = F.floor(t / (bucket_seconds * MICROS))
     base = points.select(*keys, id_col, ts_col, value_col, t.alias("_t"), b.alias("_b"), F.lit(True).alias("_own"))
-    # Context copies: points near the end of a bucket also serve the next one.
-    near_end = (F.col("_t") + window_seconds * MICROS) >= (F.col("_b") + 1) * bucket_seconds * MICROS
-    ctx = base.where(near_end).select(*keys, id_col, ts_col, value_col, "_t", (F.col("_b") + 1).alias("_b"),
-                                      F.lit(False).alias("_own"))
+    reached = F.floor((F.col("_t") + window_seconds * MICROS) / (bucket_seconds * MICROS))
+    ctx = base.where(reached > F.col("_b")).select(
+        *keys, id_col, ts_col, value_col, "_t", F.explode(F.sequence(F.col("_b") + 1, reached)).alias("_b"),
+        F.lit(False).alias("_own"))
     u = base.unionByName(ctx)
     v = F.when(valid_value(F.col(value_col)), F.col(value_col))
     w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-window_seconds * MICROS, 0)

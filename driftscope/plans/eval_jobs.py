@@ -67,7 +67,8 @@ def current_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_ground_truth(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Each prediction with its current actual value: latest feedback, else
-    its own inline value.  With ``table``, upserted by prediction_id."""
+    its own inline value.  With ``table``, known values are written into the rows
+    that it has; their other columns stay as they are."""
     preds = distinct_predictions(spark, root, ["request_id", "model_id", "actual_value"])
     labels = current_labels(spark, root)
     x = preds.join(labels, "request_id", "left")
@@ -78,15 +79,22 @@ def backfill_ground_truth(spark: SparkSession, root: str, table: str | None = No
                    .when(inline.isNotNull(), F.lit("inline")).alias("actual_source"),
                    F.when(F.col("label").isNotNull(), F.col("labeled_at")).alias("labeled_at"))
     if table:
-        sinks.upsert(out, table, ["prediction_id"])
+        logged = sinks.read_versioned(spark, table)
+        known = out.where("actual_value IS NOT NULL").select("prediction_id", "actual_value")
+        if logged is not None:
+            known = known.join(logged.select("prediction_id"), "prediction_id", "left_semi")
+        sinks.upsert(known, table, ["prediction_id"])
     return out
 
 
 def orphaned_feedback(spark: SparkSession, root: str) -> DataFrame:
-    """Count of feedback rows whose request_id matches no prediction."""
-    fb = read_table(spark, root, "feedback").select("request_id")
-    req = read_table(spark, root, "predictions").select("request_id").where(F.col("request_id").isNotNull())
-    return fb.join(req, "request_id", "left_anti").agg(F.count(F.lit(1)).alias("orphaned_feedback"))
+    """Feedback rows in all, and those whose request was never logged."""
+    fb = read_table(spark, root, "feedback").groupBy("request_id").count()
+    req = read_table(spark, root, "predictions").select("request_id", F.lit(True).alias("logged")).where(
+        F.col("request_id").isNotNull()).distinct()
+    return fb.join(req, "request_id", "left").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("feedback_rows"),
+        F.coalesce(F.sum(F.when(F.col("logged").isNull(), F.col("count"))), F.lit(0)).alias("orphaned_rows"))
 
 
 # ------------------------------------------------------------ labelled rows

@@ -171,10 +171,10 @@ def linear_models(spark: SparkSession, root: str, model_dir: str | None = None)
     for r in fits:
         m = r["model"]
         if isinstance(m, Exception):
-            rows.append((r["family"], r["algorithm"], r["num_train"], r["num_test"], None, None, None))
+            rows.append((r["family"], r["algorithm"].removesuffix("_regression"), r["num_train"], r["num_test"], None, None, None))
             continue
         coef = m.coefficients.toArray() if hasattr(m, "coefficients") else m.coefficientMatrix.toArray()[0]
-        rows.append((r["family"], r["algorithm"], r["num_train"], r["num_test"], r.get("test_score"),
+        rows.append((r["family"], r["algorithm"].removesuffix("_regression"), r["num_train"], r["num_test"], r.get("test_score"),
                      float(m.intercept), {n: float(c) for n, c in zip(r["features"], coef)}))
         if model_dir:
             m.write().overwrite().save(f"{model_dir.rstrip('/')}/{r['family']}/{r['algorithm']}")

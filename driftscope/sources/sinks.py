@@ -1,15 +1,18 @@
 """Sinks: versioned tables with keyed upserts, appends and exports.
 
 Plain Parquet has no MERGE, and a job must not overwrite files it is
-reading.  A versioned table is a folder of ``v00001/``, ``v00002/``...
-snapshots; a snapshot counts once Spark has written its ``_SUCCESS``
-marker, so a job stopped mid-write leaves nothing half-visible and a rerun
-simply writes the next snapshot.  Paths may be any Hadoop file system URI.
+reading.  A versioned table is a folder of versions: ``v00001/`` holds all
+rows, ``v00002.added/`` only those that it adds to the version before.  The
+table is the latest full version with all additions after it.  A version
+counts once Spark has written its ``_SUCCESS`` marker, so a job stopped
+mid-write leaves nothing half-visible and a rerun simply writes the next one.
+Paths may be any Hadoop file system URI.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,67 +24,99 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
+ADDED = ".added"
+
+
+def _versions(spark: SparkSession, table: str, committed: bool = True) -> list[tuple[int, str]]:
+    """(number, folder name) of the table's versions, oldest first."""
     fs, p, jvm = _fs(spark, table)
-    if not fs.exists(p):
-        return []
     out = []
-    for st in fs.listStatus(p):
+    for st in fs.listStatus(p) if fs.exists(p) else ():
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
+        number = name.removesuffix(ADDED)[1:]
+        if st.isDirectory() and name.startswith("v") and number.isdigit():
+            if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append((int(number), name))
     return sorted(out)
 
 
-def read_versioned(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest committed snapshot, or None for a new table."""
-    versions = committed_versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table.rstrip('/')}/v{versions[-1]:05d}")
+def _current(spark: SparkSession, table: str) -> list[str]:
+    """Folders that make up the table: a full version and later additions.
 
+    A partitioned version without rows has no files and is left out.
+    """
+    names = [name for _, name in _versions(spark, table)]
+    full = max((i for i, name in enumerate(names) if not name.endswith(ADDED)), default=0)
+    paths = [f"{table.rstrip('/')}/{name}" for name in names[full:]]
+    return [path for path in paths if any(not st.getPath().getName().startswith(("_", ".")) for st in _listed(spark, path))]
 
-def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> str:
-    spark = df.sparkSession
-    fs, p, jvm = _fs(spark, table)
-    n = 0
-    if fs.exists(p):
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                n = max(n, int(name[1:]))
-    target = f"{table.rstrip('/')}/v{n + 1:05d}"
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+
+def _listed(spark: SparkSession, path: str):
+    fs, p, _ = _fs(spark, path)
+    return fs.listStatus(p)
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    return [number for number, _ in _versions(spark, table)]
+
+
+def read_versioned(spark: SparkSession, table: str) -> DataFrame | None:
+    """The table as last committed, or None for a new table."""
+    parts = [spark.read.parquet(path) for path in _current(spark, table)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """Columns by which the table's folders are divided."""
+    out: list[str] = []
+    for path in _current(spark, table)[:1]:
+        fs, p, _ = _fs(spark, path)
+        while found := [st.getPath() for st in fs.listStatus(p) if st.isDirectory() and "=" in st.getPath().getName()]:
+            out.append(found[0].getName().partition("=")[0])
+            p = found[0]
+    return out
+
+
+def write_version(df: DataFrame, table: str, partition_by: Sequence[str] = (), added: bool = False) -> str:
+    """Write the next version: all rows, or with ``added`` only further ones."""
+    number = max((n for n, _ in _versions(df.sparkSession, table, committed=False)), default=0) + 1
+    target = f"{table.rstrip('/')}/v{number:05d}{ADDED if added else ''}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
     return target
 
 
 def upsert(updates: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace or insert rows of ``table`` by ``keys``.
+    """Update rows of ``table`` by ``keys`` and insert those it lacks.
 
-    New snapshot = current rows whose key is absent from ``updates`` plus
-    all ``updates``; running it twice with the same updates gives the same
-    content.  Returns the new snapshot.
+    A matched row takes the columns that ``updates`` has and keeps all others;
+    columns new to the table are added.  ``updates`` has one row for each key.
+    The table keeps its partitioning unless another is given, and running the
+    same updates twice gives the same content.  Returns the new version.
     """
     spark = updates.sparkSession
-    current = read_versioned(spark, table)
-    merged = updates if current is None else current.join(updates.select(*keys), list(keys), "left_anti") \
-        .unionByName(updates, allowMissingColumns=True)
-    target = write_version(merged, table, partition_by)
-    return spark.read.parquet(target)
+    current, merged = read_versioned(spark, table), updates
+    if current is not None:
+        new = updates.select(F.lit(True).alias("_hit"), *[F.col(c).alias(f"_new_{c}") for c in updates.columns])
+        same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(new[f"_new_{k}"]) for k in keys])
+        both = current.join(new, same, "full")
+        types = dict(current.dtypes)
+        merged = both.select(
+            *[F.when(F.col("_hit"), F.col(f"_new_{c}").cast(types[c])).otherwise(F.col(c)).alias(c) if c in updates.columns
+              else F.col(c) for c in current.columns],
+            *[F.col(f"_new_{c}").alias(c) for c in updates.columns if c not in types])
+    return spark.read.parquet(write_version(merged, table, partition_by or partition_columns(spark, table)))
 
 
 def append_new(rows: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append rows whose key the table lacks; a rerun adds nothing."""
+    """Append rows whose key the table lacks; a rerun adds nothing.
+
+    Only the new rows are written; of the table just its keys are read.
+    """
     spark = rows.sparkSession
     current = read_versioned(spark, table)
-    merged = rows if current is None else current.unionByName(
-        rows.join(current.select(*keys), list(keys), "left_anti"), allowMissingColumns=True)
-    target = write_version(merged, table, partition_by)
-    return spark.read.parquet(target)
+    fresh = rows if current is None else rows.join(current.select(*keys), list(keys), "left_anti")
+    write_version(fresh, table, partition_by or partition_columns(spark, table), added=current is not None)
+    return read_versioned(spark, table)
 
 
 def export_json(df: DataFrame, path: str) -> None:
