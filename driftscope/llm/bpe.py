@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -24,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Entries that a task remembers before it starts afresh.
-CACHE_ENTRIES = 150_000
+#: Entries that a worker process remembers before it starts afresh, and the
+#: length from which a piece of text is worked out anew each time.
+CACHE_ENTRIES, LONG_PIECE = 150_000, 100
 #: Latin letters that every rule set here takes as letters and that have no
 #: other composed form; most words are a run of them and a few marks.
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
@@ -42,7 +44,7 @@ def byte_symbols() -> str:
 
 
 class Remembered(dict):
-    """Results of ``function`` by argument; emptied when ``limit`` are held."""
+    """Results of ``function`` by text; emptied when ``limit`` are held."""
 
     def __init__(self, function, limit: int = CACHE_ENTRIES):
         super().__init__()
@@ -50,6 +52,8 @@ class Remembered(dict):
 
     def __missing__(self, key):
         value = self.function(key)
+        if len(key) >= LONG_PIECE:
+            return value
         if len(self) >= self.limit:
             self.clear()
         self[key] = value
@@ -124,14 +128,14 @@ class FragmentEncoder:
                        for t in [token.removesuffix(self.end) if self.end else token] for a, b in zip(t, t[1:])}
         self.symbols = byte_symbols()
         self.simple = re.compile(f"([{LATIN}]+)([.,;:!?]*)").fullmatch
-        self.fragments = Remembered(self._merge_fragment)
+        self.inner = Remembered(partial(self._merge_fragment, ""))
+        self.last = Remembered(partial(self._merge_fragment, self.end))
         self.words = Remembered(self._encode_word)
         self.chunks = Remembered(self._encode_chunk)
 
-    def _merge_fragment(self, fragment: tuple[str, bool]) -> tuple[int, ...]:
-        text, ends_word = fragment
+    def _merge_fragment(self, suffix: str, text: str) -> tuple[int, ...]:
         symbols = [self.ids[c] for c in text[:-1]]
-        symbols.append(self.ids[text[-1] + self.end * ends_word])
+        symbols.append(self.ids[text[-1] + suffix])
         merge_by_rank(symbols, self.merges)
         return tuple(s for s in symbols if s is not None)
 
@@ -142,8 +146,8 @@ class FragmentEncoder:
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         *inner, last = self.fragments_of(word)
-        out = [i for fragment in inner for i in self.fragments[fragment, False]]
-        return (*out, *self.fragments[last, True])
+        out = [i for fragment in inner for i in self.inner[fragment]]
+        return (*out, *self.last[last])
 
     def _encode_plain(self, text: str) -> list[int]:
         text = self.rules.normalizer.normalize_str(text)
@@ -168,6 +172,12 @@ class FragmentEncoder:
         return np.fromiter(chain.from_iterable(map(self.chunks.__getitem__, chunks)), np.int32)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> FragmentEncoder:
+    """The encoder of this worker process; all of its tasks share one."""
+    return FragmentEncoder(vocabulary)
+
+
 def encode_texts(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add column ``ids``: the token ids of the whole text.
 
@@ -177,13 +187,11 @@ def encode_texts(df: DataFrame, vocabulary_path: str, text: str = "text", ids: s
     a column already named ``ids`` is replaced.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
-    held: list[FragmentEncoder] = []
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        if not held:
-            held.append(FragmentEncoder(vocabulary.value))
-        rows = [held[0].encode(t.as_py()) for t in texts]
+        encoder = worker_encoder(vocabulary.value)
+        rows = [encoder.encode(t.as_py()) for t in texts]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,6 +57,12 @@ class TokenCounter:
         return len(parts) - 1 + sum(sum(map(self.counts.__getitem__, self.chunks(part))) for part in parts)
 
 
+@lru_cache(maxsize=1)
+def worker_counter(vocabulary: str) -> TokenCounter:
+    """The counter of this worker process; all of its tasks share one."""
+    return TokenCounter(vocabulary)
+
+
 def count_tokens(df: DataFrame, vocabulary_path: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
     """Add column ``count``: how many tokens the whole text has.
 
@@ -63,12 +70,10 @@ def count_tokens(df: DataFrame, vocabulary_path: str, text: str = "text", count:
     already named ``count`` is replaced.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
-    held: list[TokenCounter] = []
 
     @F.arrow_udf("bigint")
     def counted(texts: pa.Array) -> pa.Array:
-        if not held:
-            held.append(TokenCounter(vocabulary.value))
-        return pa.array([held[0].count(t.as_py()) for t in texts], pa.int64())
+        counter = worker_counter(vocabulary.value)
+        return pa.array([counter.count(t.as_py()) for t in texts], pa.int64())
 
     return df.withColumn(count, counted(F.col(text)))
