@@ -130,7 +130,6 @@ class FragmentEncoder:
         self.simple = re.compile(f"([{LATIN}]+)([.,;:!?]*)").fullmatch
         self.inner = Remembered(partial(self._merge_fragment, ""))
         self.last = Remembered(partial(self._merge_fragment, self.end))
-        self.words = Remembered(self._encode_word)
         self.chunks = Remembered(self._encode_chunk)
 
     def _merge_fragment(self, suffix: str, text: str) -> tuple[int, ...]:
@@ -146,19 +145,21 @@ class FragmentEncoder:
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         *inner, last = self.fragments_of(word)
+        if not inner:
+            return self.last[last]
         out = [i for fragment in inner for i in self.inner[fragment]]
         return (*out, *self.last[last])
 
     def _encode_plain(self, text: str) -> list[int]:
         text = self.rules.normalizer.normalize_str(text)
-        return [i for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(text) for i in self.words[word]]
+        return [i for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(text) for i in self._encode_word(word)]
 
     def _encode_chunk(self, chunk: bytes) -> tuple[int, ...]:
         text = chunk.decode()
         if plain := self.simple(text):
             letters, marks = plain.groups()
             word = letters.lower().encode().decode("latin-1").translate(self.symbols)
-            return self.words[word] + self.words[marks] if marks else self.words[word]
+            return self._encode_word(word) + self._encode_word(marks) if marks else self._encode_word(word)
         if not self.special or "<" not in text:
             return tuple(self._encode_plain(text))
         out: list[int] = []

@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 
 from driftscope.llm.bpe import LATIN, Remembered, byte_symbols, merge_by_rank, merge_table, read_vocabulary
 
+#: Counts that a worker process remembers; each is one small number.
+REMEMBERED_COUNTS = 400_000
 #: White space as the vocabularies' split patterns see it.
 SPACE = "\t-\r \x85\xa0  -     　"
 
@@ -36,8 +38,8 @@ class TokenCounter:
         self.chunks = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
         self.symbols = byte_symbols()
         self.simple = re.compile(f"( ?[{LATIN}]+)([.,;:!?]*)").fullmatch
-        self.words = Remembered(self._count_word)
-        self.counts = Remembered(self._count_chunk)
+        self.words = Remembered(self._count_word, REMEMBERED_COUNTS)
+        self.counts = Remembered(self._count_chunk, REMEMBERED_COUNTS)
 
     def _count_word(self, word: str) -> int:
         return len(word) - merge_by_rank([self.ids[c] for c in word], self.merges)
