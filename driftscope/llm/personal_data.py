@@ -10,7 +10,9 @@ be trusted, and a classifier trained on the outcome decides on every span.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -101,8 +103,12 @@ SPANS = ArrayType(StructType([StructField(n, IntegerType()) for n in ("start", "
 def spans_of(text: str) -> list[dict]:
     """All spans of a text by start and kind; exact matches come once."""
     exact = set(exact_spans(text))
-    covered = sorted((s, e) for s, _, e in exact)
-    loose = {x for x in loose_spans(text) if x not in exact and not any(s < x[2] and x[0] < e for s, e in covered)}
+    loose = {x for x in loose_spans(text) if x not in exact}
+    if loose and exact:
+        starts, ends = zip(*sorted((s, e) for s, _, e in exact))
+        reach = list(accumulate(ends, max))
+        # A span overlaps an exact one if any that begins before its end reaches past its start.
+        loose = {x for x in loose if not (before := bisect_left(starts, x[2])) or reach[before - 1] <= x[0]}
     return [{"start": s, "kind": k, "end": e, "exact": int((s, k, e) in exact),
              "votes": ",".join(map(str, (k, *votes(text, s, k, e, (s, k, e) in exact))))} for s, k, e in sorted(exact | loose)]
 

@@ -8,7 +8,7 @@ hash of any word, so no word is ever cut out as an object of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     back = pow(_BASE, -1, 1 << 64)
     return tuple(np.concatenate([[np.uint64(1)], np.full(size - 1, b, np.uint64)]).cumprod(dtype=np.uint64)
@@ -66,7 +66,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = inside[:-1] & ~inside[1:]
     ends[edges[edges > 0] - 1] = inside[edges[edges > 0] - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
