@@ -100,3 +100,67 @@ def lifecycle(episodes_df: DataFrame, as_of) -> DataFrame:
                     F.when(F.col("resolved_at").isNull(), F.lit("open")).otherwise(F.lit("resolved")).alias("status"),
                     (F.unix_seconds(F.coalesce("resolved_at", as_of)) - F.unix_seconds("fired_at")).cast("long")
                     .alias("open_seconds"))
+
+
+ALERT_KEY = ("rule_id", "component", "opened_at")
+
+
+def meet_alerts(alerts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Each action that takes effect, with the ``opened_at`` of its alert.
+
+    An acknowledgement or resolution meets the alert of its rule and component
+    that is open at ``acted_at``; after a resolution nothing more does.
+    """
+    spans = alerts.select(*ALERT_KEY, F.col("resolved_at").alias("_end"))
+    met = actions.where(F.col("action").isin("acknowledge", "resolve")).join(spans, ["rule_id", "component"]).where(
+        (F.col("opened_at") <= F.col("acted_at")) & (F.col("_end").isNull() | (F.col("acted_at") < F.col("_end"))))
+    order = F.struct("acted_at", "action_id")
+    # The actions of people on one alert are few.
+    first = F.min(F.when(F.col("action") == "resolve", order)).over(Window.partitionBy(*ALERT_KEY))
+    return met.withColumn("_first", first).where(F.col("_first").isNull() | (order <= F.col("_first"))).drop("_end", "_first")
+
+
+def apply_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Alerts with the latest acknowledgement and any manual resolution."""
+    met = meet_alerts(alerts, actions)
+    latest = F.max_by(F.struct("acted_at", "acted_by"), F.when(F.col("action") == "acknowledge", F.struct("acted_at", "action_id")))
+    done = met.groupBy(*ALERT_KEY).agg(latest.alias("_ack"), F.max(
+        F.when(F.col("action") == "resolve", F.col("acted_at"))).alias("_done"))
+    out = alerts.drop("status").join(done, list(ALERT_KEY), "left").withColumns({
+        "acknowledged_at": F.col("_ack.acted_at"), "acknowledged_by": F.col("_ack.acted_by"),
+        "resolved_at": F.coalesce("_done", "resolved_at"), "resolved_manually": F.col("_done").isNotNull()})
+    status = (F.when(F.col("resolved_at").isNotNull(), "resolved").when(F.col("acknowledged_at").isNotNull(), "acknowledged")
+              .otherwise("open"))
+    return out.withColumn("status", status).drop("_ack", "_done")
+
+
+def health_episodes(points: DataFrame, silent_seconds: int = 300, limit: float = 90.0) -> DataFrame:
+    """(component, opened_at, status, resolved_at) of unhealthy or silent hosts.
+
+    A host's status is taken at every whole minute from its first point to the
+    last minute of the table: no_data if nothing came for ``silent_seconds``,
+    warning if the latest CPU or memory use is above ``limit``.  Minutes with
+    the same status form one episode; it has no end if it lasts to the end.
+    """
+    minute = 60 * MICROS
+    t = F.unix_micros("ts")
+    end = points.agg(F.max(F.floor(t / minute) * minute)).first()[0] or 0
+    latest = {c: F.max_by(F.when(F.col("metric_name") == m, F.col("value")), F.when(F.col("metric_name") == m, F.struct("ts", "point_id")))
+              for c, m in (("_cpu", "cpu_usage_percent"), ("_memory", "memory_usage_percent"))}
+    x = points.where(valid_value(F.col("value"))).groupBy("component", (F.ceil(t / minute) * minute).alias("_from")).agg(
+        F.max(t).alias("_seen"), *[v.alias(c) for c, v in latest.items()]).where(F.col("_from") <= end)
+    # One row for each minute with points: a host's rows are bounded by its time span.
+    w = Window.partitionBy("component").orderBy("_from")
+    x = x.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in latest})
+    x = x.withColumn("_to", F.coalesce(F.lead("_from").over(w), F.lit(end + minute)))
+    silent = F.least(F.col("_to"), F.floor((F.col("_seen") + silent_seconds * MICROS) / minute) * minute + minute)
+    busy = F.coalesce(F.greatest("_cpu", "_memory") > limit, F.lit(False))
+    parts = F.array(F.struct(F.col("_from").alias("a"), silent.alias("b"), F.when(busy, "warning").otherwise("healthy").alias("status")),
+                    F.struct(silent.alias("a"), F.col("_to").alias("b"), F.lit("no_data").alias("status")))
+    x = x.select("component", F.inline(F.filter(parts, lambda p: p["a"] < p["b"])))
+    w = Window.partitionBy("component").orderBy("a")
+    x = x.withColumn("_new", (~F.col("status").eqNullSafe(F.lag("status").over(w))).cast("int"))
+    x = x.withColumn("_run", F.sum("_new").over(w)).where("status <> 'healthy'")
+    runs = x.groupBy("component", "_run", "status").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+    return runs.select("component", F.timestamp_micros("a").alias("opened_at"), "status",
+                       F.when(F.col("b") <= end, F.timestamp_micros("b")).alias("resolved_at"))

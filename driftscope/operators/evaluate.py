@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftscope.operators.ranks import running_sums
@@ -107,6 +107,31 @@ def roc_auc_average_precision(df: DataFrame, by: Sequence[str], label: str = "la
                       F.when(F.col("positives") > 0, F.col("_ap")).alias("average_precision"))
 
 
+def one_vs_rest_auc(rows: DataFrame, by: Sequence[str], label: str = "label", scores: str = "scores") -> DataFrame:
+    """(by..., roc_auc): each actual class against the rest, weighted by its rows.
+
+    ``scores`` is an array of (name, score) with every class at most once; a
+    class that it lacks scores 0.  Ties count half.  Null with one class only.
+    """
+    from driftscope.session import materialize
+    by = list(by)
+    sizes = rows.groupBy(*by, F.col(label).alias("name")).agg(F.count(F.lit(1)).alias("_in"))
+    sizes = materialize(sizes.withColumn("_out", F.sum("_in").over(Window.partitionBy(*by)) - F.col("_in")))
+    same = F.col("e.name") == F.col(label)
+    given = (rows.select(*by, label, F.explode(scores).alias("e"))
+             .groupBy(*by, F.col("e.name").alias("name"), F.col("e.score").alias("score"))
+             .agg(F.count_if(same).alias("pos"), F.count_if(~same).alias("neg")).join(sizes.select(*by, "name"), [*by, "name"], "left_semi"))
+    given = materialize(given)
+    absent = sizes.join(given.groupBy(*by, "name").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n")), [*by, "name"], "left").select(
+        *by, "name", F.lit(0.0).alias("score"), (F.col("_in") - F.coalesce("_p", F.lit(0))).alias("pos"),
+        (F.col("_out") - F.coalesce("_n", F.lit(0))).alias("neg"))
+    counts = given.unionByName(absent).groupBy(*by, "name", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    sums = running_sums(materialize(counts), [*by, "name"], "score", ["pos", "neg"])
+    auc = sums.groupBy(*by, "name").agg(F.first("tot_pos").alias("_n"), F.try_divide(
+        F.sum(F.col("pos") * (F.col("cum_neg") + 0.5 * F.col("neg"))), F.first("tot_pos") * F.first("tot_neg")).alias("_auc"))
+    return auc.groupBy(*by).agg((F.sum(F.col("_auc") * F.col("_n")) / F.sum("_n")).alias("roc_auc"))
+
+
 def regression_metrics(df: DataFrame, by: Sequence[str], label: str = "label",
                        prediction: str = "prediction") -> DataFrame:
     """MSE, RMSE, MAE, R squared, MAPE and explained variance per group."""

@@ -91,6 +91,24 @@ def validate_values(values: DataFrame, definitions: DataFrame) -> DataFrame:
             .drop("_rules", "_kind", "_num", "_str", "feature_type", "max_age_seconds"))
 
 
+def value_sharing(values: DataFrame) -> DataFrame:
+    """Per feature: how many values different entities share, and how many do.
+
+    Values compare as stored text; nulls and NaN are left out.
+    """
+    from driftscope.plans.frames import broadcast_small
+    from driftscope.session import materialize
+    stored = materialize(values.where(F.col("value").isNotNull() & ~F.trim("value").isin("null", "NaN"))
+                         .select("feature_name", "value", "entity_id").distinct())
+    owners = materialize(stored.groupBy("feature_name", "value").agg((F.count("*") > 1).alias("_shared")))
+    shared = broadcast_small(owners.where("_shared"))
+    entities = stored.join(shared, ["feature_name", "value"], "left").groupBy("feature_name", "entity_id").agg(
+        F.coalesce(F.bool_or("_shared"), F.lit(False)).alias("_shares"))
+    return (entities.groupBy("feature_name").agg(F.count("*").alias("entities"), F.count_if("_shares").alias("entities_sharing"))
+            .join(owners.groupBy("feature_name").agg(F.count("*").alias("distinct_values"), F.count_if("_shared").alias("shared_values")),
+                  "feature_name"))
+
+
 # ---------------------------------------------------------------- lookups
 
 ORDER = ("event_ts", "written_at", "value_id")

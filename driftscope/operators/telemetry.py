@@ -37,10 +37,27 @@ def trailing_window_agg(points: DataFrame, keys: Sequence[str], ts_col: str, val
     v = F.when(valid_value(F.col(value_col)), F.col(value_col))
     w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-window_seconds * MICROS, 0)
     out = u.select(*keys, id_col, ts_col, "_own", F.avg(v).over(w).alias("avg"), F.sum(v).over(w).alias("sum"),
-                   F.min(v).over(w).alias("min"), F.max(v).over(w).alias("max"), F.count(v).over(w).alias("_n"))
+                   F.min(v).over(w).alias("min"), F.max(v).over(w).alias("max"), F.count(v).over(w).alias("_n"),
+                   F.stddev_pop(v).over(w).alias("std"), F.col(value_col).alias("_value"))
     out = out.where("_own")
-    return out.select(*keys, id_col, ts_col, "avg", "sum", "min", "max",
-                      F.when(F.col("_n") > 0, F.col("_n")).alias("count"))
+    return out.select(*keys, id_col, ts_col, "avg", "sum", "min", "max", F.when(F.col("_n") > 0, F.col("_n")).alias("count"),
+                      "std", F.col("_value").alias(value_col))
+
+
+def high_outliers(points: DataFrame, keys: Sequence[str], ts_col: str, value_col: str, id_col: str,
+                  window_seconds: int = 3600, sigmas: float = 3.0, min_points: int = 11) -> DataFrame:
+    """Points above mean + ``sigmas`` standard deviations of their trailing window.
+
+    Adds ``threshold`` and ``severity``: high from one deviation further up,
+    else medium.  Windows with fewer than ``min_points`` valid values, or with
+    equal values only, have no outliers.
+    """
+    x = trailing_window_agg(points.where(valid_value(F.col(value_col))), keys, ts_col, value_col, window_seconds, id_col)
+    x = x.where((F.col("count") >= min_points) & (F.col("min") < F.col("max")))
+    above = lambda n: F.col("avg") + n * F.col("std")
+    return x.where(F.col(value_col) > above(sigmas)).select(
+        *keys, id_col, ts_col, value_col, above(sigmas).alias("threshold"),
+        F.when(F.col(value_col) > above(sigmas + 1), "high").otherwise("medium").alias("severity"))
 
 
 def counter_increase(points: DataFrame, keys: Sequence[str], ts_col: str, value_col: str,

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftscope.functions.payload import json_number, nan_to_null, probability_of
 from driftscope.operators import drift
-from driftscope.plans.frames import (DEFAULT_AS_OF, LOG_SPLIT, broadcast_small, drift_sample_counts, registry, ts)
+from driftscope.operators.ranks import positions
+from driftscope.plans.eval_jobs import backfill_ground_truth
+from driftscope.plans.frames import (DEFAULT_AS_OF, LOG_SPLIT, broadcast_small, distinct_predictions,
+                                     drift_sample_counts, registry, ts)
+from driftscope.session import materialize
 
 BY = ["model_id"]
 
@@ -204,10 +209,55 @@ def daily_drift_trends(spark: SparkSession, root: str, first_as_of: str = "2026-
     All daily checks run in one job: the 24-hour windows are a grouping
     column, so the log is read and the baseline binned once for all days.
     """
-    return daily_reports_and_alerts(spark, root, first_as_of, last_as_of)
+    rep = daily_reports(spark, root, first_as_of, last_as_of)
+    daily = rep.groupBy((F.to_date("end_time") - F.expr("INTERVAL 1 DAY")).alias("day")).agg(
+        F.count(F.lit(1)).alias("reports"), F.count_if("drift_detected").alias("drifted_reports"),
+        F.avg("overall_drift_score").alias("mean_drift_score"), F.count_if("drift_detected").alias("alerts"),
+        F.count_distinct("model_id").alias("distinct_models"))
+    return daily.select(F.col("day").cast("date").alias("day"), "reports", "drifted_reports",
+                        (F.col("drifted_reports") / F.col("reports")).alias("drift_rate"), "mean_drift_score",
+                        "alerts", "distinct_models")
+
+
+def drift_report_history(spark: SparkSession, root: str, first_as_of: str = "2026-03-02 00:00:00",
+                         last_as_of: str = "2026-03-29 00:00:00", model_id: int | None = None,
+                         drift_detected: bool | None = None, skip: int = 0, limit: int | None = None) -> DataFrame:
+    """Reports of all daily drift checks, newest first, with their total count."""
+    rep = daily_reports(spark, root, first_as_of, last_as_of)
+    if model_id is not None:
+        rep = rep.where(F.col("model_id") == model_id)
+    if drift_detected is not None:
+        rep = rep.where(F.col("drift_detected") == drift_detected)
+    placed = positions(materialize(rep.withColumn("_all", F.lit(1))), ["_all"], "end_time", ["model_id"], descending=True)
+    listed = placed.where(F.col("pos") >= skip) if limit is None else placed.where(F.col("pos").between(skip, skip + limit - 1))
+    return listed.select((F.col("pos") + 1).alias("position"), "model_id", "end_time", "num_comparison", "features_drifted",
+                         "overall_drift_score", "drift_detected", "drifted_features", F.col("group_size").alias("total_count"))
+
 
+def output_and_concept_drift(spark: SparkSession, root: str, start: str = LOG_SPLIT) -> DataFrame:
+    """Drift of scores and of absolute errors for every active model.
 
-def daily_reports_and_alerts(spark: SparkSession, root: str, first_as_of: str, last_as_of: str) -> DataFrame:
+    The rows before ``start`` are compared with the rest by the KS test.
+    """
+    models = broadcast_small(registry(spark, root).where("status = 'active'").select("model_id", "task"))
+    preds = distinct_predictions(spark, root, ["model_id", "prediction_time", "prediction", "prediction_probability"]).join(models, "model_id")
+    score = F.when(F.col("task") == "classification", probability_of("prediction_probability", "1")).otherwise(json_number("prediction"))
+    x = preds.select("prediction_id", "model_id", score.alias("score"), F.when(
+        F.col("prediction_time") < ts(start), drift.REF).otherwise(drift.CUR).alias("side"))
+    actual = backfill_ground_truth(spark, root).where("actual_value IS NOT NULL").select("prediction_id", "actual_value")
+    x = x.join(actual, "prediction_id", "left")
+    kinds = {"prediction_drift": F.col("score"), "concept_drift": F.abs(F.col("actual_value") - F.col("score"))}
+    cells = x.select("model_id", "side", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("feature_name"), nan_to_null(v).alias("vnum")) for k, v in kinds.items()])))
+    cells = cells.select("*", F.lit("numeric").alias("kind"), F.lit(None).cast("string").alias("vstr"))
+    grid = models.select("model_id", F.explode(F.array(*map(F.lit, kinds))).alias("feature_name"), F.lit("numeric").alias("kind"))
+    found = drift.ks_test(materialize(drift.value_counts(cells, BY)), BY, grid)
+    return found.select("model_id", F.col("feature_name").alias("drift_type"), "reference_size", "comparison_size", "statistic",
+                        "p_value", "is_drift", "severity")
+
+
+def daily_reports(spark: SparkSession, root: str, first_as_of: str, last_as_of: str) -> DataFrame:
+    """One drift report per model and day, as the scheduled check writes them."""
     from driftscope.plans.frames import chosen_baselines, distinct_predictions, payload_cells, feature_grid
     chosen = broadcast_small(chosen_baselines(spark, root))
     models = registry(spark, root).join(chosen.select("model_id"), "model_id", "left_semi")
@@ -231,7 +281,6 @@ def daily_reports_and_alerts(spark: SparkSession, root: str, first_as_of: str, l
     cur_cells = payload_cells(cur, models, ["model_id", "as_of", "side", "row_id"]).where(
         F.col("as_of").between(first, last))
     by = ["model_id", "as_of"]
-    from driftscope.session import materialize
     # Baseline value counts are computed once per model; the compact counts
     # (one row per distinct value) are paired with each eligible day.
     ref_counts = materialize(drift.value_counts(ref_cells, ["model_id"]))
@@ -248,12 +297,10 @@ def daily_reports_and_alerts(spark: SparkSession, root: str, first_as_of: str, l
     grid = feature_grid(models).join(eligible.select(*by), "model_id")
     results = drift.routed_tests(counts, by, grid)
     per_feature = results.groupBy(*by, "feature_name").agg(F.bool_or("is_drift").alias("_d"))
-    rep = per_feature.groupBy(*by).agg(F.count(F.lit(1)).alias("_t"), F.count_if("_d").alias("_dr"))
-    rep = rep.withColumn("score", F.col("_dr") / F.col("_t")).withColumn("drifted", F.col("_dr") > 0)
-    daily = rep.groupBy((F.to_date("as_of") - F.expr("INTERVAL 1 DAY")).alias("day")).agg(
-        F.count(F.lit(1)).alias("reports"), F.count_if("drifted").alias("drifted_reports"),
-        F.avg("score").alias("mean_drift_score"), F.count_if("drifted").alias("alerts"),
-        F.count_distinct("model_id").alias("distinct_models"))
-    return daily.select(F.col("day").cast("date").alias("day"), "reports", "drifted_reports",
-                        (F.col("drifted_reports") / F.col("reports")).alias("drift_rate"), "mean_drift_score",
-                        "alerts", "distinct_models")
+    rep = per_feature.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_t"), F.count_if("_d").cast("int").alias("features_drifted"),
+        F.array_sort(F.collect_list(F.when(F.col("_d"), F.col("feature_name")))).alias("drifted_features"))
+    return rep.join(eligible.select(*by, "num_comparison"), by).select(
+        "model_id", F.col("as_of").alias("end_time"), "num_comparison", "features_drifted",
+        (F.col("features_drifted") / F.col("_t")).alias("overall_drift_score"),
+        (F.col("features_drifted") > 0).alias("drift_detected"), "drifted_features")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftscope.functions.payload import (CATEGORICAL_FEATURES, json_number, max_probability, parse_payload,
-                                          probability_of, variant_text)
+                                          probability_of, variant_number, variant_text)
 from driftscope.operators import evaluate as ev
 from driftscope.plans.frames import broadcast_small, distinct_predictions, registry
+from driftscope.session import materialize
 from driftscope.sources import sinks
 from driftscope.sources.tables import read_table
 
@@ -135,6 +136,29 @@ def roc_auc_average_precision(spark: SparkSession, root: str) -> DataFrame:
     return ev.roc_auc_average_precision(rows, ["model_id"], "label", "probability_1")
 
 
+def multiclass_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, weighted metrics and one-vs-rest AUC of the routing models.
+
+    Class names compare without case and surrounding white space; the class
+    with the highest score is the predicted one, ties by name.
+    """
+    def plain(name: Column) -> Column:
+        return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+
+    cases = read_table(spark, root, "routed_cases").where("actual_class IS NOT NULL").dropDuplicates(["case_id"])
+    given = F.transform(F.map_entries(parse_payload("class_scores")), lambda e: F.struct(
+        plain(e["key"]).alias("name"), F.coalesce(variant_number(e["value"]), F.lit(0.0)).alias("score")))
+    rows = cases.select("model_name", plain(F.col("actual_class")).alias("label"), given.alias("given")).where(F.size("given") > 0)
+    scores = F.transform(F.array_distinct("given.name"), lambda n: F.struct(n.alias("name"), F.array_max(
+        F.transform(F.filter("given", lambda e: e["name"] == n), lambda e: e["score"])).alias("score")))
+    best = F.array_min(F.transform("scores", lambda e: F.struct((-e["score"]).alias("s"), e["name"].alias("name"))))["name"]
+    rows = materialize(rows.select("model_name", "label", scores.alias("scores")).withColumn("prediction", best))
+    found = ev.classification_metrics(ev.confusion_counts(rows, ["model_name"]), ["model_name"], "")
+    classes = rows.groupBy("model_name").agg(F.count_distinct("label").alias("classes"))
+    return found.join(classes, "model_name").join(ev.one_vs_rest_auc(rows, ["model_name"]), "model_name").select(
+        "model_name", "rows", "classes", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "roc_auc")
+
+
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Error metrics of every regression model."""
     return ev.regression_metrics(labelled_rows(spark, root, "regression"), ["model_id"])
@@ -185,7 +209,6 @@ def model_performance_daily(spark: SparkSession, root: str, table: str | None =
         F.count_if(F.col("label").isNotNull() & F.col("prediction").isNotNull()).alias("num_actual_values"),
         F.avg(F.when(F.col("response_time_ms") > 0, F.col("response_time_ms"))).alias("avg_response_time_ms"))
     day = day.where(F.col("num_actual_values") >= min_labelled)
-    from driftscope.session import materialize
     day = materialize(day)
     lab = materialize(x.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
                       .join(day.select(*by), by, "left_semi"))

@@ -23,6 +23,16 @@ def _definitions(spark: SparkSession, root: str) -> DataFrame:
     return broadcast_small(read_table(spark, root, "feature_definitions"))
 
 
+def feature_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether different entities share a value, for every registered feature."""
+    names = _definitions(spark, root).select("feature_name")
+    found = store.value_sharing(_values(spark, root).join(names, "feature_name", "left_semi"))
+    counts = ("entities", "distinct_values", "shared_values", "entities_sharing")
+    return names.join(found, "feature_name", "left").select(
+        "feature_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+        (F.coalesce("shared_values", F.lit(0)) == 0).alias("is_unique"))
+
+
 def feature_ingest_validated(spark: SparkSession, root: str, history_table: str | None = None) -> DataFrame:
     """Every distinct feature write with its rule violations; with
     ``history_table`` all rows, valid or not, are appended there."""

@@ -9,6 +9,7 @@ from driftscope.functions.payload import nan_to_null, json_number, max_probabili
 from driftscope.operators import alerts, telemetry
 from driftscope.operators.telemetry import valid_value
 from driftscope.plans.frames import DEFAULT_AS_OF, broadcast_small, distinct_predictions, registry, ts
+from driftscope.session import materialize
 from driftscope.sources import sinks
 from driftscope.sources.tables import read_table
 
@@ -118,6 +119,41 @@ def alert_lifecycle(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return out
 
 
+def alert_actions_applied(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                          alerts_table: str | None = None, idle_actions_table: str | None = None) -> DataFrame:
+    """Metric alerts after people's acknowledgements and resolutions.
+
+    With ``alerts_table`` the alerts are updated there; with
+    ``idle_actions_table`` the actions that met no open alert are kept there.
+    """
+    raised = materialize(alert_lifecycle(spark, root, as_of))
+    actions = read_table(spark, root, "alert_actions").where(F.col("acted_at") <= ts(as_of))
+    out = alerts.apply_actions(raised, actions).select(
+        *alerts.ALERT_KEY, "severity", "status", "acknowledged_at", "acknowledged_by", "resolved_at", "resolved_manually")
+    if alerts_table:
+        sinks.upsert(out, alerts_table, list(alerts.ALERT_KEY))
+    if idle_actions_table:
+        sinks.upsert(actions.join(alerts.meet_alerts(raised, actions), "action_id", "left_anti"), idle_actions_table, ["action_id"])
+    return out
+
+
+def system_health_alerts(spark: SparkSession, root: str, alerts_table: str | None = None) -> DataFrame:
+    """One alert for every stretch in which a host was unhealthy or silent."""
+    out = alerts.health_episodes(_metrics(spark, root)).select(
+        "component", "opened_at", "status", "resolved_at", F.lit("system_health").alias("alert_type"),
+        F.lit("medium").alias("severity"), F.concat(F.lit("System Alert: "), "component").alias("title"))
+    if alerts_table:
+        sinks.upsert(out, alerts_table, ["component", "opened_at"])
+    return out
+
+
+def metric_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Metric points far above the last hour of their series."""
+    points = _metrics(spark, root).select("point_id", "component", "metric_name", "ts", "value")
+    return telemetry.high_outliers(points, ["component", "metric_name"], "ts", "value", "point_id").select(
+        "point_id", "component", "metric_name", "ts", "value", "threshold", "severity")
+
+
 # --------------------------------------------------------- prediction logs
 
 def prediction_summary(spark: SparkSession, root: str, as_of: str = SUMMARY_AS_OF, minutes: int = 60) -> DataFrame:
