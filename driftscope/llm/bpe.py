@@ -18,6 +18,7 @@ import re
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from operator import concat
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from tokenizers import Tokenizer
 #: Entries that a worker process remembers before it starts afresh, and the
 #: length from which a piece of text is worked out anew each time.
 CACHE_ENTRIES, LONG_PIECE = 150_000, 100
+#: Fragments up to this length are merged without a heap.
+FEW_SYMBOLS = 24
 #: Latin letters that every rule set here takes as letters and that have no
 #: other composed form; most words are a run of them and a few marks.
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
@@ -113,6 +116,23 @@ def merge_by_rank(symbols: list, merges: dict) -> int:
     return merged
 
 
+def merge_short(symbols: list, merges: dict) -> None:
+    """Merge neighbours in place, lowest rank first; absorbed symbols go.
+
+    Looks at all pairs before each merge: the quickest way for a few symbols.
+    """
+    none = (len(merges), -1)
+    found = [merges.get(pair, none) for pair in zip(symbols, symbols[1:])]
+    while found and (best := min(found)) is not none:
+        i = found.index(best)
+        symbols[i:i + 2] = [best[1]]
+        del found[i]
+        if i:
+            found[i - 1] = merges.get((symbols[i - 1], best[1]), none)
+        if i < len(found):
+            found[i] = merges.get((best[1], symbols[i + 1]), none)
+
+
 class FragmentEncoder:
     """Encodes texts with one lower-casing vocabulary, fragment by fragment."""
 
@@ -135,6 +155,9 @@ class FragmentEncoder:
     def _merge_fragment(self, suffix: str, text: str) -> tuple[int, ...]:
         symbols = [self.ids[c] for c in text[:-1]]
         symbols.append(self.ids[text[-1] + suffix])
+        if len(symbols) <= FEW_SYMBOLS:
+            merge_short(symbols, self.merges)
+            return tuple(symbols)
         merge_by_rank(symbols, self.merges)
         return tuple(s for s in symbols if s is not None)
 
@@ -144,9 +167,9 @@ class FragmentEncoder:
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
+        if self.joined.issuperset(map(concat, word, word[1:])):
+            return self.last[word]
         *inner, last = self.fragments_of(word)
-        if not inner:
-            return self.last[last]
         out = [i for fragment in inner for i in self.inner[fragment]]
         return (*out, *self.last[last])
 
@@ -158,7 +181,9 @@ class FragmentEncoder:
         text = chunk.decode()
         if plain := self.simple(text):
             letters, marks = plain.groups()
-            word = letters.lower().encode().decode("latin-1").translate(self.symbols)
+            word = letters.lower()
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(self.symbols)
             return self._encode_word(word) + self._encode_word(marks) if marks else self._encode_word(word)
         if not self.special or "<" not in text:
             return tuple(self._encode_plain(text))
