@@ -5,6 +5,7 @@ import statistics
 import pytest
 
 from driftscope.operators import alerts, evaluate, store, telemetry
+from driftscope.plans import drift_jobs
 
 START = dt.datetime(2026, 3, 1)
 POINTS = "point_id long, component string, metric_name string, ts timestamp, value double"
@@ -94,3 +95,12 @@ def test_value_sharing_counts_values_and_entities(spark):
     f, g = got["f"], got["g"]
     assert (f.entities, f.distinct_values, f.shared_values, f.entities_sharing) == (3, 3, 1, 2)
     assert (g.entities, g.distinct_values, g.shared_values, g.entities_sharing) == (1, 1, 0, 0)
+
+
+def test_report_history_holds_the_single_check(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    columns = ["model_id", "num_comparison", "features_drifted", "overall_drift_score", "drift_detected", "drifted_features"]
+    single = drift_jobs.drift_check_all_models(spark, folder).select(columns).collect()
+    listed = drift_jobs.drift_report_history(spark, folder, first_as_of="2026-03-28 00:00:00").collect()
+    assert [r.position for r in sorted(listed)] == list(range(1, len(listed) + 1))
+    assert single and sorted(tuple(r[c] for c in columns) for r in listed if r.end_time == dt.datetime(2026, 3, 29)) == sorted(map(tuple, single))
