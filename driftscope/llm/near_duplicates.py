@@ -6,9 +6,10 @@ arrival falls on a random slot, and each slot keeps the earliest.  Once all
 slots are taken, later arrivals cannot matter and the sequence stops.  Two
 texts agree on a slot as often as their probability Jaccard similarity says.
 
-Groups of slots form bands.  Texts that share a band are compared with one of
-its texts by their whole sets of sequences, and links of at least the asked
-similarity are followed to groups.  Exact copies count as one text throughout.
+Groups of slots form bands.  Texts that share a band are compared by their
+whole sets of sequences, unless other links join them already, and links of at
+least the asked similarity are followed to groups.  Exact copies count as one
+text throughout.
 """
 
 from __future__ import annotations
@@ -92,19 +93,45 @@ def text_shingles(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
 
 
+def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): digests of those ``pairs`` (t_a, t_b) that are similar enough."""
+    a, b = (sets.select(*[F.col(c).alias(f"{c}_{side}") for c in sets.columns]) for side in "ab")
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    return (pairs.join(b, "t_b").join(a, "t_a")
+            .where(shared >= similarity * (F.size("words_a") + F.size("words_b") - shared))
+            .select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")))
+
+
+def parted_pairs(members: DataFrame) -> DataFrame:
+    """(t_a, t_b): texts that share a band but not yet a component.
+
+    ``members`` has (band, t, root).  Components are paired before their texts,
+    so a large component is never paired with itself.
+    """
+    roots = members.select("band", "root").distinct()
+    a, b = (roots.select("band", F.col("root").alias(f"root_{side}")) for side in "ab")
+    parted = materialize(a.join(b, "band").where("root_a < root_b"))
+    a, b = (members.select("band", F.col("root").alias(f"root_{side}"), F.col("t").alias(f"m_{side}")) for side in "ab")
+    return (a.join(broadcast_small(parted), ["band", "root_a"]).join(b, ["band", "root_b"])
+            .select(F.least("m_a", "m_b").alias("t_a"), F.greatest("m_a", "m_b").alias("t_b")))
+
+
 def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(node, component): digests of the texts that have a near duplicate.
 
     ``texts`` has (digest, text), where equal digests mean equal texts.  Bands
     are matched by a short hash of the digest; a clash of two such hashes only
-    adds a comparison.  In each band every text is compared with the first
-    one by each of several orders, so no band is expanded into all its pairs.
+    adds a comparison.  In each band every text is first compared with the
+    first one by each of several orders, which joins most near duplicates.
+    Texts of a band that are still in different components are then compared
+    with each other, so any two texts that share a band are either compared or
+    known to belong together.
     """
     short = F.xxhash64("digest")
     bands = materialize(texts.select(short.alias("t"), F.explode(text_bands("text")).alias("band")).distinct())
-    leads = bands.groupBy("band").agg(*[F.min(F.col("t").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)).alias(f"lead{i}")
-                                        for i, o in enumerate(ORDERS)])
-    leads = materialize(leads.where("lead0 <> lead1").select("band", F.array_distinct(
+    leads = bands.groupBy("band").agg(F.count("*").alias("size"), *[
+        F.min(F.col("t").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)).alias(f"lead{i}") for i, o in enumerate(ORDERS)])
+    leads = materialize(leads.where("size > 1").select("band", "size", F.array_distinct(
         F.array(*[f"lead{i}" for i in range(len(ORDERS))])).alias("leads")))
     pairs = materialize(bands.join(broadcast_small(leads), "band").select("t", F.explode("leads").alias("lead"))
                         .where("t <> lead").select(F.least("t", "lead").alias("t_a"), F.greatest("t", "lead").alias("t_b"))
@@ -112,12 +139,17 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     wanted = materialize(pairs.select(F.explode(F.array("t_a", "t_b")).alias("t")).distinct())
     sets = materialize(texts.withColumn("t", short).join(broadcast_small(wanted), "t", "left_semi")
                        .select("t", "digest", text_shingles("text").alias("words")).dropDuplicates(["digest"]))
-    a, b = (sets.select(*[F.col(c).alias(f"{c}_{side}") for c in sets.columns]) for side in "ab")
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    links = (pairs.join(b, "t_b").join(a, "t_a")
-             .where(shared >= similarity * (F.size("words_a") + F.size("words_b") - shared))
-             .select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")))
-    return connected_components(links)
+    links = materialize(linked(pairs, sets, similarity))
+    components = connected_components(links)
+
+    # Leads have met every text of their band; only two others can still be strangers.
+    crowded = materialize(leads.where(F.col("size") - F.size("leads") > 1).select("band", "leads"))
+    roots = sets.select("t", "digest").join(components, F.col("digest") == F.col("node"), "left").select(
+        "t", F.coalesce("component", "digest").alias("root"))
+    members = materialize(bands.join(broadcast_small(crowded), "band").where(~F.array_contains("leads", F.col("t")))
+                          .select("band", "t").join(broadcast_small(materialize(roots)), "t"))
+    further = materialize(linked(materialize(parted_pairs(members).subtract(pairs)), sets, similarity))
+    return components if further.isEmpty() else connected_components(links.union(further))
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -74,6 +74,15 @@ def test_near_duplicates_form_one_group(texts):
     assert left.columns == texts.columns
 
 
+def test_copies_are_found_among_texts_that_share_a_passage(spark):
+    # Copies have a similarity of 0.86, all other pairs of 0.77.
+    passage = " ".join(f"common{i}" for i in range(100))
+    rows = [(2 * pair + copy, " ".join([passage, *(f"pair{pair}w{i}" for i in range(6)), *(f"own{pair}c{copy}w{i}" for i in range(8))]))
+            for pair in range(300) for copy in range(2)]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_exact_personal_data_and_redaction(spark):
     # Made-up addresses and numbers.
     text = "mail a.b@c.example.org or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.1, not 999.1.1.1"
