@@ -59,17 +59,19 @@ def format_trees(turns: DataFrame) -> Trees:
     conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    # Counted by rows: repeated rows tie, and without this they would all see the same sums.
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     said = said.withColumn("step", F.row_number().over(order))
     # A node is named by everything said up to it, so equal names mean equal beginnings.
-    name = [F.lpad(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "step", "role", "text")).over(order)), NAME // 2, "0")
+    name = [F.lpad(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "step", "role", "text")).over(so_far)), NAME // 2, "0")
             for seed in (1, 2)]
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\n"))
     said = said.withColumns({"node": F.concat(*name), "head": F.concat(F.lit(OPEN), role, F.lit("\n")),
                              "body": escape(F.col("text"))})
     said = said.withColumn("length", (F.length("head") + F.length("body") + len(CLOSE)).cast("bigint"))
     said = materialize(said.select(
-        "conv_id", "step", "node", "length", (F.sum("length").over(order) - F.col("length")).alias("position"),
+        "conv_id", "step", "node", "length", (F.sum("length").over(so_far) - F.col("length")).alias("position"),
         F.concat("head", "body", F.lit(CLOSE)).alias("formatted"), F.length("head").alias("loss_start"),
         F.when(F.col("role") == LEARNED_ROLE, F.length("body")).otherwise(0).alias("loss_length")))
 

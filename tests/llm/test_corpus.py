@@ -145,6 +145,15 @@ def test_chat_survives_control_strings(spark):
     assert sum(shared.start < n.start < shared.subtree_end for n in nodes) == 2
 
 
+def test_repeated_turns_stand_in_the_stream_each(spark):
+    # Made-up turns, the first one given twice.
+    turns = [(1, 0, "user", "again"), (1, 0, "user", "again"), (1, 1, "assistant", "yes")]
+    nodes = chat_format.format_trees(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).nodes
+    rows = nodes.orderBy("start").collect()
+    assert [chat.formatted.split("\n")[1] for chat in rows] == ["again<|im_end|>", "again<|im_end|>", "yes<|im_end|>"]
+    assert [r.position for r in rows] == [r.start for r in rows] == [0, rows[0].length, 2 * rows[0].length]
+
+
 def test_classifier_on_held_out_texts(spark):
     data = os.environ["TEST_DATA_DIR"] + "/sf0.01"
     rows = spark.read.parquet(data + "/documents.parquet").join(spark.read.parquet(data + "/labels.parquet"), "doc_id")
