@@ -1,7 +1,7 @@
 """Licence texts and notices found by the digest of their normal form.
 
-Texts that differ in case, punctuation, spacing, copyright lines or equivalent
-spellings have one normal form and so one digest.  The digests of a document's
+Texts that differ in case, punctuation, spacing, line width, heading, copyright
+statements or equivalent spellings have one normal form and so one digest.  The digests of a document's
 whole text and of its lines are hash-joined with those of known licences.
 """
 
@@ -32,24 +32,47 @@ NOTICES = {
 }
 
 
+#: Ends the terms; what follows tells how to apply them.
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+#: What follows "copyright" inside licence texts, where it states no holder.
+TERMS = ("also|and|are|disclaimer|doctrines|holders?|if|interest|law|license|licence|like|line|notices?|of|on|or|owner(?:ship)?|"
+         "patent|permission|resulting|statement|the|those|treaty")
+#: Statements that belong to a licence's own text, and its examples of them.
+OWN = r"[\d,\s]*free\s+software\s+foundation|<?(?:year|19[xy]{2})>?\s+<?(?:name\s+of\s+author|your\s+name)|_"
+#: A line that states who holds the copyright: by sign, by year or by name.
+STATEMENT = (rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:copyright[ \t:]*(?:\(c\)|©)(?!\s*(?:{OWN}))"
+             rf"|(?:(?:copyright|\(c\)|©)[ \t:]*)+(?!\s*(?:{OWN}))(?:\d{{4}}|\[yyyy\])"
+             rf"|copyright[ \t]+(?!(?:{TERMS})\b)\p{{L}})[^\n]*$")
+#: Headings, in normal form, of licences whose own text begins after them.
+HEADING = (r"^(?:(?:the )?(?:(?:mit|expat|isc|(?:new |modified |revised |simplified |original )?bsd|(?:the )?bsd (?:[023]|zero) clause"
+           r"|(?:[023]|zero) clause bsd|0bsd)(?: (?:new|revised|simplified))*)(?: license)?(?: (?:mit|expat|isc|0bsd|bsd [023] clause))? )+"
+           r"(?=permission|redistribution)")
+
+
 def normal_form(text: Column) -> Column:
-    """Lower case, no copyright lines, words parted by one space, lines kept."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[^\n]*$", "")
+    """Lower case, no copyright statements, words parted by one space, lines kept."""
+    text = F.regexp_replace(F.lower(text), STATEMENT + r"|\ball(\s+)rights(\s+)reserved\b", "$1$2")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
     for spelling, usual in SPELLINGS.items():
-        text = F.regexp_replace(text, rf"\b{spelling}\b", usual)
+        # A spelling of two words may be parted by a line end, which stays.
+        broken = usual.replace(" ", "$1") if " " in usual else usual + "$1" * (" " in spelling)
+        text = F.regexp_replace(text, rf"\b{spelling.replace(' ', r'(\s+)')}\b", broken)
     return text
 
 
 def digest(normal: Column) -> Column:
     """Digest of a normal form as a whole; null if it has no word."""
-    joined = F.trim(F.regexp_replace(normal, r"\s+", " "))
+    joined = F.regexp_replace(F.trim(F.regexp_replace(normal, r"\s+", " ")), HEADING, "")
     return F.when(joined != "", F.sha2(joined, 256))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license_id, text) of the licence texts and notices shipped here."""
+    """(license_id, text) of the licence texts and notices shipped here.
+
+    A text with an appendix on its use is listed with and without it.
+    """
     rows = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    rows += [(k, t[:t.index(LAST_TERM) + len(LAST_TERM)]) for k, t in rows if LAST_TERM in t]
     return spark.createDataFrame(rows + [(k, t) for k, texts in NOTICES.items() for t in texts],
                                  "license_id string, text string")
 

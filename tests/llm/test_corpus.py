@@ -2,7 +2,9 @@
 
 import os
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -115,6 +117,21 @@ def test_licence_digest_ignores_form(spark):
         (1, "MIT", False), (3, "MIT", True)}
 
 
+def test_whole_licences_match_with_heading_at_any_width(spark):
+    headings = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "0BSD": "BSD Zero Clause License",
+                "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    rows = []
+    for name, text in texts.items():
+        for width in (50, 64, 79, 100, 1000):
+            parts = [textwrap.fill(p, width, break_long_words=False) for p in re.split(r"\n\s*\n", text)]
+            # A made-up holder.
+            top = [headings[name], "Copyright (c) 2020, A. Person", "All rights reserved."] if name in headings else []
+            rows.append((name, width, "\n\n".join(top + parts)))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "name string, width int, text string"), licenses.known_licenses(spark))
+    assert {(r.name, r.width) for r in found.where("line = 0 AND license_id = name").collect()} == {r[:2] for r in rows}
+
+
 def test_embedding_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     x = draw.normal(size=(400, 16))
