@@ -121,6 +121,7 @@ def test_whole_licences_match_with_heading_at_any_width(spark):
     headings = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "0BSD": "BSD Zero Clause License",
                 "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
     texts = {p.stem: p.read_text(encoding="utf-8") for p in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "GFDL-1.3"} < set(texts)
     rows = []
     for name, text in texts.items():
         for width in (50, 64, 79, 100, 1000):
