@@ -25,17 +25,21 @@ from driftscope.llm.quality_rules import estimate
 KINDS = ("email", "ip", "card", "phone")
 #: Characters before a span that may speak for or against it.
 CONTEXT = 40
+#: Endings of common mail domains.
+ENDINGS = frozenset("com org net edu gov info io de fr es it uk nl eu ch at us ca au jp br".split())
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # No match begins inside a run of digits, so a long run is tried only once.
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-SPOKEN_EMAIL = re.compile(r"\b[A-Za-z0-9._%+-]{1,64} ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]{1,63}){1,5}")
+# A full stop and a space may end the sentence: only a known ending is read on.
+SPOKEN_EMAIL = re.compile(r"\b[A-Za-z0-9._%+-]{1,64} ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]{1,63}(?:(?: ?[(\[] ?dot ?[)\]] ?| ?\.(?: (?=(?:"
+                          + "|".join(sorted(ENDINGS)) + r")\b))?)[A-Za-z0-9-]{1,63}){1,5}")
+#: Where one sentence ends and the next begins, as no address does.
+SENTENCE = re.compile(r"[a-z]\.[A-Z][a-z]")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 
-#: Endings of common mail domains.
-ENDINGS = frozenset("com org net edu gov info io de fr es it uk nl eu ch at us ca au jp br".split())
 #: First digits of the large card issuers.
 ISSUERS = re.compile(r"4|5[1-5]|2[2-7]|3[47]|6011|65")
 NEAR = {"email": re.compile(r"mail|contact|write to", re.I), "ip": re.compile(r"\b(?:ip|host|server|address)\b", re.I),
@@ -88,8 +92,8 @@ def votes(text: str, start: int, kind: int, end: int, exact: bool) -> tuple[int,
     """What form, known parts and context say: 1 for, -1 against, 0 nothing."""
     span, digits = text[start:end], re.sub("[^0-9]", "", text[start:end])
     before = text[max(0, start - CONTEXT):start]
-    form = exact or (kind == 3 and len(digits) == 10) or (kind == 0 and " " not in span)
-    known = {0: span.rstrip(")] ").rpartition(".")[2].lower().split()[-1:] and span.lower().split(".")[-1].split()[-1] in ENDINGS,
+    form = exact or (kind == 3 and len(digits) == 10) or (kind == 0 and not SENTENCE.search(span))
+    known = {0: re.split("[^a-z0-9-]+", span.lower())[-1] in ENDINGS,
              1: not span.startswith(("0.", "255.")), 2: bool(ISSUERS.match(digits)),
              3: span[0] == "+" or digits[:1] not in ("0", "1")}[kind]
     context = 1 if NEAR[KINDS[kind]].search(before) else -1 if AGAINST.search(before) else 0

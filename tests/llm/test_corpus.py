@@ -94,6 +94,17 @@ def test_exact_personal_data_and_redaction(spark):
     assert [r.text for r in rows] == ["mail [EMAIL] or [PHONE], card [CARD], host [IP], not 999.1.1.1", None, ""]
 
 
+@pytest.mark.parametrize("written", [2, 600])
+def test_written_out_addresses_are_redacted(spark, written):
+    # Made-up addresses and numbers.
+    exact = [f"mail a{i}@example.com, host 10.0.0.{i % 250}, call +1 555 010 {i:04}" for i in range(400)]
+    forms = ["john (at) gmail (dot) com", "john(at)gmail(dot)com", "john [at] mail.example.org", "john (at) gmail. com"]
+    loose = [f"Ask {form}. Then wait" for form in forms] * (written // 2)
+    other = ["We meet (at) noon.Then we eat"] * 3
+    rows = personal_data.redact(spark.createDataFrame([(t,) for t in exact + loose + other], "text string")).collect()
+    assert Counter(r.text for r in rows) == {"mail [EMAIL], host [IP], call [PHONE]": 400, "Ask [EMAIL]. Then wait": len(loose), other[0]: 3}
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 3, "a").when(
         F.col("id") % 10 > 0, "b").alias("source"), F.repeat(F.lit("w "), (F.col("id") % 7).cast("int")).alias("text"))
