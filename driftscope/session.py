@@ -59,3 +59,14 @@ def materialize(df):
     costs no recomputation of what came before."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """``df`` written as a table in the shared checkpoint folder and read back.
+
+    Like ``materialize``, but the new plan knows nothing of the old one's
+    sorting and partitioning, whose description grows in loops of joins.
+    """
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
