@@ -6,24 +6,24 @@ arrival falls on a random slot, and each slot keeps the earliest.  Once all
 slots are taken, later arrivals cannot matter and the sequence stops.  Two
 texts agree on a slot as often as their probability Jaccard similarity says.
 
-Groups of slots form bands.  Texts that share a band are compared by their
-whole sets of sequences, unless other links join them already, and links of at
-least the asked similarity are followed to groups.  Exact copies count as one
-text throughout.
+Groups of slots form bands.  Two texts that share a band are compared by their
+whole sets of sequences, or proven to be unlike, or known to be linked through
+others; links of at least the asked similarity are followed to groups.  Exact
+copies count as one text throughout.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from driftscope.llm.components import connected_components
 from driftscope.llm.shingles import WORDS, blocks, scramble, shingles
 from driftscope.plans.frames import broadcast_small
-from driftscope.session import materialize
+from driftscope.session import materialize, stored
 
 SLOTS = 128
 #: 48 bands of 8 slots find 99.9% of pairs with similarity 0.8.
@@ -31,6 +31,10 @@ BANDS, BAND_SLOTS = 48, 8
 SIMILARITY = 0.8
 #: Bits to flip before texts are ordered: each gives a band another first text.
 ORDERS = (0, -1, 0x5A3C96F00FC3A569)
+#: Word sequences (four bytes each) that may be broadcast together.
+BROADCAST_SEQUENCES = 4_000_000
+#: Up to this many texts are compared all with all.
+SMALL_GROUP = 40
 
 
 def signatures(owner: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
@@ -102,18 +106,69 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")))
 
 
-def parted_pairs(members: DataFrame) -> DataFrame:
-    """(t_a, t_b): texts that share a band but not yet a component.
+def families(members: DataFrame) -> DataFrame:
+    """(g, t, root): the texts that may have a near duplicate in another component.
 
-    ``members`` has (band, t, root).  Components are paired before their texts,
-    so a large component is never paired with itself.
+    ``members`` has (band, t, root).  Roots that meet in a band belong to one
+    family ``g``, and so do all roots that others connect in this way.
     """
-    roots = members.select("band", "root").distinct()
-    a, b = (roots.select("band", F.col("root").alias(f"root_{side}")) for side in "ab")
-    parted = materialize(a.join(b, "band").where("root_a < root_b"))
-    a, b = (members.select("band", F.col("root").alias(f"root_{side}"), F.col("t").alias(f"m_{side}")) for side in "ab")
-    return (a.join(broadcast_small(parted), ["band", "root_a"]).join(b, ["band", "root_b"])
-            .select(F.least("m_a", "m_b").alias("t_a"), F.greatest("m_a", "m_b").alias("t_b")))
+    bands = members.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("last")).where("a < last").select("band", "a")
+    parted = stored(members.join(broadcast_small(stored(bands)), "band").select("t", "root", "a").distinct())
+    names = stored(connected_components(parted.select("a", F.col("root").alias("b")).distinct()))
+    return stored(parted.select("t", "root").distinct().join(broadcast_small(names), F.col("root") == F.col("node"))
+                       .select(F.xxhash64("component").alias("g"), "t", "root"))
+
+
+def links_between(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): links so that no two similar texts of a group stay apart.
+
+    ``groups`` has (g, t, root).  In small groups all texts of different roots
+    are compared.  In a larger one each text is compared with the shortest, the
+    hub.  Two similar texts that share nothing beyond the hub are both similar
+    to the hub.  All others share at least ``need`` sequences that the hub
+    lacks, and meet again in a group for one of them.  A text leaves out its
+    ``need - 1`` most frequent ones, which loses no pair, so texts with a common
+    passage meet at their own words and not at the passage.  Each turn takes
+    the hub out of its group, so the groups run empty.
+    """
+    links = groups.select(F.col("root").alias("a"), F.col("root").alias("b")).limit(0)
+    pairs = groups.select(F.col("t").alias("t_a"), F.col("t").alias("t_b")).limit(0)
+    size, hub_size = F.size("words"), F.size("hub_words")
+    while not groups.isEmpty():
+        sized = groups.groupBy("g").agg(F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last"))
+        members = stored(groups.join(sized.where("first < last"), "g").select("g", "n", "t", "root"))
+        a, b = (members.where(F.col("n") <= SMALL_GROUP).select("g", F.col("t").alias(f"t_{side}"), F.col("root").alias(f"root_{side}"))
+                for side in "ab")
+        pairs = pairs.union(stored(a.join(b, "g").where("t_a < t_b AND root_a <> root_b").select("t_a", "t_b").distinct()))
+
+        members = stored(members.where(F.col("n") > SMALL_GROUP).join(sets.select("t", "words"), "t"))
+        if members.isEmpty():
+            break
+        hubs = members.groupBy("g").agg(F.min(F.struct(size.alias("size"), "t", "root")).alias("hub"))
+        hubs = stored(hubs.select("g", "hub.t", F.col("hub.root").alias("hub_root")).join(sets, "t").select(
+            "g", F.col("t").alias("hub"), "hub_root", F.col("words").alias("hub_words")))
+        if hubs.agg(F.sum(hub_size)).first()[0] <= BROADCAST_SEQUENCES:
+            hubs = F.broadcast(hubs)
+        least = F.ceil(similarity / (1 + similarity) * (size + F.greatest(hub_size, similarity * size)) - 1e-6)
+        met = stored(
+            members.join(hubs, "g").where("t <> hub").withColumn("shared", F.size(F.array_intersect("words", "hub_words")))
+            .select("g", "t", "root", "hub_root", F.greatest(F.lit(1), least - F.col("shared")).alias("need"),
+                    (F.col("shared") >= similarity * (size + hub_size - F.col("shared"))).alias("similar"),
+                    F.array_except("words", "hub_words").alias("rest")))
+        joined = stored(met.where("similar AND root <> hub_root").select(
+            F.col("root").alias("a"), F.col("hub_root").alias("b")).distinct())
+        if not joined.isEmpty():
+            links = links.union(joined)
+            met = met.join(broadcast_small(connected_components(joined)), F.col("root") == F.col("node"), "left").withColumn(
+                "root", F.coalesce("component", "root"))
+        rest = met.where(F.size("rest") >= F.col("need")).select(
+            "g", "t", "root", (F.size("rest") - F.col("need") + 1).alias("places"), F.explode("rest").alias("sequence"))
+        often = stored(rest.groupBy("g", "sequence").agg(
+            F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("parted")).where("n > 1"))
+        place = F.row_number().over(Window.partitionBy("g", "t").orderBy(F.coalesce("n", F.lit(1)), "sequence"))
+        groups = stored(rest.join(broadcast_small(often), ["g", "sequence"], "left").withColumn("place", place)
+                             .where("place <= places AND parted").select(F.xxhash64("g", "sequence").alias("g"), "t", "root"))
+    return links.union(linked(stored(pairs.distinct()), sets, similarity))
 
 
 def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -123,9 +178,8 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     are matched by a short hash of the digest; a clash of two such hashes only
     adds a comparison.  In each band every text is first compared with the
     first one by each of several orders, which joins most near duplicates.
-    Texts of a band that are still in different components are then compared
-    with each other, so any two texts that share a band are either compared or
-    known to belong together.
+    Those that are still in different components then meet by what sets them
+    apart from their family (``links_between``), never all with all.
     """
     short = F.xxhash64("digest")
     bands = materialize(texts.select(short.alias("t"), F.explode(text_bands("text")).alias("band")).distinct())
@@ -148,47 +202,53 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         "t", F.coalesce("component", "digest").alias("root"))
     members = materialize(bands.join(broadcast_small(crowded), "band").where(~F.array_contains("leads", F.col("t")))
                           .select("band", "t").join(broadcast_small(materialize(roots)), "t"))
-    further = materialize(linked(materialize(parted_pairs(members).subtract(pairs)), sets, similarity))
+    further = stored(links_between(families(members), sets, similarity))
     return components if further.isEmpty() else connected_components(links.union(further))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:
+    """(row, group_id, group_size, kept, repeats, group_key) for every row of ``docs``."""
+    marked = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"),
+                         F.when(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.md5(text)).alias("digest"))
+    texts = marked.where("digest IS NOT NULL")
+    similar = broadcast_small(similar_texts(texts.select("digest", "text"), similarity))
+    rows = materialize(texts.groupBy("digest", "id").count().join(similar, F.col("digest") == F.col("node"), "left")
+                       .select("digest", "id", "count", F.coalesce("component", "digest").alias("group_key")))
+    groups = materialize(rows.groupBy("group_key").agg(F.min("id").alias("group_id"), F.sum("count").alias("group_size"))
+                         .where("group_size > 1"))
+    first = F.when(F.col("id").eqNullSafe(F.col("group_id")), F.col("count")).otherwise(0)
+    sizes = materialize(rows.join(broadcast_small(groups), "group_key").groupBy("group_key", "group_id", "group_size")
+                        .agg(F.sum(first).alias("repeats")))
+    members = materialize(rows.select("digest", "group_key").distinct().join(broadcast_small(sizes), "group_key"))
+    own = F.col("group_key").isNull()
+    return marked.join(broadcast_small(members), "digest", "left").select(
+        "row", F.when(own, F.col("id")).otherwise(F.col("group_id")).alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"), (own | F.col("id").eqNullSafe(F.col("group_id"))).alias("kept"),
+        F.coalesce("repeats", F.lit(1)).alias("repeats"), "group_key")
+
+
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           similarity: float = SIMILARITY) -> DataFrame:
-    """Add ``group_id``, ``group_size`` and ``kept`` to every row.
+    """Add ``group_id``, ``group_size``, ``kept`` and ``repeats`` to every row.
 
     A group holds the exact copies of its texts and every text that links of
     at least ``similarity`` reach; its id is the smallest ``doc_id`` in it.
     ``kept`` marks one row a group; where several rows share the smallest id,
     all of them have ``kept`` and ``repeats`` says how many they are.  A null
     or blank text has nothing to compare and stays alone, as does a text that
-    nothing resembles; its ``group_id`` is its own ``doc_id``.
+    nothing resembles; its ``group_id`` is its own ``doc_id``.  Columns of
+    these four names in ``docs`` are replaced.
     """
-    marked = docs.withColumn("_digest", F.when(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.md5(text)))
-    texts = marked.where("_digest IS NOT NULL").select(F.col("_digest").alias("digest"), F.col(text).alias("text"))
-    similar = broadcast_small(similar_texts(texts, similarity))
-    rows = (marked.where("_digest IS NOT NULL").groupBy("_digest", F.col(doc_id).alias("_id")).count()
-            .join(similar, F.col("_digest") == F.col("node"), "left")
-            .select("_digest", "_id", "count", F.coalesce("component", "_digest").alias("_root")))
-    rows = materialize(rows)
-    groups = materialize(rows.groupBy("_root").agg(F.min("_id").alias("_first"), F.sum("count").alias("_size"))
-                         .where("_size > 1"))
-    first = (rows.join(groups, "_root").groupBy("_root", "_first", "_size")
-             .agg(F.sum(F.when(F.col("_id").eqNullSafe(F.col("_first")), F.col("count")).otherwise(0)).alias("_repeats")))
-    members = materialize(rows.select("_digest", "_root").distinct().join(first, "_root"))
-    own = F.col("_root").isNull()
-    return (marked.join(broadcast_small(members), "_digest", "left")
-            .withColumns({"group_id": F.when(own, F.col(doc_id)).otherwise(F.col("_first")),
-                          "group_size": F.coalesce("_size", F.lit(1)),
-                          "kept": own | F.col(doc_id).eqNullSafe(F.col("_first")),
-                          "repeats": F.coalesce("_repeats", F.lit(1))})
-            .drop("_digest", "_first", "_size", "_repeats").withColumnRenamed("_root", "group_key"))
+    added = ["group_id", "group_size", "kept", "repeats"]
+    return _grouped(docs, doc_id, text, similarity).select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of near duplicates, with the columns of ``docs``.
 
-    Only rows that share both group and id need a further shuffle.
+    Columns of any name pass unchanged.  Only rows that share both group and
+    id need a further shuffle.
     """
-    kept = group_near_duplicates(docs, doc_id, text).where("kept")
+    kept = _grouped(docs, doc_id, text, SIMILARITY).where("kept")
     repeated = kept.where("repeats > 1").dropDuplicates(["group_key"])
-    return kept.where("repeats = 1").unionByName(repeated).select(*docs.columns)
+    return kept.where("repeats = 1").unionByName(repeated).select("row.*")

@@ -190,3 +190,34 @@ def test_classifier_on_held_out_texts(spark):
     model = quality_classifier.fit_neighbours(rows.where(~held), F.col("doc_id"), "quality")
     scored = quality_classifier.score_texts(rows.where(held), model).collect()
     assert np.mean([(r.score >= 0.5) == r.quality for r in scored]) > 0.93
+
+
+@pytest.mark.parametrize("keep_original", [True, False])
+def test_groups_in_a_large_family_equal_brute_force(spark, keep_original):
+    # Made-up copies of one text with 1 to 6 words exchanged, some of them derived from other copies.
+    draw = np.random.default_rng(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = [base] if keep_original else []
+    for i in range(500):
+        words = list(base if i % 4 or not texts else texts[draw.integers(len(texts))])
+        for place in draw.integers(0, 150, 1 + i % 6 if keep_original else 4):
+            words[place] = f"new{draw.integers(10 ** 6)}"
+        texts.append(words)
+    texts += [[f"own{i}x{k}" for k in range(40)] + base[:120] for i in range(100)]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in texts]
+    group = list(range(len(texts)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+    for i, a in enumerate(sets):
+        for k in range(i):
+            if (n := len(a & sets[k])) >= 0.8 * (len(a) + len(sets[k]) - n):
+                x, y = sorted((root(i), root(k)))
+                group[y] = x
+    rows = spark.createDataFrame([(i, " ".join(w), "x") for i, w in enumerate(texts)], "doc_id long, text string, kept string")
+    found = near_duplicates.group_near_duplicates(rows)
+    assert {r.doc_id: r.group_id for r in found.collect()} == {i: root(i) for i in range(len(texts))}
+    left = near_duplicates.drop_near_duplicates(rows)
+    assert left.columns == rows.columns and {r.doc_id for r in left.collect()} == {root(i) for i in range(len(texts))}
