@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -28,7 +29,7 @@ from tokenizers import Tokenizer
 
 #: Entries that a worker process remembers before it starts afresh, and the
 #: length from which a piece of text is worked out anew each time.
-CACHE_ENTRIES, LONG_PIECE = 150_000, 100
+CACHE_ENTRIES, LONG_PIECE = 100_000, 100
 #: Fragments up to this length are merged without a heap.
 FEW_SYMBOLS = 24
 #: Latin letters that every rule set here takes as letters and that have no
@@ -192,6 +193,11 @@ class FragmentEncoder:
             out += [self.special[part]] if i % 2 else self._encode_plain(part) if part else []
         return tuple(out)
 
+    def forget(self) -> None:
+        """Drop all remembered pieces, so that an idle worker holds none."""
+        for pieces in (self.inner, self.last, self.chunks):
+            pieces.clear()
+
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text; null counts as empty."""
         chunks = (text or "").encode().split()
@@ -204,6 +210,35 @@ def worker_encoder(vocabulary: str) -> FragmentEncoder:
     return FragmentEncoder(vocabulary)
 
 
+def id_lists(encoder: FragmentEncoder, texts: pa.Array) -> pa.ListArray:
+    """The token ids of each text."""
+    rows = [encoder.encode(t.as_py()) for t in texts]
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+
+
+def token_names(vocabulary: str) -> list[str | None]:
+    """The token of each id; none for ids that the vocabulary leaves out."""
+    spec = json.loads(vocabulary)
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [names.get(i) for i in range(max(names) + 1)]
+
+
+def written_out(tokens: list[str | None], lists: pa.Array) -> pa.Array:
+    """The tokens of each list of ids, joined by one space."""
+    known = range(len(tokens))
+    flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(
+        lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    whole = not len(flat) or (flat.min() >= 0 and flat.max() < len(tokens) and None not in tokens)
+    out, start = [], 0
+    for end in ends.tolist():
+        row = flat[start:end].tolist()
+        out.append(" ".join(map(tokens.__getitem__, row) if whole else
+                            [tokens[i] for i in row if i in known and tokens[i] is not None]))
+        start = end
+    return pa.array(out, pa.string())
+
+
 def encode_texts(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add column ``ids``: the token ids of the whole text.
 
@@ -215,11 +250,11 @@ def encode_texts(df: DataFrame, vocabulary_path: str, text: str = "text", ids: s
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(vocabulary.value)
-        rows = [encoder.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+        for texts in batches:
+            yield id_lists(encoder, texts)
+        encoder.forget()
 
     return df.withColumn(ids, encode(F.col(text)))
 
@@ -231,28 +266,36 @@ def decode_ids(df: DataFrame, vocabulary_path: str, ids: str = "token_ids", text
     decoder.  An empty or null list gives an empty text, and an id outside the
     vocabulary nothing.
     """
-    spec = json.loads(read_vocabulary(vocabulary_path))
-    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-    table = df.sparkSession.sparkContext.broadcast([names.get(i) for i in range(max(names) + 1)])
+    table = df.sparkSession.sparkContext.broadcast(token_names(read_vocabulary(vocabulary_path)))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        tokens = table.value
-        known = range(len(tokens))
-        flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(
-            lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        whole = not len(flat) or (flat.min() >= 0 and flat.max() < len(tokens) and None not in tokens)
-        out, start = [], 0
-        for end in ends.tolist():
-            row = flat[start:end].tolist()
-            out.append(" ".join(map(tokens.__getitem__, row) if whole else
-                                [tokens[i] for i in row if i in known and tokens[i] is not None]))
-            start = end
-        return pa.array(out, pa.string())
+        return written_out(table.value, lists)
 
     return df.withColumn(text, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
 
+def round_trip(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids",
+               decoded: str = "decoded") -> DataFrame:
+    """Both columns of ``encode_texts`` and ``decode_ids`` from one pass in Python.
+
+    A task then needs one worker, and the ids go through it once.
+    """
+    vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = worker_encoder(vocabulary.value), token_names(vocabulary.value)
+        for texts in batches:
+            lists = id_lists(encoder, texts)
+            yield pa.StructArray.from_arrays([lists, written_out(tokens, lists)], ["ids", "text"])
+        encoder.forget()
+
+    row = F.struct(*df.columns).alias("_row")
+    kept = [F.col("_row")[c].alias(c) for c in df.columns if c not in (ids, decoded)]
+    return df.select(row, both(F.col(text)).alias("_both")).select(*kept, F.col("_both.ids").alias(ids), F.col("_both.text").alias(decoded))
+
+
 def digest_of_ids(ids: Column) -> Column:
     """Lowercase SHA-256 of the decimal ids joined by one space."""
     return F.sha2(F.array_join(ids.cast("array<string>"), " "), 256)

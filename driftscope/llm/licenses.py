@@ -82,7 +82,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
 
     Adds ``license_id`` and ``line``: 0 if the whole text is the licence, else
     the number of the line that is its notice.  A null or blank text matches
-    nothing.  A licence known under two ids gives both.
+    nothing.  A licence known under two ids gives both.  Columns of these two
+    names in ``docs`` are replaced.
     """
     listed = known.select(digest(normal_form(F.col("text"))).alias("_digest"), "license_id").where(
         "_digest IS NOT NULL").distinct()
@@ -91,4 +92,5 @@ def scan_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     whole = F.array(digest(F.array_join("_lines", " ")))
     each = F.when(F.size("_lines") > 1, F.transform("_lines", digest)).otherwise(F.array().cast("array<string>"))
     parts = lines.select("_row", F.posexplode(F.concat(whole, each)).alias("line", "_digest"))
-    return parts.join(broadcast_small(listed), "_digest").select("_row.*", "license_id", "line")
+    kept = [F.col("_row")[c].alias(c) for c in docs.columns if c not in ("license_id", "line")]
+    return parts.join(broadcast_small(listed), "_digest").select(*kept, "license_id", "line")

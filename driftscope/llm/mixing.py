@@ -128,7 +128,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], doc_id: str = "doc_id
     taken = F.coalesce(F.col("key") <= F.col("last_taken"), F.col("key") < F.col("first_left"), F.lit(False))
     added = ["size", "source_size", "target", "copies"]
     return (sized.join(broadcast_small(plan), F.col("source").eqNullSafe(F.col("_s")))
-            .withColumn("copies", (F.col("epochs") + taken.cast("int")).cast("int"))
+            .withColumn("copies", F.when(F.col("size") == 0, 0).otherwise(F.col("epochs") + taken.cast("int")).cast("int"))
             .select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in added], *added))
 
 

@@ -66,7 +66,7 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 @F.arrow_udf(BinaryType())
 def text_features(texts: pa.Array) -> pa.Array:
-    texts = texts.fill_null("")
+    texts = texts.cast(pa.string()).fill_null("")
     return pa.array([row.astype(np.float16).tobytes() for a, b in blocks(texts)
                      for row in term_counts(texts.slice(a, b - a))], pa.binary())
 
@@ -109,7 +109,7 @@ def score_texts(docs: DataFrame, model: Neighbours, text: str = "text", score: s
 
     @F.arrow_udf(DoubleType())
     def scored(texts: pa.Array) -> pa.Array:
-        held, texts = Neighbours(*shared.value), texts.fill_null("")
+        held, texts = Neighbours(*shared.value), texts.cast(pa.string()).fill_null("")
         out = [np.empty(0)]
         for a, b in blocks(texts):
             for c in range(a, b, 512):

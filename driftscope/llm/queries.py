@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftscope.llm import (bpe, embedding_duplicates, licenses, mixing, near_duplicates, personal_data, quality_classifier, quality_rules,
-                            token_counts)
+                            token_counts, toxicity)
 from driftscope.session import materialize
 from driftscope.sources.tables import read_table
 
@@ -19,8 +19,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     path = bpe.tokenizer_path("word_bpe_49k.json")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, path), path)
-    return decoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+    return bpe.round_trip(docs, path).select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                           bpe.digest_of_ids(F.col("token_ids")).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -98,3 +97,19 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near duplicates among all embeddings: links, component and survivor."""
     return embedding_duplicates.link_embeddings(read_table(spark, tables_dir, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out.
+
+    Labels are learned only from ids whose CRC-32 is no multiple of 5.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    order = F.xxhash64("doc_id")
+    chosen = [labels.where(F.col("doc_id").isNotNull() & (F.col("label") == y)).orderBy(order, "doc_id").limit(most)
+              for y, most in toxicity.MOST_TEXTS.items()]
+    net = toxicity.fit_toxicity(docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), order)
+    return toxicity.score_toxicity(docs, net).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
