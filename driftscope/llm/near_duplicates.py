@@ -34,7 +34,7 @@ ORDERS = (0, -1, 0x5A3C96F00FC3A569)
 #: Word sequences (four bytes each) that may be broadcast together.
 BROADCAST_SEQUENCES = 4_000_000
 #: Up to this many texts are compared all with all.
-SMALL_GROUP = 40
+SMALL_GROUP = 64
 
 
 def signatures(owner: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
@@ -123,20 +123,27 @@ def links_between(groups: DataFrame, sets: DataFrame, similarity: float) -> Data
     """(a, b): links so that no two similar texts of a group stay apart.
 
     ``groups`` has (g, t, root).  In small groups all texts of different roots
-    are compared.  In a larger one each text is compared with the shortest, the
-    hub.  Two similar texts that share nothing beyond the hub are both similar
-    to the hub.  All others share at least ``need`` sequences that the hub
-    lacks, and meet again in a group for one of them.  A text leaves out its
-    ``need - 1`` most frequent ones, which loses no pair, so texts with a common
-    passage meet at their own words and not at the passage.  Each turn takes
-    the hub out of its group, so the groups run empty.
+    are compared.  In a larger one each text is compared with a hub, the text
+    whose sequences are most common there.  Two similar texts that share
+    nothing beyond the hub are both similar to it, unless one is shorter.  So
+    texts meet again only
+
+    - in a group for a sequence which they share and the hub lacks.  Similar
+      texts share at least ``need`` of these, so each text leaves out its
+      ``need - 1`` most frequent ones and meets others at its own words, not at
+      a common passage;
+    - in a group of those that lie mostly inside the hub, if some are shorter.
+      Its own hub is the shortest text, which ends that case.
+
+    Each turn takes the hub out of its group, so the groups run empty.
     """
     links = groups.select(F.col("root").alias("a"), F.col("root").alias("b")).limit(0)
     pairs = groups.select(F.col("t").alias("t_a"), F.col("t").alias("t_b")).limit(0)
-    size, hub_size = F.size("words"), F.size("hub_words")
+    groups = groups.withColumn("by_size", F.lit(False))
+    size, hub_size, ratio = F.size("words"), F.size("hub_words"), similarity / (1 + similarity)
     while not groups.isEmpty():
         sized = groups.groupBy("g").agg(F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last"))
-        members = stored(groups.join(sized.where("first < last"), "g").select("g", "n", "t", "root"))
+        members = stored(groups.join(sized.where("first < last"), "g").select("g", "by_size", "n", "t", "root"))
         a, b = (members.where(F.col("n") <= SMALL_GROUP).select("g", F.col("t").alias(f"t_{side}"), F.col("root").alias(f"root_{side}"))
                 for side in "ab")
         pairs = pairs.union(stored(a.join(b, "g").where("t_a < t_b AND root_a <> root_b").select("t_a", "t_b").distinct()))
@@ -144,30 +151,38 @@ def links_between(groups: DataFrame, sets: DataFrame, similarity: float) -> Data
         members = stored(members.where(F.col("n") > SMALL_GROUP).join(sets.select("t", "words"), "t"))
         if members.isEmpty():
             break
-        hubs = members.groupBy("g").agg(F.min(F.struct(size.alias("size"), "t", "root")).alias("hub"))
-        hubs = stored(hubs.select("g", "hub.t", F.col("hub.root").alias("hub_root")).join(sets, "t").select(
-            "g", F.col("t").alias("hub"), "hub_root", F.col("words").alias("hub_words")))
+        often = stored(members.select("g", "root", F.explode("words").alias("sequence")).groupBy("g", "sequence").agg(
+            F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("parted")).where("n > 1"))
+        common = members.select("g", "t", size.alias("size"), F.explode("words").alias("sequence")).join(often, ["g", "sequence"]).groupBy(
+            "g", "t").agg((F.sum("n") / F.first("size")).alias("common"))
+        order = F.struct(F.when(F.col("by_size"), size).otherwise(-F.coalesce("common", F.lit(0))).alias("order"), "t", "root")
+        hubs = members.join(common, ["g", "t"], "left").groupBy("g").agg(F.min(order).alias("hub"), F.min(size).alias("shortest"))
+        hubs = stored(hubs.select("g", "hub.t", F.col("hub.root").alias("hub_root"), "shortest").join(sets, "t").select(
+            "g", F.col("t").alias("hub"), "hub_root", "shortest", F.col("words").alias("hub_words")))
         if hubs.agg(F.sum(hub_size)).first()[0] <= BROADCAST_SEQUENCES:
             hubs = F.broadcast(hubs)
-        least = F.ceil(similarity / (1 + similarity) * (size + F.greatest(hub_size, similarity * size)) - 1e-6)
         met = stored(
             members.join(hubs, "g").where("t <> hub").withColumn("shared", F.size(F.array_intersect("words", "hub_words")))
-            .select("g", "t", "root", "hub_root", F.greatest(F.lit(1), least - F.col("shared")).alias("need"),
-                    (F.col("shared") >= similarity * (size + hub_size - F.col("shared"))).alias("similar"),
-                    F.array_except("words", "hub_words").alias("rest")))
-        joined = stored(met.where("similar AND root <> hub_root").select(
-            F.col("root").alias("a"), F.col("hub_root").alias("b")).distinct())
+            .withColumn("least", ratio * (size + F.greatest("shortest", similarity * size)) - 1e-6)
+            .withColumn("similar", F.col("shared") >= similarity * (size + hub_size - F.col("shared")))
+            .select("g", "t", "root", "hub_root", "similar", F.greatest(F.lit(1), F.ceil("least") - F.col("shared")).alias("need"),
+                    (size < hub_size).alias("shorter"), F.array_except("words", "hub_words").alias("rest"),
+                    F.when(size < hub_size, F.col("shared") >= 2 * ratio * size - 1e-6).otherwise(
+                        ~F.col("similar") & (F.col("shared") >= F.col("least"))).alias("inside")))
+        joined = stored(met.where("similar AND root <> hub_root").select(F.col("root").alias("a"), F.col("hub_root").alias("b")).distinct())
         if not joined.isEmpty():
             links = links.union(joined)
-            met = met.join(broadcast_small(connected_components(joined)), F.col("root") == F.col("node"), "left").withColumn(
+            met = met.join(broadcast_small(stored(connected_components(joined))), F.col("root") == F.col("node"), "left").withColumn(
                 "root", F.coalesce("component", "root"))
         rest = met.where(F.size("rest") >= F.col("need")).select(
             "g", "t", "root", (F.size("rest") - F.col("need") + 1).alias("places"), F.explode("rest").alias("sequence"))
-        often = stored(rest.groupBy("g", "sequence").agg(
-            F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("parted")).where("n > 1"))
         place = F.row_number().over(Window.partitionBy("g", "t").orderBy(F.coalesce("n", F.lit(1)), "sequence"))
-        groups = stored(rest.join(broadcast_small(often), ["g", "sequence"], "left").withColumn("place", place)
-                             .where("place <= places AND parted").select(F.xxhash64("g", "sequence").alias("g"), "t", "root"))
+        apart = (rest.join(often, ["g", "sequence"], "left").withColumn("place", place).where("place <= places AND parted")
+                 .select(F.xxhash64("g", "sequence").alias("g"), "t", "root", F.lit(False).alias("by_size")))
+        shorter = met.where("inside").groupBy("g").agg(F.max("shorter").alias("some")).where("some").select("g")
+        within = met.where("inside").join(shorter, "g").select(
+            F.xxhash64("g", F.lit("inside")).alias("g"), "t", "root", F.lit(True).alias("by_size"))
+        groups = stored(apart.union(within))
     return links.union(linked(stored(pairs.distinct()), sets, similarity))
 
 
