@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftscope.functions.payload import (CATEGORICAL_FEATURES, json_number, max_probability, parse_payload,
                                           probability_of, variant_number, variant_text)
 from driftscope.operators import evaluate as ev
-from driftscope.plans.frames import broadcast_small, distinct_predictions, registry
+from driftscope.plans.frames import DEFAULT_AS_OF, broadcast_small, distinct_predictions, registry, ts
 from driftscope.session import materialize
 from driftscope.sources import sinks
 from driftscope.sources.tables import read_table
@@ -79,15 +81,39 @@ def backfill_ground_truth(spark: SparkSession, root: str, table: str | None = No
                    F.when(F.col("label").isNotNull(), F.lit("feedback"))
                    .when(inline.isNotNull(), F.lit("inline")).alias("actual_source"),
                    F.when(F.col("label").isNotNull(), F.col("labeled_at")).alias("labeled_at"))
-    if table:
-        logged = sinks.read_versioned(spark, table)
-        known = out.where("actual_value IS NOT NULL").select("prediction_id", "actual_value")
-        if logged is not None:
-            known = known.join(logged.select("prediction_id"), "prediction_id", "left_semi")
-        sinks.upsert(known, table, ["prediction_id"])
+    if table and sinks.manifest(spark, table) is None:
+        sinks.write_version(out.where("actual_value IS NOT NULL").select("prediction_id", "actual_value"), table)
+    elif table:
+        sinks.maintain(spark, table, lambda known: _labelled(spark, table, known, out))
     return out
 
 
+def _labelled(spark: SparkSession, table: str, known: sinks.Manifest, labels: DataFrame) -> sinks.Manifest:
+    values = labels.where("actual_value IS NOT NULL").select("prediction_id", "actual_value")
+    return sinks.with_updates(spark, table, known, values, ["prediction_id"], insert=False)
+
+
+def prediction_table_upkeep(spark: SparkSession, root: str, table: str, as_of: str = DEFAULT_AS_OF,
+                            days_to_keep: int = 14) -> DataFrame:
+    """Nightly upkeep of the date-partitioned prediction table.
+
+    Removes rows from before ``as_of`` less ``days_to_keep`` days, gives every
+    row its current label and merges small files, all in one commit.  Files
+    without a change stay, and a second run writes nothing.  Returns rows,
+    labelled rows and files of each day left, read back from the table.
+    """
+    expired = F.col("prediction_time") < ts(as_of) - F.make_dt_interval(days=F.lit(days_to_keep))
+    labels = materialize(backfill_ground_truth(spark, root))
+    after = sinks.maintain(spark, table, lambda known: sinks.without_rows(spark, table, known, expired),
+                           lambda known: _labelled(spark, table, known, labels),
+                           lambda known: sinks.with_merged_files(spark, table, known))
+    days = Counter(sinks.partition_of(path).partition("=")[2] for path in after.files)
+    files = spark.createDataFrame(list(days.items()) or [], "day string, files bigint")
+    rows = sinks.read_versioned(spark, table).groupBy("prediction_date").agg(
+        F.count("*").alias("rows"), F.count("actual_value").alias("labelled_rows"))
+    return rows.join(F.broadcast(files), rows.prediction_date.eqNullSafe(F.col("day").try_cast("date"))).drop("day")
+
+
 def orphaned_feedback(spark: SparkSession, root: str) -> DataFrame:
     """Feedback rows in all, and those whose request was never logged."""
     fb = read_table(spark, root, "feedback").groupBy("request_id").count()

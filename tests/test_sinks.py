@@ -1,6 +1,6 @@
 """Versioned tables: what is kept, what is written, and what a stopped job leaves."""
 
-import os
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,14 +29,59 @@ def test_upsert_keeps_columns_it_does_not_carry(spark, table):
 def test_append_writes_only_new_rows(spark, table):
     more = spark.createDataFrame([(2, "again", 1.0, "d2"), (3, "z", None, "d3")], "id long, body string, actual double, day string")
     assert {(r.id, r.body) for r in sinks.append_new(more, table, ["id"]).collect()} == {(1, "x"), (2, "y"), (3, "z")}
-    assert spark.read.parquet(table + "/v00002.added").count() == 1
+    assert sorted(spark.read.parquet(folder).count() for folder in glob(table + "/data/*")) == [1, 2]
     assert sinks.append_new(more, table, ["id"]).count() == 3
 
 
 def test_unfinished_version_is_invisible(spark, table):
-    os.makedirs(table + "/v00002.added/day=d9")
-    assert sinks.read_versioned(spark, table).count() == 2
-    assert sinks.write_version(spark.range(1), table).endswith("v00003")
+    known = sinks.manifest(spark, table)
+    sinks.without_rows(spark, table, known, F.col("id") == 1)
+    sinks.with_updates(spark, table, known, spark.createDataFrame([(2, "new")], "id long, body string"), ["id"])
+    assert {r.body for r in sinks.read_versioned(spark, table).collect()} == {"x", "y"}
+    assert sinks.write_version(spark.range(1), table).count() == 1
+    assert sinks.committed_versions(spark, table) == [1, 2]
+
+
+def test_changes_write_only_files_with_such_rows(spark, table):
+    before = sinks.manifest(spark, table).files
+    sinks.upsert(spark.createDataFrame([(1, 7.0)], "id long, actual double"), table, ["id"])
+    after = sinks.manifest(spark, table).files
+    assert {sinks.partition_of(f) for f in before.keys() - after.keys()} == {"day=d1"} == {
+        sinks.partition_of(f) for f in after.keys() - before.keys()}
+    sinks.upsert(spark.createDataFrame([(1, 7.0)], "id long, actual double"), table, ["id"])
+    assert {r.id for r in sinks.delete_rows(spark, table, F.col("actual") == 5).collect()} == {1}
+    assert set(sinks.manifest(spark, table).files) == {f for f in after if "day=d1" in f}
+    assert sinks.committed_versions(spark, table) == [1, 2, 3]
+
+
+def test_appends_and_odd_partitions_merge_into_one_file_each(spark, tmp_path):
+    path, days = str(tmp_path / "t"), ["a b", "x:y%", None]
+    for i in range(4):
+        rows = spark.createDataFrame([(3 * i + k, day) for k, day in enumerate(days)], "id long, day string")
+        sinks.append_new(rows, path, ["id"], ["day"])
+    assert len(sinks.manifest(spark, path).files) == 12
+    plan = sinks.read_versioned(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    sinks.upsert(spark.createDataFrame([(0, "a b")], "id long, day string"), path, ["id"])
+    merged = sinks.merge_files(spark, path)
+    assert len(sinks.manifest(spark, path).files) == 3
+    assert {(r.id, r.day) for r in merged.collect()} == {(i, days[i % 3]) for i in range(12)}
+    assert {r.id for r in sinks.delete_rows(spark, path, F.col("day") == "x:y%").collect()} == {i for i in range(12) if i % 3 != 1}
+
+
+def test_a_long_log_is_read_from_its_last_whole_list(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FULL_LIST", 3)
+    for i in range(7):
+        sinks.append_new(spark.range(i, i + 1), str(tmp_path / "t"), ["id"])
+    assert sinks.read_versioned(spark, str(tmp_path / "t")).count() == 7
+
+
+def test_a_second_commit_at_once_fails(spark, table):
+    known = sinks.manifest(spark, table)
+    sinks.delete_rows(spark, table, F.col("id") == 1)
+    with pytest.raises(Exception, match="exist"):
+        sinks._commit(spark, table, known, known._replace(files={}))
+    assert sinks.read_versioned(spark, table).count() == 1
 
 
 def test_window_longer_than_a_bucket_counts_all_points(spark):
