@@ -274,11 +274,11 @@ RETENTION_TABLES = (("predictions", "prediction_time"), ("system_metrics", "ts")
 
 
 def retention_cleanup(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, days_to_keep: int = 14,
-                      dry_run: bool = True, output_root: str | None = None) -> DataFrame:
+                      dry_run: bool = True, stored_tables: str | None = None) -> DataFrame:
     """Count, and unless ``dry_run`` remove, rows older than the cutoff.
 
-    Removal writes the kept rows of each table as a new snapshot under
-    ``output_root`` (the source tables are only read).
+    Rows are removed from the stored tables of the same names in the folder
+    ``stored_tables``; only files with such a row are written again.
     """
     cutoff = ts(as_of) - F.make_dt_interval(days=F.lit(days_to_keep))
     parts = []
@@ -288,9 +288,9 @@ def retention_cleanup(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
         parts.append(df.agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(old).alias("rows_old"))
                      .withColumn("table_name", F.lit(name)))
         if not dry_run:
-            if output_root is None:
-                raise ValueError("output_root is required when dry_run is false")
-            sinks.write_version(sinks.retain(df, col, cutoff), f"{output_root.rstrip('/')}/{name}")
+            if stored_tables is None:
+                raise ValueError("stored_tables is required when dry_run is false")
+            sinks.delete_rows(spark, f"{stored_tables.rstrip('/')}/{name}", old)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

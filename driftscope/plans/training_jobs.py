@@ -9,6 +9,7 @@ It is checkpointed once per session and table folder.
 from __future__ import annotations
 
 import itertools
+import json
 import math
 
 import numpy as np
@@ -23,7 +24,8 @@ from driftscope.operators import prep, train
 from driftscope.operators import vectors as vec
 from driftscope.plans import prep_jobs
 from driftscope.plans.frames import DEFAULT_AS_OF, broadcast_small, distinct_predictions, family_members, registry, ts
-from driftscope.session import materialize
+from driftscope.session import materialize, work_dir
+from driftscope.sources.model_store import ModelStore, StoredModel
 
 KEY = "baseline_row_id"
 FOLDS = 5
@@ -104,7 +106,7 @@ def _leaderboard(spark: SparkSession, root: str):
                        "test_score": train.score(model, te, task) if ok else None,
                        "cv_mean": float(np.mean(folds)) if ok else None,
                        "cv_std": train.pop_std(folds) if ok else None}
-                rows.append(row)
+                rows.append(row | {"model": model if ok else None})
                 if ok:
                     best.setdefault(family, []).append((row["cv_mean"], name, model))
         best_models = {}
@@ -139,6 +141,45 @@ def train_model_leaderboard(spark: SparkSession, root: str, model_dir: str | Non
     return out
 
 
+def publish_models(spark: SparkSession, root: str, path: str, overwrite: bool = False) -> ModelStore:
+    """Save every fitted candidate of the leaderboard, with its preprocessing."""
+    (rows, _), (_, names, tasks), store = _leaderboard(spark, root), model_frame(spark, root), ModelStore(spark, path)
+    chain = preprocessing_chain(spark, root)
+    about = ("family", "algorithm", "test_score", "cv_mean")
+    store.save({f"{r['family']}_{r['algorithm']}": StoredModel(r["model"], chain, {c: r[c] for c in about} | {
+        "task": tasks[r["family"]], "features": list(names[r["family"]])}) for r in rows if r["model"] is not None}, overwrite)
+    return store
+
+
+def saved_model_registry(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Models of the store at ``path``, with their test score before and after loading."""
+    store, (frame, _, _) = publish_models(spark, root, path or work_dir(spark, "model-store")), model_frame(spark, root)
+    rows = []
+    for name, registered_at, _ in store.names().collect():
+        loaded = store.load(name)
+        about = loaded.about
+        test = frame.where((F.col("family") == about["family"]) & (F.col("split") == "test"))
+        rows.append((name, about["family"], about["algorithm"], registered_at, about["test_score"],
+                     train.score(loaded.model, test, about["task"])))
+    return spark.createDataFrame(rows, "model_name string, family string, algorithm string, registered_at timestamp, "
+                                       "test_score double, reloaded_test_score double")
+
+
+def stored_best_models(spark: SparkSession, root: str, path: str | None = None) -> dict[str, StoredModel]:
+    """Each family's best model by cross-validation, as loaded from a model store.
+
+    Without ``path``, the leaderboard's models are saved to a new store first.
+    """
+    def load():
+        store = ModelStore(spark, path) if path else publish_models(spark, root, work_dir(spark, "model-store"))
+        best: dict[str, tuple] = {}
+        for name, _, about in store.names().collect():
+            about = json.loads(about)
+            best.setdefault(about["family"], []).append((-about["cv_mean"], about["algorithm"], name))
+        return {family: store.load(min(found)[2]) for family, found in best.items()}
+    return load() if path else _cached(spark, root, "stored_best_models", load)
+
+
 # ------------------------------------------------------------ model zoo
 
 def _fit_table(spark, root, algorithms_for, extra=None) -> list[dict]:
@@ -508,19 +549,18 @@ def local_surrogate_weights(spark: SparkSession, root: str, samples: int = 50, t
 
 # ------------------------------------------------------------------ scoring
 
-def score_rows(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    """Score rows (prediction_id, model_id, input_data, ...) with the best
+def score_rows(spark: SparkSession, root: str, rows: DataFrame, model_store: str | None = None) -> DataFrame:
+    """Score rows (prediction_id, model_id, input_data, ...) with the stored best
     model of their model's family: score, probability_1, confidence."""
-    best = best_models(spark, root)
-    chain = preprocessing_chain(spark, root)
+    best = stored_best_models(spark, root, model_store)
     fam = broadcast_small(registry(spark, root).select("model_id", "family"))
     x = rows.join(fam, "model_id").withColumn("_m", parse_payload("input_data")).where(F.col("_m").isNotNull())
     parts = []
     for family, b in sorted(best.items()):
         sub = x.where(F.col("family") == family).withColumn(
-            "features", array_to_vector(chain.row_features(family, b["features"], F.col("_m"))))
-        scored = b["model"].transform(sub)
-        if b["task"] == "classification":
+            "features", array_to_vector(b.preprocessing.row_features(family, b.about["features"], F.col("_m"))))
+        scored = b.model.transform(sub)
+        if b.about["task"] == "classification":
             prob = vector_to_array("probability")
             sel = [F.col("prediction").alias("score"), prob[1].alias("probability_1"), F.array_max(prob).alias("confidence")]
         else:
@@ -535,14 +575,15 @@ def score_rows(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
 
 
 def batch_scoring(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, hours: int = 24,
-                  scored_table: str | None = None, report_table: str | None = None) -> DataFrame:
-    """Score a day of logged inputs with each family's best model; optionally
-    append the scored rows and write one drift report per model for the batch."""
+                  scored_table: str | None = None, report_table: str | None = None, model_store: str | None = None) -> DataFrame:
+    """Score a day of logged inputs with each family's best stored model; optionally
+    append the scored rows and write one drift report per model for the batch.
+    With ``model_store``, the folder of a model store, nothing is trained."""
     end = ts(as_of)
     rows = distinct_predictions(spark, root, ["model_id", "prediction_time", "input_data"],
                                 (F.col("prediction_time") > end - F.make_dt_interval(hours=F.lit(hours)))
                                 & (F.col("prediction_time") <= end))
-    out = score_rows(spark, root, rows.select("prediction_id", "model_id", "input_data")).select(
+    out = score_rows(spark, root, rows.select("prediction_id", "model_id", "input_data"), model_store).select(
         "prediction_id", "model_id", "family", "score", "probability_1", "confidence")
     if scored_table:
         from driftscope.sources import sinks
@@ -563,7 +604,6 @@ def evolutionary_search(spark: SparkSession, root: str, population: int = 4, gen
                         folds: int = 3, seed: int = 42) -> DataFrame:
     """Genetic search of linear-model settings per family; each fitness is
     the mean cross-validated score, and every generation is recorded."""
-    import json
     from driftscope.operators.genetic import evolve
     frame, names, tasks = model_frame(spark, root)
     rows = []

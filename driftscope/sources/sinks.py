@@ -186,6 +186,17 @@ def upsert(updates: DataFrame, table: str, keys: Sequence[str], partition_by: Se
     return _commit(spark, table, known, with_updates(spark, table, known, updates, keys))
 
 
+def replace_rows(updates: DataFrame, table: str, keys: Sequence[str], known: Manifest | None) -> DataFrame:
+    """Like ``upsert``, on the table as the caller has seen it in ``known``.
+
+    Fails if the table has changed since.
+    """
+    spark = updates.sparkSession
+    after = (with_updates(spark, table, known, updates, keys) if known else
+             Manifest(0, updates.schema, [], _write_files(updates, table, ())))
+    return _commit(spark, table, known, after)
+
+
 def append_new(rows: DataFrame, table: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
     """Append rows whose key the table lacks; a rerun adds nothing.
 
