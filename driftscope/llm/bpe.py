@@ -245,7 +245,8 @@ def encode_texts(df: DataFrame, vocabulary_path: str, text: str = "text", ids: s
     For byte-level vocabularies whose rules lower the case and drop white space.  Special tokens inside a
     text are recognised as the vocabulary declares them; none are added.  A
     null or blank text gives an empty list; other columns pass unchanged, and
-    a column already named ``ids`` is replaced.
+    a column already named ``ids`` is replaced.  Workers keep no remembered
+    pieces after a task, so other steps of a pipeline have their memory.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
@@ -279,7 +280,8 @@ def round_trip(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str
                decoded: str = "decoded") -> DataFrame:
     """Both columns of ``encode_texts`` and ``decode_ids`` from one pass in Python.
 
-    A task then needs one worker, and the ids go through it once.
+    A task then needs one worker, and the ids go through it once.  Workers keep
+    remembered pieces for their next task.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
@@ -289,7 +291,6 @@ def round_trip(df: DataFrame, vocabulary_path: str, text: str = "text", ids: str
         for texts in batches:
             lists = id_lists(encoder, texts)
             yield pa.StructArray.from_arrays([lists, written_out(tokens, lists)], ["ids", "text"])
-        encoder.forget()
 
     row = F.struct(*df.columns).alias("_row")
     kept = [F.col("_row")[c].alias(c) for c in df.columns if c not in (ids, decoded)]
