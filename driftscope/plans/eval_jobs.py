@@ -217,26 +217,23 @@ def prediction_confidence(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ daily performance
 
-def model_performance_daily(spark: SparkSession, root: str, table: str | None = None,
-                            min_labelled: int = 10) -> DataFrame:
-    """Daily quality metrics per model and UTC day; with ``table`` upserted
-    by (model_id, metric_date)."""
-    preds = distinct_predictions(spark, root, ["model_id", "prediction_time", "prediction",
-                                               "prediction_probability", "response_time_ms"])
-    labels = backfill_ground_truth(spark, root).select("prediction_id", F.col("actual_value").alias("label"))
-    tasks = broadcast_small(registry(spark, root).select("model_id", "task"))
-    x = (preds.join(labels, "prediction_id", "left").join(tasks, "model_id")
-         .select("model_id", "task", F.to_date("prediction_time").alias("metric_date"), "label",
-                 json_number("prediction").alias("prediction"),
-                 probability_of("prediction_probability", "1").alias("probability_1"), "response_time_ms"))
-    by = ["model_id", "metric_date"]
-    day = x.groupBy(*by).agg(
+DAY_KEY = ["model_id", "metric_date"]
+
+
+def daily_metrics(rows: DataFrame, min_labelled: int = 10) -> DataFrame:
+    """Quality metrics of each model and day with enough labelled rows.
+
+    ``rows`` has one row per prediction: model_id, task, metric_date, label,
+    prediction, probability_1 and response_time_ms.
+    """
+    by = DAY_KEY
+    day = rows.groupBy(*by).agg(
         F.first("task").alias("task"), F.count(F.lit(1)).alias("num_predictions"),
         F.count_if(F.col("label").isNotNull() & F.col("prediction").isNotNull()).alias("num_actual_values"),
         F.avg(F.when(F.col("response_time_ms") > 0, F.col("response_time_ms"))).alias("avg_response_time_ms"))
     day = day.where(F.col("num_actual_values") >= min_labelled)
     day = materialize(day)
-    lab = materialize(x.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+    lab = materialize(rows.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
                       .join(day.select(*by), by, "left_semi"))
     cls = lab.where(F.col("task") == "classification")
     cm = ev.classification_metrics(ev.confusion_counts(cls, by), by).select(
@@ -247,10 +244,25 @@ def model_performance_daily(spark: SparkSession, root: str, table: str | None =
     reg = ev.regression_metrics(lab.where(F.col("task") == "regression"), by).select(
         *by, "mae", "mse", "rmse", F.col("r2").alias("r2_score"))
     out = day.join(cm, by, "left").join(auc, by, "left").join(reg, by, "left")
-    out = out.select(*by, "accuracy", "precision", "recall", "f1_score", "auc_roc", "mae", "mse", "rmse", "r2_score",
+    return out.select(*by, "accuracy", "precision", "recall", "f1_score", "auc_roc", "mae", "mse", "rmse", "r2_score",
                      "avg_response_time_ms", "num_predictions", "num_actual_values")
+
+
+def model_performance_daily(spark: SparkSession, root: str, table: str | None = None,
+                            min_labelled: int = 10) -> DataFrame:
+    """Daily quality metrics per model and UTC day; with ``table`` upserted
+    by (model_id, metric_date)."""
+    preds = distinct_predictions(spark, root, ["model_id", "prediction_time", "prediction",
+                                               "prediction_probability", "response_time_ms"])
+    labels = backfill_ground_truth(spark, root).select("prediction_id", F.col("actual_value").alias("label"))
+    tasks = broadcast_small(registry(spark, root).select("model_id", "task"))
+    x = (preds.join(labels, "prediction_id", "left").join(tasks, "model_id")
+         .select("model_id", "task", F.to_date("prediction_time").alias("metric_date"), "label",
+                 json_number("prediction").alias("prediction"),
+                 probability_of("prediction_probability", "1").alias("probability_1"), "response_time_ms"))
+    out = daily_metrics(x, min_labelled)
     if table:
-        sinks.upsert(out, table, by)
+        sinks.upsert(out, table, DAY_KEY)
     return out
 
 

@@ -211,6 +211,22 @@ def append_new(rows: DataFrame, table: str, keys: Sequence[str], partition_by: S
     return _commit(spark, table, known, known._replace(schema=schema, files=files))
 
 
+def append_batch(rows: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append a stream's batch, once however often the stream replays it.
+
+    Column ``batch`` keeps the number, so a table belongs to one checkpoint.
+    Returns the rows of this batch as stored.
+    """
+    spark, known = rows.sparkSession, manifest(rows.sparkSession, table)
+    stored, numbered = F.col("batch") == batch_id, rows.withColumn("batch", F.lit(batch_id).cast("long"))
+    if known is None:
+        return write_version(numbered, table, partition_by)
+    if read_versioned(spark, table).where(stored).isEmpty():
+        files = known.files | _write_files(numbered, table, known.partition_by)
+        _commit(spark, table, known, known._replace(files=files))
+    return read_versioned(spark, table).where(stored)
+
+
 def without_rows(spark: SparkSession, table: str, known: Manifest, where: Column) -> Manifest:
     """The table without the rows that meet ``where``, not committed yet."""
     touched = _files_with(_read(spark, table, known, list(known.files)).where(where), known) if known.files else []

@@ -48,7 +48,13 @@ SYSTEM_METRICS_SCHEMA = T.StructType([
     T.StructField("labels", T.MapType(T.StringType(), T.StringType())),
 ])
 
+FEEDBACK_SCHEMA = T.StructType([
+    T.StructField("feedback_id", T.LongType()), T.StructField("request_id", T.StringType()),
+    T.StructField("actual_value", T.StringType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("source", T.StringType())])
+
 DECLARED_SCHEMAS = {
+    "feedback": FEEDBACK_SCHEMA,
     "predictions": PREDICTIONS_SCHEMA,
     "feature_values": FEATURE_VALUES_SCHEMA,
     "system_metrics": SYSTEM_METRICS_SCHEMA,
