@@ -1,9 +1,8 @@
 """Nearest-neighbour imputation with NaN-aware Euclidean distance.
 
-Donor rows are broadcast in blocks of bounded size; each task computes the
-distances of its incomplete rows to a block with NumPy and keeps the best
-``k`` donors per missing cell; candidates of all blocks (blocks x k per
-cell) are merged with a window.  Exact for any number of donors.
+Incomplete rows and donors meet in pairs of blocks; each task computes the
+distances of one pair with NumPy and keeps the best ``k`` donors per missing
+cell, and a window merges the blocks.  Exact for any number of donors.
 """
 
 from __future__ import annotations
@@ -13,7 +12,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_DONOR_BLOCK = 50_000
+from driftscope.operators.blocks import paired_blocks
+
+#: Sizes of the blocks that a task compares.
+ROWS_PER_BLOCK, DONORS_PER_BLOCK = 1_024, 8_192
 
 
 def nan_euclidean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -32,64 +34,35 @@ def nan_euclidean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def knn_impute(rows: DataFrame, group_col: str, key: str, columns_col: str, values_col: str, k: int = 5,
-               block: int = MAX_DONOR_BLOCK) -> DataFrame:
+               block: int = DONORS_PER_BLOCK) -> DataFrame:
     """(key, group, column_name, imputed_value) for every null cell.
 
     ``rows``: one row per record with ``group_col``, ``key``, the group's
     column names (array) and values (array<double>, null for missing).
     """
-    spark = rows.sparkSession
     incomplete = rows.where(F.exists(values_col, lambda v: v.isNull()))
-    n = rows.count()
-    nblocks = max(1, -(-n // block))
-    parts = []
-    for b in range(nblocks):
-        donors_df = rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(nblocks)) == b) if nblocks > 1 else rows
-        # A block holds at most ``block`` rows: a bounded broadcast.
-        pdf = donors_df.select(group_col, key, values_col).toPandas()
-        donors = {}
-        for g, sub in pdf.groupby(group_col):
-            mat = np.array([[np.nan if x is None else float(x) for x in vals] for vals in sub[values_col]], dtype=float)
-            donors[g] = (sub[key].to_numpy(np.int64), mat)
-        bc = spark.sparkContext.broadcast(donors)
+    names = ["row", "column", "dist", "donor", "donor_value"]
+
+    def matrix(part: pd.DataFrame) -> np.ndarray:
+        return np.array([[np.nan if x is None else float(x) for x in values] for values in part[values_col]])
 
-        def run(batches, bc=bc):
-            dn = bc.value
-            for part in batches:
-                out = []
-                for g, sub in part.groupby(group_col):
-                    if g not in dn:
-                        continue
-                    ids, mat = dn[g]
-                    q = np.array([[np.nan if x is None else float(x) for x in vals] for vals in sub[values_col]],
-                                 dtype=float)
-                    dist = nan_euclidean(q, mat)
-                    qids = sub[key].to_numpy(np.int64)
-                    names = list(sub[columns_col].iloc[0])
-                    for i in range(len(qids)):
-                        for c in np.flatnonzero(np.isnan(q[i])):
-                            ok = ~np.isnan(mat[:, c]) & (ids != qids[i]) & np.isfinite(dist[i])
-                            cand = np.flatnonzero(ok)
-                            if len(cand) == 0:
-                                continue
-                            order = np.lexsort((ids[cand], dist[i, cand]))[:k]
-                            sel = cand[order]
-                            for j in sel:
-                                out.append((int(qids[i]), g, names[c], float(dist[i, j]), int(ids[j]),
-                                            float(mat[j, c])))
-                if out:
-                    yield pd.DataFrame(out, columns=[key, group_col, "column_name", "dist", "donor", "donor_value"])
+    def nearest(part: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(part) and len(donors):
+            ids, known, given = donors[key].to_numpy(np.int64), matrix(donors), matrix(part)
+            for row, values, dist in zip(part[key], given, nan_euclidean(given, known)):
+                for c in np.flatnonzero(np.isnan(values)):
+                    fit = np.flatnonzero(~np.isnan(known[:, c]) & (ids != row) & np.isfinite(dist))
+                    out += [(row, c, dist[j], ids[j], known[j, c]) for j in fit[np.lexsort((ids[fit], dist[fit]))[:k]]]
+        return pd.DataFrame(out, columns=names)
 
-        schema = (f"{key} long, {group_col} string, column_name string, dist double, donor long, "
-                  f"donor_value double")
-        parts.append(incomplete.select(group_col, key, columns_col, values_col).mapInPandas(run, schema))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    # At most blocks x k candidates per missing cell reach this window.
-    w = Window.partitionBy(key, "column_name").orderBy("dist", "donor")
-    best = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    imputed = best.groupBy(key, group_col, "column_name").agg(F.avg("donor_value").alias("imputed_value"))
-    cells = incomplete.select(key, group_col, F.posexplode(values_col).alias("_i", "_v"), columns_col) \
-        .where(F.col("_v").isNull()).select(key, group_col, F.element_at(columns_col, F.col("_i") + 1).alias("column_name"))
-    return cells.join(imputed, [key, group_col, "column_name"], "left")
+    pairs = paired_blocks(incomplete.select(group_col, key, columns_col, values_col), rows.select(group_col, key, values_col),
+                          group_col, key, key, ROWS_PER_BLOCK, block)
+    found = pairs.applyInPandas(nearest, "row long, column int, dist double, donor long, donor_value double")
+    # At most k candidates of each block of donors reach this window.
+    w = Window.partitionBy("row", "column").orderBy("dist", "donor")
+    best = found.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    imputed = best.groupBy("row", "column").agg(F.avg("donor_value").alias("imputed_value"))
+    cells = incomplete.select(key, group_col, columns_col, F.posexplode(values_col).alias("column", "_v")).where("_v IS NULL")
+    return cells.withColumnRenamed(key, "row").join(imputed, ["row", "column"], "left").select(
+        F.col("row").alias(key), group_col, F.get(columns_col, "column").alias("column_name"), "imputed_value")
