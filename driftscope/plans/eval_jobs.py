@@ -288,16 +288,20 @@ def performance_trend(spark: SparkSession, root: str) -> DataFrame:
 DEGRADATION_THRESHOLDS = {"accuracy": 0.8, "f1_score": 0.75, "r2_score": 0.5}
 
 
-def degradation_alerts(spark: SparkSession, root: str, alerts_table: str | None = None) -> DataFrame:
-    """Performance alerts where a daily metric falls below its threshold."""
-    daily = model_performance_daily(spark, root)
+def degraded(daily: DataFrame) -> DataFrame:
+    """An alert for each daily metric below its threshold."""
     st = F.stack(F.lit(len(DEGRADATION_THRESHOLDS)),
                  *[x for m, t in DEGRADATION_THRESHOLDS.items() for x in (F.lit(m), F.col(m), F.lit(t))])
     x = daily.select("model_id", "metric_date", st.alias("metric", "value", "threshold"))
     x = x.where(F.col("value").isNotNull() & (F.col("value") < F.col("threshold")))
-    out = x.select("model_id", "metric_date", "metric", "value", "threshold",
-                   (100.0 * (F.col("threshold") - F.col("value")) / F.col("threshold")).alias("degradation_percent"),
-                   F.lit("performance_degradation").alias("alert_type"))
+    return x.select("model_id", "metric_date", "metric", "value", "threshold",
+                    (100.0 * (F.col("threshold") - F.col("value")) / F.col("threshold")).alias("degradation_percent"),
+                    F.lit("performance_degradation").alias("alert_type"))
+
+
+def degradation_alerts(spark: SparkSession, root: str, alerts_table: str | None = None) -> DataFrame:
+    """Performance alerts where a daily metric falls below its threshold."""
+    out = degraded(model_performance_daily(spark, root))
     if alerts_table:
         out.write.mode("append").parquet(alerts_table)
     return out
