@@ -209,6 +209,15 @@ def audit_recall(nodes: DataFrame, counted: DataFrame, similarity: float) -> flo
     return found / true if true else 1.0
 
 
+def searched_links(nodes: DataFrame, similarity: float) -> DataFrame:
+    """(node, component, linked) of vectors of one length, with the smallest overlap that finds enough links."""
+    for overlap in OVERLAPS:
+        counted = materialize(count_links(nodes, tied_components(nodes, overlap, similarity), similarity))
+        if audit_recall(nodes, counted, similarity) >= LEAST_RECALL:
+            return counted.select("node", "component", "linked")
+    raise RuntimeError("the graph finds too few links; raise CELL or OVERLAPS")
+
+
 def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY, vec_id: str = "vec_id",
                     embedding: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors``.
@@ -216,8 +225,8 @@ def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY, vec_id:
     ``n_links`` counts the other rows within ``similarity``, ``component_id``
     is the smallest id that links reach, and ``kept`` marks the row with that
     id.  Links with nothing: a vector that is null, empty, zero or holds null
-    or non-finite values, one without an id, and one whose length is not the
-    commonest.  Equal vectors are compared once.
+    or non-finite values, and one without an id.  Vectors of different lengths
+    do not link.  Equal vectors are compared once.
     """
     value = F.col(embedding).cast("array<double>")
     sound = (F.size(value) > 0) & F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(
@@ -227,18 +236,14 @@ def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY, vec_id:
     nodes = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"),
                                                              F.any_value("vector").alias("vector"))
     nodes = materialize(nodes)
-    usual = nodes.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     # Rows that share an id but not the vector need names of their own.
-    nodes = materialize(nodes.where(F.size("vector") == (usual["n"] if usual else 0))
-                        .select("key", F.col("node").alias("least"), "copies", "vector", F.monotonically_increasing_id().alias("node")))
-    for overlap in OVERLAPS if usual else ():
-        counted = materialize(count_links(nodes, tied_components(nodes, overlap, similarity), similarity))
-        if audit_recall(nodes, counted, similarity) >= LEAST_RECALL:
-            break
-    else:
-        if usual:
-            raise RuntimeError("the graph finds too few links; raise CELL or OVERLAPS")
-        counted = vectors.sparkSession.createDataFrame([], "node bigint, component bigint, linked bigint")
+    nodes = materialize(nodes.select("key", F.col("node").alias("least"), "copies", "vector", F.size("vector").alias("length"),
+                                     F.monotonically_increasing_id().alias("node")))
+    # Each length stands for one embedding model, so there are few.
+    lengths = nodes.groupBy("length").count().where("count > 1").orderBy("length").collect()
+    counted = vectors.sparkSession.createDataFrame([], "node bigint, component bigint, linked bigint")
+    for row in lengths:
+        counted = counted.unionByName(searched_links(nodes.where(F.col("length") == row["length"]), similarity))
     groups = nodes.select("key", "node", "least", "copies").join(counted, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     groups = materialize(groups)

@@ -146,6 +146,15 @@ def test_whole_licences_match_with_heading_at_any_width(spark):
     assert {(r.name, r.width) for r in found.where("line = 0 AND license_id = name").collect()} == {r[:2] for r in rows}
 
 
+def test_embeddings_of_every_length_link(spark):
+    # Made-up vectors of two models: three parallel ones of eight values among unlike ones of four.
+    rows = [(i, np.eye(4)[i % 4].tolist() if i < 4 else [1.0, float(i), float(-i), 1.0 / i]) for i in range(6)]
+    rows += [(10 + i, [float(v * i) for v in range(8)]) for i in (1, 2, 3)] + [(20, [1.0, 2.0])]
+    found = embedding_duplicates.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    linked = {r.vec_id: (r.n_links, r.component_id) for r in found}
+    assert {i: linked[i] for i in (11, 12, 13, 20, 0)} == {11: (2, 11), 12: (2, 11), 13: (2, 11), 20: (0, 20), 0: (0, 0)}
+
+
 def test_embedding_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     x = draw.normal(size=(400, 16))
