@@ -14,15 +14,17 @@ copies count as one text throughout.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from driftscope.llm.components import connected_components
 from driftscope.llm.shingles import WORDS, blocks, scramble, shingles
-from driftscope.plans.frames import broadcast_small
+from driftscope.plans import frames
 from driftscope.session import materialize, stored
 
 SLOTS = 128
@@ -31,10 +33,14 @@ BANDS, BAND_SLOTS = 48, 8
 SIMILARITY = 0.8
 #: Bits to flip before texts are ordered: each gives a band another first text.
 ORDERS = (0, -1, 0x5A3C96F00FC3A569)
-#: Word sequences (four bytes each) that may be broadcast together.
-BROADCAST_SEQUENCES = 4_000_000
-#: Up to this many texts are compared all with all.
-SMALL_GROUP = 64
+#: Texts compared together have about this many sequences, each text counting as TEXT_COST more.
+CELL_COST, TEXT_COST = 1 << 20, 256
+#: Larger tables are joined by shuffle: several broadcasts are alive at a time, and all pass through the driver.
+BROADCAST_ROWS = 50_000
+
+
+def broadcast_small(df: DataFrame) -> DataFrame:
+    return frames.broadcast_small(df, BROADCAST_ROWS)
 
 
 def signatures(owner: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
@@ -119,71 +125,69 @@ def families(members: DataFrame) -> DataFrame:
                        .select(F.xxhash64("component").alias("g"), "t", "root"))
 
 
-def links_between(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): links so that no two similar texts of a group stay apart.
+def parities(owner: np.ndarray, sequences: np.ndarray, texts: int, bits: int) -> np.ndarray:
+    """One bitmap for each text: which of ``bits`` places an odd number of its sequences falls on.
+
+    Two bitmaps never differ in more places than the texts have sequences of their own.
+    """
+    place = scramble(sequences.astype(np.uint64)) % np.uint64(bits)
+    maps = np.zeros(texts * bits // 64, np.uint64)
+    np.bitwise_xor.at(maps, owner * (bits // 64) + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return maps.reshape(texts, bits // 64)
 
-    ``groups`` has (g, t, root).  In small groups all texts of different roots
-    are compared.  In a larger one each text is compared with a hub, the text
-    whose sequences are most common there.  Two similar texts that share
-    nothing beyond the hub are both similar to it, unless one is shorter.  So
-    texts meet again only
 
-    - in a group for a sequence which they share and the hub lacks.  Similar
-      texts share at least ``need`` of these, so each text leaves out its
-      ``need - 1`` most frequent ones and meets others at its own words, not at
-      a common passage;
-    - in a group of those that lie mostly inside the hub, if some are shorter.
-      Its own hub is the shortest text, which ends that case.
+def links_of_cells(texts: pa.Table, similarity: float) -> pa.Table:
+    """(a, b): links that join all roots with similar texts, between two sides or within one.
+
+    ``texts`` has (right, root, words).  Bitmaps rule out most pairs; the whole
+    sets of sequences decide on the others, unless links found so far join them.
+    """
+    texts = texts.sort_by("right").combine_chunks()
+    words, roots = texts["words"].combine_chunks(), texts["root"].combine_chunks().dictionary_encode()
+    sizes = words.value_lengths().to_numpy().astype(np.int64)
+    ends, words = sizes.cumsum(), words.flatten().to_numpy()
+    bits = max(512, 1 << int(4 * sizes.max() - 1).bit_length())
+    maps = parities(np.repeat(np.arange(len(sizes)), sizes), words, len(sizes), bits)
+    names, label = roots.dictionary, roots.indices.to_numpy().copy()
+    left = len(sizes) - int(texts["right"].to_numpy().sum())
+    apart, found = (1 - similarity) / (1 + similarity), []
+    for i in range(left):
+        start = i + 1 if left == len(sizes) else left
+        others = start + np.flatnonzero(label[start:] != label[i])
+        differ = np.bitwise_count(maps[others] ^ maps[i]).sum(1, dtype=np.int64)
+        own = words[ends[i] - sizes[i]:ends[i]]
+        for j in others[differ <= apart * (sizes[others] + sizes[i]) + 1e-6]:
+            if label[i] != label[j]:
+                shared = len(np.intersect1d(own, words[ends[j] - sizes[j]:ends[j]]))
+                if shared >= similarity * (sizes[i] + sizes[j] - shared):
+                    found.append((label[i], label[j]))
+                    label[label == label[j]] = label[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": names.take(pa.array(a)), "b": names.take(pa.array(b))})
+
+
+def links_between(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): links so that no two similar texts of a group stay apart.
 
-    Each turn takes the hub out of its group, so the groups run empty.
+    ``groups`` has (g, t, root).  Similar texts have similar numbers of
+    sequences, so a group is split by these into levels, and a large level at
+    random into cells of bounded size.  Each cell is compared with itself, the
+    others of its level and those of the next one, every pair of cells alone.
     """
-    links = groups.select(F.col("root").alias("a"), F.col("root").alias("b")).limit(0)
-    pairs = groups.select(F.col("t").alias("t_a"), F.col("t").alias("t_b")).limit(0)
-    groups = groups.withColumn("by_size", F.lit(False))
-    size, hub_size, ratio = F.size("words"), F.size("hub_words"), similarity / (1 + similarity)
-    while not groups.isEmpty():
-        sized = groups.groupBy("g").agg(F.count("*").alias("n"), F.min("root").alias("first"), F.max("root").alias("last"))
-        members = stored(groups.join(sized.where("first < last"), "g").select("g", "by_size", "n", "t", "root"))
-        a, b = (members.where(F.col("n") <= SMALL_GROUP).select("g", F.col("t").alias(f"t_{side}"), F.col("root").alias(f"root_{side}"))
-                for side in "ab")
-        pairs = pairs.union(stored(a.join(b, "g").where("t_a < t_b AND root_a <> root_b").select("t_a", "t_b").distinct()))
-
-        members = stored(members.where(F.col("n") > SMALL_GROUP).join(sets.select("t", "words"), "t"))
-        if members.isEmpty():
-            break
-        often = stored(members.select("g", "root", F.explode("words").alias("sequence")).groupBy("g", "sequence").agg(
-            F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("parted")).where("n > 1"))
-        common = members.select("g", "t", size.alias("size"), F.explode("words").alias("sequence")).join(often, ["g", "sequence"]).groupBy(
-            "g", "t").agg((F.sum("n") / F.first("size")).alias("common"))
-        order = F.struct(F.when(F.col("by_size"), size).otherwise(-F.coalesce("common", F.lit(0))).alias("order"), "t", "root")
-        hubs = members.join(common, ["g", "t"], "left").groupBy("g").agg(F.min(order).alias("hub"), F.min(size).alias("shortest"))
-        hubs = stored(hubs.select("g", "hub.t", F.col("hub.root").alias("hub_root"), "shortest").join(sets, "t").select(
-            "g", F.col("t").alias("hub"), "hub_root", "shortest", F.col("words").alias("hub_words")))
-        if hubs.agg(F.sum(hub_size)).first()[0] <= BROADCAST_SEQUENCES:
-            hubs = F.broadcast(hubs)
-        met = stored(
-            members.join(hubs, "g").where("t <> hub").withColumn("shared", F.size(F.array_intersect("words", "hub_words")))
-            .withColumn("least", ratio * (size + F.greatest("shortest", similarity * size)) - 1e-6)
-            .withColumn("similar", F.col("shared") >= similarity * (size + hub_size - F.col("shared")))
-            .select("g", "t", "root", "hub_root", "similar", F.greatest(F.lit(1), F.ceil("least") - F.col("shared")).alias("need"),
-                    (size < hub_size).alias("shorter"), F.array_except("words", "hub_words").alias("rest"),
-                    F.when(size < hub_size, F.col("shared") >= 2 * ratio * size - 1e-6).otherwise(
-                        ~F.col("similar") & (F.col("shared") >= F.col("least"))).alias("inside")))
-        joined = stored(met.where("similar AND root <> hub_root").select(F.col("root").alias("a"), F.col("hub_root").alias("b")).distinct())
-        if not joined.isEmpty():
-            links = links.union(joined)
-            met = met.join(broadcast_small(stored(connected_components(joined))), F.col("root") == F.col("node"), "left").withColumn(
-                "root", F.coalesce("component", "root"))
-        rest = met.where(F.size("rest") >= F.col("need")).select(
-            "g", "t", "root", (F.size("rest") - F.col("need") + 1).alias("places"), F.explode("rest").alias("sequence"))
-        place = F.row_number().over(Window.partitionBy("g", "t").orderBy(F.coalesce("n", F.lit(1)), "sequence"))
-        apart = (rest.join(often, ["g", "sequence"], "left").withColumn("place", place).where("place <= places AND parted")
-                 .select(F.xxhash64("g", "sequence").alias("g"), "t", "root", F.lit(False).alias("by_size")))
-        shorter = met.where("inside").groupBy("g").agg(F.max("shorter").alias("some")).where("some").select("g")
-        within = met.where("inside").join(shorter, "g").select(
-            F.xxhash64("g", F.lit("inside")).alias("g"), "t", "root", F.lit(True).alias("by_size"))
-        groups = stored(apart.union(within))
-    return links.union(linked(stored(pairs.distinct()), sets, similarity))
+    size = F.size("words")
+    texts = stored(groups.join(sets.select("t", "words"), "t").select(
+        "g", "t", "root", "words", F.floor(F.log(size) / math.log(1.01 / similarity)).alias("level")))
+    levels = texts.groupBy("g", "level").agg(F.ceil(F.sum(size + TEXT_COST) / CELL_COST).alias("cells"))
+    texts = texts.join(levels, ["g", "level"]).withColumn("cell", F.pmod(F.xxhash64("t"), "cells"))
+    cells = stored(texts.groupBy("g", "level", "cell").agg(F.min("root").alias("first"), F.max("root").alias("last")))
+    a, b = (cells.select("g", *[F.col(c).alias(f"{c}_{side}") for c in cells.columns[1:]]) for side in "ab")
+    pairs = stored(a.join(b, "g").where(
+        "(level_a = level_b AND cell_a <= cell_b OR level_a + 1 = level_b) AND least(first_a, first_b) < greatest(last_a, last_b)")
+        .select("g", "level_a", "cell_a", "level_b", "cell_b", F.xxhash64("g", "level_a", "cell_a", "level_b", "cell_b").alias("pair")))
+    sides = pairs.select("g", F.col("level_a").alias("level"), F.col("cell_a").alias("cell"), "pair", F.lit(0).alias("right")).union(
+        pairs.where("level_a < level_b OR cell_a < cell_b").select("g", "level_b", "cell_b", "pair", F.lit(1)))
+    return texts.join(sides, ["g", "level", "cell"]).select("pair", "right", "root", "words").groupBy("pair").applyInArrow(
+        lambda table: links_of_cells(table, similarity), "a string, b string")
 
 
 def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -193,8 +197,8 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     are matched by a short hash of the digest; a clash of two such hashes only
     adds a comparison.  In each band every text is first compared with the
     first one by each of several orders, which joins most near duplicates.
-    Those that are still in different components then meet by what sets them
-    apart from their family (``links_between``), never all with all.
+    Those that are still in different components then meet the other texts of
+    their family (``links_between``).
     """
     short = F.xxhash64("digest")
     bands = materialize(texts.select(short.alias("t"), F.explode(text_bands("text")).alias("band")).distinct())

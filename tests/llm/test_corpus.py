@@ -229,3 +229,33 @@ def test_groups_in_a_large_family_equal_brute_force(spark):
     rows = spark.createDataFrame([(i, " ".join(w), "x") for i, w in enumerate(texts)], "doc_id long, text string, kept string")
     found = near_duplicates.group_near_duplicates(rows)
     assert {r.doc_id: r.group_id for r in found.collect()} == {i: root(i) for i in range(len(texts))}
+
+
+def test_large_families_are_compared_without_growing(spark, monkeypatch):
+    """Made-up texts that share passages of one story: the comparison writes a few rows for each, not many for each passage."""
+    rng = np.random.default_rng(3)
+    story = rng.integers(0, 10**6, 120)
+    texts = []
+    for _ in range(150):
+        words = story.copy()
+        for start in rng.choice(24, rng.integers(1, 5), replace=False) * 5:
+            words[start:start + 5] = rng.integers(0, 3) * 1000 + np.arange(start, start + 5)
+        texts.append({tuple(words[i:i + 5].tolist()) for i in range(116)})
+    numbers = {s: i for i, s in enumerate(sorted(set().union(*texts)))}
+    sets = spark.createDataFrame([(i, f"{i:03}", sorted(numbers[s] for s in x)) for i, x in enumerate(texts)],
+                                 "t long, digest string, words array<int>")
+    groups = sets.selectExpr("1L AS g", "t", "digest AS root")
+    written, store = [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df: written.append(store(df)) or written[-1])
+    links = near_duplicates.links_between(groups, sets, 0.8)
+    found = {r.node: r.component for r in near_duplicates.connected_components(links).collect()}
+    assert sum(df.count() for df in written) < 10 * len(texts)
+
+    root = list(range(len(texts)))
+    for i, x in enumerate(texts):
+        for j in range(i):
+            if len(x & texts[j]) >= 0.8 * len(x | texts[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < len(texts)
+    assert {f"{i:03}": found.get(f"{i:03}", f"{i:03}") for i in range(len(texts))} == {f"{i:03}": f"{r:03}" for i, r in enumerate(root)}
