@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
@@ -201,14 +201,13 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     their family (``links_between``).
     """
     short = F.xxhash64("digest")
-    bands = materialize(texts.select(short.alias("t"), F.explode(text_bands("text")).alias("band")).distinct())
-    leads = bands.groupBy("band").agg(F.count("*").alias("size"), *[
-        F.min(F.col("t").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)).alias(f"lead{i}") for i, o in enumerate(ORDERS)])
-    leads = materialize(leads.where("size > 1").select("band", "size", F.array_distinct(
-        F.array(*[f"lead{i}" for i in range(len(ORDERS))])).alias("leads")))
-    pairs = materialize(bands.join(broadcast_small(leads), "band").select("t", F.explode("leads").alias("lead"))
-                        .where("t <> lead").select(F.least("t", "lead").alias("t_a"), F.greatest("t", "lead").alias("t_b"))
-                        .distinct())
+    bands = texts.select(short.alias("t"), F.explode(text_bands("text")).alias("band")).distinct()
+    same = Window.partitionBy("band")
+    # Most bands hold one text: one pass marks the others with all that later steps ask of a band.
+    met = materialize(bands.select("band", "t", F.count("*").over(same).alias("size"), F.array_distinct(F.array(*[
+        F.min(F.col("t").bitwiseXOR(F.lit(o))).over(same).bitwiseXOR(F.lit(o)) for o in ORDERS])).alias("leads")).where("size > 1"))
+    pairs = materialize(met.select("t", F.explode("leads").alias("lead")).where("t <> lead")
+                        .select(F.least("t", "lead").alias("t_a"), F.greatest("t", "lead").alias("t_b")).distinct())
     wanted = materialize(pairs.select(F.explode(F.array("t_a", "t_b")).alias("t")).distinct())
     sets = materialize(texts.withColumn("t", short).join(broadcast_small(wanted), "t", "left_semi")
                        .select("t", "digest", text_shingles("text").alias("words")).dropDuplicates(["digest"]))
@@ -216,11 +215,10 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     components = connected_components(links)
 
     # Leads have met every text of their band; only two others can still be strangers.
-    crowded = materialize(leads.where(F.col("size") - F.size("leads") > 1).select("band", "leads"))
+    crowded = met.where((F.col("size") - F.size("leads") > 1) & ~F.array_contains("leads", F.col("t")))
     roots = sets.select("t", "digest").join(components, F.col("digest") == F.col("node"), "left").select(
         "t", F.coalesce("component", "digest").alias("root"))
-    members = materialize(bands.join(broadcast_small(crowded), "band").where(~F.array_contains("leads", F.col("t")))
-                          .select("band", "t").join(broadcast_small(materialize(roots)), "t"))
+    members = materialize(crowded.select("band", "t").join(broadcast_small(materialize(roots)), "t"))
     further = stored(links_between(families(members), sets, similarity))
     return components if further.isEmpty() else connected_components(links.union(further))
 
