@@ -151,10 +151,19 @@ def train_span_classifier(counts: dict[str, int], steps: int = 400) -> set[str]:
     return {",".join(map(str, p)) for p, v in zip(rows, x @ weight) if v > 0}
 
 
+def vote_counts(found: DataFrame, spans: str = "found") -> DataFrame:
+    """(votes, count) of all spans; votes are null for rows without any.
+
+    These rows stay in, as a filter on them would search every text a second
+    time, in a second Python worker.
+    """
+    return found.select(F.explode_outer(spans).alias("s")).groupBy("s.votes").count()
+
+
 def trusted_patterns(found: DataFrame, spans: str = "found") -> set[str]:
-    """Train on the spans of all rows; at most 108 counts are gathered."""
-    counts = found.select(F.explode(spans).alias("s")).groupBy("s.votes").count().collect()
-    return train_span_classifier({r["votes"]: r["count"] for r in counts})
+    """Train on the spans of all rows; at most 109 counts are gathered."""
+    counts = vote_counts(found, spans).collect()
+    return train_span_classifier({r["votes"]: r["count"] for r in counts if r["votes"] is not None})
 
 
 def accepted(spans: Column, trusted: set[str]) -> Column:

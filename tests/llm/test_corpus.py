@@ -87,6 +87,13 @@ def test_copies_are_found_among_texts_that_share_a_passage(spark):
     assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_each_text_is_searched_for_personal_data_once(spark):
+    docs = spark.createDataFrame([("write to someone@example.org",), ("nothing",), (None,)], "text string")
+    counts = personal_data.vote_counts(docs.select(personal_data.find_spans("text").alias("found")))
+    assert counts._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r["votes"] is None, r["count"]) for r in counts.collect()) == [(False, 1), (True, 2)]
+
+
 def test_exact_personal_data_and_redaction(spark):
     # Made-up addresses and numbers.
     text = "mail a.b@c.example.org or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.1, not 999.1.1.1"
