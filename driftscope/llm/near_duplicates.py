@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from driftscope.llm.components import connected_components
+from driftscope.llm.components import connected_components, relabelled
 from driftscope.llm.shingles import WORDS, blocks, scramble, shingles
 from driftscope.plans import frames
 from driftscope.session import materialize, stored
@@ -220,7 +220,11 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         "t", F.coalesce("component", "digest").alias("root"))
     members = materialize(crowded.select("band", "t").join(broadcast_small(materialize(roots)), "t"))
     further = stored(links_between(families(members), sets, similarity))
-    return components if further.isEmpty() else connected_components(links.union(further))
+    if further.isEmpty():
+        return components
+    # These links join roots: whole components, or texts that had no link before.
+    merged = connected_components(further)
+    return relabelled(components, merged).union(merged.join(components, "node", "left_anti"))
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, similarity: float) -> DataFrame:

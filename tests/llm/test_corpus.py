@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from driftscope.llm import (bpe, chat_format, embedding_duplicates, licenses, mixing, near_duplicates, personal_data,
+from driftscope.llm import (bpe, chat_format, components, embedding_duplicates, licenses, mixing, near_duplicates, personal_data,
                             quality_classifier, quality_rules, token_counts)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -266,3 +266,13 @@ def test_large_families_are_compared_without_growing(spark, monkeypatch):
                 root = [low if r == high else r for r in root]
     assert 1 < len(set(root)) < len(texts)
     assert {f"{i:03}": found.get(f"{i:03}", f"{i:03}") for i in range(len(texts))} == {f"{i:03}": f"{r:03}" for i, r in enumerate(root)}
+
+
+def test_links_of_a_dense_group_are_passed_once(spark, monkeypatch):
+    nodes = range(60)
+    links = [(f"{a:02}", f"{b:02}") for a in nodes for b in nodes if a < b] + [("90", "91"), ("92", "91"), ("92", "93"), ("95", "95"), (None, "96")]
+    written, write = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df: written.append(write(df)) or written[-1])
+    found = components.connected_components(spark.createDataFrame(links, "a string, b string"))
+    assert {r.node: r.component for r in found.collect()} == {f"{a:02}": "00" for a in nodes} | dict.fromkeys(["90", "91", "92", "93"], "90") | {"95": "95"}
+    assert sum(df.count() for df in written) < 1.5 * len(links)
