@@ -33,6 +33,17 @@ def nan_euclidean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return dist
 
 
+def first_by_distance(dist: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` smallest finite distances, ties by smaller id.
+
+    Only the nearest and their ties are put in order.
+    """
+    near = np.flatnonzero(np.isfinite(dist))
+    if len(near) > k:
+        near = near[dist[near] <= np.partition(dist[near], k - 1)[k - 1]]
+    return near[np.lexsort((ids[near], dist[near]))[:k]]
+
+
 def knn_impute(rows: DataFrame, group_col: str, key: str, columns_col: str, values_col: str, k: int = 5,
                block: int = DONORS_PER_BLOCK) -> DataFrame:
     """(key, group, column_name, imputed_value) for every null cell.
@@ -50,10 +61,11 @@ def knn_impute(rows: DataFrame, group_col: str, key: str, columns_col: str, valu
         out = []
         if len(part) and len(donors):
             ids, known, given = donors[key].to_numpy(np.int64), matrix(donors), matrix(part)
+            giving = [np.flatnonzero(has) for has in ~np.isnan(known.T)]
             for row, values, dist in zip(part[key], given, nan_euclidean(given, known)):
+                dist[ids == row] = np.inf
                 for c in np.flatnonzero(np.isnan(values)):
-                    fit = np.flatnonzero(~np.isnan(known[:, c]) & (ids != row) & np.isfinite(dist))
-                    out += [(row, c, dist[j], ids[j], known[j, c]) for j in fit[np.lexsort((ids[fit], dist[fit]))[:k]]]
+                    out += [(row, c, dist[j], ids[j], known[j, c]) for j in giving[c][first_by_distance(dist[giving[c]], ids[giving[c]], k)]]
         return pd.DataFrame(out, columns=names)
 
     pairs = paired_blocks(incomplete.select(group_col, key, columns_col, values_col), rows.select(group_col, key, values_col),

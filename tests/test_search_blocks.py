@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from driftscope.operators import knn
 from driftscope.operators import vectors as vec
 
 STORED = "vector_id long, embedding array<float>, model_name string, category string"
@@ -64,3 +65,16 @@ def test_only_probed_cells_are_scored(spark, tables, monkeypatch):
     got = found(vec.top_k(collection, spark.createDataFrame(asked, ASKED), probes=probes))
     assert got == plain(stored, asked, lambda q, v: v[0] % 10 in (q % 10, 3))
     assert scored.value == (27 * 2 + 3) * 12
+
+
+def test_only_the_nearest_donors_are_put_in_order(monkeypatch):
+    rng = np.random.default_rng(2)
+    dist, ids, ordered, sort = rng.integers(0, 500, 5000) / 4, rng.permutation(5000), [], np.lexsort
+    dist[::7], dist[1::7] = np.inf, np.nan
+    want = sort((ids, dist))[:5].tolist()
+    monkeypatch.setattr(np, "lexsort", lambda keys: ordered.append(len(keys[0])) or sort(keys))
+    assert knn.first_by_distance(dist, ids, 5).tolist() == want
+    assert sum(ordered) < 100
+    few = np.array([3.0, np.inf, 1.0, 1.0])
+    assert knn.first_by_distance(few, np.array([1, 2, 9, 4]), 5).tolist() == [3, 2, 0]
+    assert knn.first_by_distance(few, np.array([1, 2, 9, 4]), 2).tolist() == [3, 2]
