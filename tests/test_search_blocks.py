@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from driftscope.operators import knn
@@ -78,3 +79,15 @@ def test_only_the_nearest_donors_are_put_in_order(monkeypatch):
     few = np.array([3.0, np.inf, 1.0, 1.0])
     assert knn.first_by_distance(few, np.array([1, 2, 9, 4]), 5).tolist() == [3, 2, 0]
     assert knn.first_by_distance(few, np.array([1, 2, 9, 4]), 2).tolist() == [3, 2]
+
+
+def test_filters_of_a_block_are_compared_once(monkeypatch):
+    """Made-up vectors of two models: 40 queries ask for either."""
+    points = np.random.default_rng(4).normal(size=(50, 3))
+    stored = pa.table({"vector_id": range(50), "embedding": list(points), "model_name": ["m0", "m1"] * 25, "category": ["a"] * 50})
+    asked = pa.table({"query_id": range(40), "embedding": list(points[:40]), "top_k": [1] * 40, "metric": ["euclidean"] * 40,
+                      "model_name": ["m0", "m1"] * 20, "category": pa.nulls(40, pa.string())})
+    chosen, choose = [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda fits: chosen.append(len(fits)) or choose(fits))
+    assert vec._best_of_block(asked, stored)["vector_id"].to_pylist() == list(range(40))
+    assert chosen == [50, 50]
