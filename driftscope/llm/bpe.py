@@ -140,7 +140,8 @@ class FragmentEncoder:
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         model = spec["model"]
-        self.rules = Tokenizer.from_str(vocabulary)
+        # Only the rules that clean and cut texts are asked of the library, which would hold all tokens again.
+        self.rules = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
         self.ids, self.merges = model["vocab"], merge_table(model)
         self.end = model.get("end_of_word_suffix") or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -254,8 +255,11 @@ def encode_texts(df: DataFrame, vocabulary_path: str, text: str = "text", ids: s
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(vocabulary.value)
         for texts in batches:
+            # Workers of several steps wait side by side: none keeps the memory of earlier batches.
+            pa.default_memory_pool().release_unused()
             yield id_lists(encoder, texts)
         encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     return df.withColumn(ids, encode(F.col(text)))
 

@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 ORDERS = (0, -1, 0x5A3C96F00FC3A569)
 #: Texts compared together have about this many sequences, each text counting as TEXT_COST more.
 CELL_COST, TEXT_COST = 1 << 20, 256
+#: Sequences entered into bitmaps at a time; a worker holds several numbers for each.
+MAPPED = 1 << 16
 #: Larger tables are joined by shuffle: several broadcasts are alive at a time, and all pass through the driver.
 BROADCAST_ROWS = 50_000
 
@@ -78,6 +80,7 @@ def band_keys(rows: np.ndarray) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(LongType()))
 def text_bands(texts: pa.Array) -> pa.Array:
+    pa.default_memory_pool().release_unused()
     keys, sizes = [np.empty(0, np.uint64)], []
     texts = texts.cast(pa.string())
     for first, end in blocks(texts):
@@ -92,6 +95,7 @@ def text_bands(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(ArrayType(IntegerType()))
 def text_shingles(texts: pa.Array) -> pa.Array:
+    pa.default_memory_pool().release_unused()
     found, sizes = [np.empty(0, np.int32)], []
     texts = texts.cast(pa.string())
     for first, end in blocks(texts):
@@ -130,9 +134,11 @@ def parities(owner: np.ndarray, sequences: np.ndarray, texts: int, bits: int) ->
 
     Two bitmaps never differ in more places than the texts have sequences of their own.
     """
-    place = scramble(sequences.astype(np.uint64)) % np.uint64(bits)
     maps = np.zeros(texts * bits // 64, np.uint64)
-    np.bitwise_xor.at(maps, owner * (bits // 64) + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    for at in range(0, len(owner), MAPPED):
+        place = scramble(sequences[at:at + MAPPED].astype(np.uint64)) % np.uint64(bits)
+        np.bitwise_xor.at(maps, owner[at:at + MAPPED] * (bits // 64) + (place >> np.uint64(6)).astype(np.int64),
+                          np.uint64(1) << (place & np.uint64(63)))
     return maps.reshape(texts, bits // 64)
 
 
@@ -142,6 +148,7 @@ def links_of_cells(texts: pa.Table, similarity: float) -> pa.Table:
     ``texts`` has (right, root, words).  Bitmaps rule out most pairs; the whole
     sets of sequences decide on the others, unless links found so far join them.
     """
+    pa.default_memory_pool().release_unused()
     texts = texts.sort_by("right").combine_chunks()
     words, roots = texts["words"].combine_chunks(), texts["root"].combine_chunks().dictionary_encode()
     sizes = words.value_lengths().to_numpy().astype(np.int64)

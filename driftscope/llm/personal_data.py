@@ -119,6 +119,7 @@ def spans_of(text: str) -> list[dict]:
 
 @F.arrow_udf(SPANS)
 def find_spans(texts: pa.Array) -> pa.Array:
+    pa.default_memory_pool().release_unused()
     return pa.array([spans_of(t.as_py() or "") for t in texts], pa.list_(pa.struct(
         [(n, pa.int32()) for n in ("start", "kind", "end", "exact")] + [("votes", pa.string())])))
 
@@ -180,6 +181,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     @F.arrow_udf(StringType())
     def cleaned(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         out = []
         for value in texts:
             whole = value.as_py()

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 WORDS = 5
 #: Bytes of text handled together; longer texts are handled alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 

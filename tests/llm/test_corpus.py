@@ -3,6 +3,7 @@
 import os
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -276,3 +277,21 @@ def test_links_of_a_dense_group_are_passed_once(spark, monkeypatch):
     found = components.connected_components(spark.createDataFrame(links, "a string, b string"))
     assert {r.node: r.component for r in found.collect()} == {f"{a:02}": "00" for a in nodes} | dict.fromkeys(["90", "91", "92", "93"], "90") | {"95": "95"}
     assert sum(df.count() for df in written) < 1.5 * len(links)
+
+
+def test_workers_hold_a_vocabulary_once():
+    encoder = bpe.FragmentEncoder(bpe.read_vocabulary(bpe.tokenizer_path("word_bpe_49k.json")))
+    assert encoder.rules.get_vocab_size() == 0 and len(encoder.ids) > 49_000
+
+
+def test_bitmaps_of_large_cells_take_little_memory():
+    texts, each, bits = 1024, 1024, 512
+    sequences = np.random.default_rng(3).integers(0, 1 << 31, texts * each).astype(np.int32)
+    owner = np.repeat(np.arange(texts), each)
+    tracemalloc.start()
+    maps = near_duplicates.parities(owner, sequences, texts, bits)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sequences.nbytes * 2
+    last = near_duplicates.parities(np.zeros(each, np.int64), sequences[-each:], 1, bits)
+    assert (maps[-1] == last[0]).all()
